@@ -1,0 +1,64 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import assert_same, duck
+from vaxspark import jobs
+from vaxspark.operators import check_sql, reports
+from vaxspark.sources.registry import load
+
+SQL_JOBS = [
+    "dose_delays", "report_kpis", "report_monthly", "report_vaccine_share", "report_zone_risk",
+    "zone_risk_map", "zone_risk_summary", "dashboard_counts", "application_stats",
+    "zone_monthly_activity", "worker_monthly_activity",
+]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", SQL_JOBS)
+def test_report_matches_sql(spark, sf001, con, name):
+    assert_same(getattr(jobs, name)(spark, sf001), con, check_sql(name))
+
+
+def test_monthly_sums_to_kpi_total(spark, sf001):
+    r = load(spark, sf001)
+    kpi = reports.report_kpis(r, jobs.REPORT_FROM, jobs.REPORT_TO).first()
+    monthly = reports.report_monthly(r, jobs.REPORT_FROM, jobs.REPORT_TO).agg(F.sum("doses_applied")).first()[0]
+    assert monthly == kpi.total_doses_applied
+
+
+def test_approx_reach_within_tolerance(spark, sf001):
+    r = load(spark, sf001)
+    approx = {row.zone_name: row.approx_patients for row in reports.approx_zone_reach(r).collect()}
+    exact = (
+        r.doses.filter(F.col("clinic_location").isNotNull())
+        .groupBy("clinic_location").agg(F.count_distinct("patient_id").alias("n")).collect()
+    )
+    for row in exact:
+        assert abs(approx[row.clinic_location] - row.n) <= 0.05 * row.n
+    months = {row.period_start: row.approx_patients for row in reports.approx_monthly_reach(r).collect()}
+    exact_m = r.doses.groupBy(F.trunc("applied_date", "month").alias("m")).agg(
+        F.count_distinct("patient_id").alias("n")).collect()
+    for row in exact_m:
+        assert abs(months[row.m] - row.n) <= 0.05 * row.n
+
+
+def test_delay_quantiles_rank_error(spark, sf001):
+    r = load(spark, sf001)
+    q = {row.vaccine_id: row for row in reports.dose_delay_quantiles(r, jobs.REPORT_FROM, jobs.REPORT_TO).collect()}
+    values = {}
+    for row in reports.dose_delay_rows(r, jobs.REPORT_FROM, jobs.REPORT_TO).collect():
+        if row.delay_days is not None:
+            values.setdefault(row.vaccine_id, []).append(row.delay_days)
+    assert set(q) == set(values)
+    for vid, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert q[vid].delays == n
+        for frac, got in ((0.5, q[vid].p50_delay), (0.9, q[vid].p90_delay)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks, (vid, got)
+            assert min(abs(rk - frac * n) for rk in ranks) <= 0.01 * n + 1
