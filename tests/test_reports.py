@@ -10,6 +10,9 @@ SQL_JOBS = [
     "dose_delays", "report_kpis", "report_monthly", "report_vaccine_share", "report_zone_risk",
     "zone_risk_map", "zone_risk_summary", "dashboard_counts", "application_stats",
     "zone_monthly_activity", "worker_monthly_activity",
+    "dose_sequence", "vaccine_status", "next_appointments", "overdue_doses", "dose_history",
+    "upcoming_doses", "application_log", "patient_history", "missing_doses", "schedule_progress",
+    "patient_vaccine_summary", "schedule_listing", "vaccine_completion_rates", "coverage_by_birth_cohort",
 ]
 
 

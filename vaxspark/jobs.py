@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxspark.operators import reports
+from vaxspark.operators import reports, schedule
 from vaxspark.sources.registry import load
 
 # Standard parameters: the day the registry is looked at, and the public
@@ -91,3 +91,73 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def dose_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay quantiles per vaccine over the standard report range."""
     return reports.dose_delay_quantiles(load(spark, data_dir), REPORT_FROM, REPORT_TO)
+
+
+def dose_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule steps numbered within their vaccine."""
+    return schedule.dose_sequence(load(spark, data_dir))
+
+
+def vaccine_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every started child-vaccine pair."""
+    return schedule.vaccine_status(load(spark, data_dir))
+
+
+def next_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments due on or after the standard day."""
+    return schedule.next_appointments(load(spark, data_dir), AS_OF)
+
+
+def overdue_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next doses that fell due before the standard day."""
+    return schedule.overdue_doses(load(spark, data_dir), AS_OF)
+
+
+def dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dose of a registered child with its labelled next date."""
+    return schedule.dose_history(load(spark, data_dir))
+
+
+def upcoming_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending doses after the standard day."""
+    return schedule.upcoming_doses(load(spark, data_dir), AS_OF)
+
+
+def application_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clinic's dose log."""
+    return schedule.application_log(load(spark, data_dir))
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every child's doses, newest first."""
+    return schedule.patient_history(load(spark, data_dir))
+
+
+def missing_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrecorded schedule labels of every child and scheduled vaccine."""
+    return schedule.missing_doses(load(spark, data_dir))
+
+
+def schedule_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-child progress on the standard day."""
+    return schedule.schedule_progress(load(spark, data_dir), AS_OF)
+
+
+def patient_vaccine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every child with the vaccines received."""
+    return schedule.patient_vaccine_summary(load(spark, data_dir))
+
+
+def schedule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official schedule as displayed."""
+    return schedule.schedule_listing(load(spark, data_dir))
+
+
+def vaccine_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion share per vaccine."""
+    return schedule.vaccine_completion_rates(load(spark, data_dir))
+
+
+def coverage_by_birth_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage per birth year and scheduled vaccine."""
+    return schedule.coverage_by_birth_cohort(load(spark, data_dir))
