@@ -13,6 +13,10 @@ SQL_JOBS = [
     "dose_sequence", "vaccine_status", "next_appointments", "overdue_doses", "dose_history",
     "upcoming_doses", "application_log", "patient_history", "missing_doses", "schedule_progress",
     "patient_vaccine_summary", "schedule_listing", "vaccine_completion_rates", "coverage_by_birth_cohort",
+    "patient_ages", "vaccine_catalog", "staff_directory", "name_or_id_filter", "text_filter",
+    "patient_directory", "patient_profile", "recent_patients", "low_stock", "entity_index",
+    "staff_by_role", "guardian_children", "duplicate_dose_entries", "dose_date_anomalies", "lot_trace",
+    "lot_usage_summary", "beacon_triple_conflicts",
 ]
 
 

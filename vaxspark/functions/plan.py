@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaxspark.session import work_root
+
 # Catalogue tables (vaccines, schedule steps) hold a few dozen rows; anything
 # up to this many rows is shipped to every task instead of shuffling the facts.
 BROADCAST_ROW_LIMIT = 200_000
@@ -40,13 +42,19 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     plus its place inside its own. Only the per-partition counts (one row per
     partition) are collected into a window, and they are broadcast back.
     ``order`` must end in a unique key so the numbering is deterministic.
+
+    The sorted partitions are checkpointed to the shared checkpoint folder
+    first, so the counts and the rows read the very same partitions (adaptive
+    execution may otherwise coalesce the two branches differently) and a lost
+    executor recomputes nothing but a read.
     """
     spark = df.sparkSession
+    work_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << 33) - 1
+    sorted_parts = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        sorted_parts
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_tag"), 33))
     )
@@ -63,6 +71,6 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     # One row per partition: a size bound set by the shuffle partition count.
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         name,
-        (F.col("_offset") + F.bitwise_and(F.col("_row_tag"), F.lit(mask)) + 1).cast("int"),
+        (F.col("_offset") + F.col("_row_tag").bitwiseAND(F.lit(mask)) + 1).cast("int"),
     )
     return numbered.drop("_row_tag", "_part", "_offset")

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxspark.operators import reports, schedule
+from vaxspark.operators import directory, quality, reports, schedule
 from vaxspark.sources.registry import load
 
 # Standard parameters: the day the registry is looked at, and the public
@@ -21,6 +21,11 @@ AS_OF = date(2025, 7, 1)
 REPORT_FROM = date(2024, 1, 1)
 REPORT_TO = date(2024, 12, 31)
 MIN_GROUP = 10
+# Standard search terms and list sizes of the directory pages.
+NAME_TERM = "Hernández"
+CARD_TERM = "enfermero"
+SEARCH_TERM = "ana"
+RECALL_LOT = "lt0625001"
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +166,98 @@ def vaccine_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_by_birth_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per birth year and scheduled vaccine."""
     return schedule.coverage_by_birth_cohort(load(spark, data_dir))
+
+
+def patient_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of every child on the standard day."""
+    return directory.patient_ages(load(spark, data_dir), AS_OF)
+
+
+def vaccine_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vaccine catalogue by name."""
+    return directory.vaccine_catalog(load(spark, data_dir))
+
+
+def staff_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff directory by role and name."""
+    return directory.staff_directory(load(spark, data_dir))
+
+
+def name_or_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children matching the standard name term."""
+    return directory.name_or_id_filter(load(spark, data_dir), NAME_TERM)
+
+
+def text_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff cards matching the standard card term."""
+    return directory.text_filter(load(spark, data_dir), CARD_TERM)
+
+
+def patient_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient list with guardians."""
+    return directory.patient_directory(load(spark, data_dir))
+
+
+def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per child on the standard day."""
+    return directory.patient_profile(load(spark, data_dir), AS_OF)
+
+
+def recent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest directory rows."""
+    return directory.recent_patients(load(spark, data_dir), AS_OF, 5)
+
+
+def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four vaccines with least stock."""
+    return directory.low_stock(load(spark, data_dir), 4)
+
+
+def entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children newest first, for the child picker."""
+    return directory.entity_index(load(spark, data_dir), "patient_recent")
+
+
+def global_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search box results for the standard search term."""
+    return directory.global_search(load(spark, data_dir), SEARCH_TERM, 5)
+
+
+def staff_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count per role."""
+    return directory.staff_by_role(load(spark, data_dir))
+
+
+def guardian_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children and contact per guardian."""
+    return directory.guardian_children(load(spark, data_dir))
+
+
+def duplicate_dose_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses entered more than once."""
+    return quality.duplicate_dose_entries(load(spark, data_dir))
+
+
+def duplicate_patient_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children registered twice."""
+    return quality.duplicate_patient_candidates(load(spark, data_dir))
+
+
+def dose_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses before birth or after the standard day."""
+    return quality.dose_date_anomalies(load(spark, data_dir), AS_OF)
+
+
+def lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dose of the standard recall lot."""
+    return quality.lot_trace(load(spark, data_dir), RECALL_LOT)
+
+
+def lot_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of every vaccine lot."""
+    return quality.lot_usage_summary(load(spark, data_dir))
+
+
+def beacon_triple_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beacon lookup triples shared by several tags."""
+    return quality.beacon_triple_conflicts(load(spark, data_dir))

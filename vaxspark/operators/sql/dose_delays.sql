@@ -2,7 +2,7 @@
 WITH d AS (
   SELECT * FROM doses WHERE applied_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 ), s AS (
-  SELECT vaccine_id, dose_number, arg_min(ideal_age_months, id_scheme) AS ideal
+  SELECT vaccine_id, dose_number, arg_min_null(ideal_age_months, id_scheme) AS ideal
   FROM schedule_steps GROUP BY vaccine_id, dose_number
 )
 SELECT d.record_id,

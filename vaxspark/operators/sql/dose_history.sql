@@ -1,6 +1,6 @@
 -- Every dose of a registered child with the next date of its labelled step.
 WITH lab AS (
-  SELECT vaccine_id, dose_number, arg_min(min_interval_days, id_scheme) AS iv
+  SELECT vaccine_id, dose_number, arg_min_null(min_interval_days, id_scheme) AS iv
   FROM schedule_steps GROUP BY vaccine_id, dose_number
 )
 SELECT d.record_id, d.patient_id, d.vaccine_id,

@@ -1,6 +1,6 @@
 -- Per child: doses given, doses pending after 2025-07-01 by their labelled steps, truncated share.
 WITH lab AS (
-  SELECT vaccine_id, dose_number, arg_min(min_interval_days, id_scheme) AS iv
+  SELECT vaccine_id, dose_number, arg_min_null(min_interval_days, id_scheme) AS iv
   FROM schedule_steps GROUP BY vaccine_id, dose_number
 ), h AS (
   SELECT d.patient_id,

@@ -1,6 +1,6 @@
 -- Dose history rows whose labelled next date is after 2025-07-01.
 WITH lab AS (
-  SELECT vaccine_id, dose_number, arg_min(min_interval_days, id_scheme) AS iv
+  SELECT vaccine_id, dose_number, arg_min_null(min_interval_days, id_scheme) AS iv
   FROM schedule_steps GROUP BY vaccine_id, dose_number
 ), h AS (
   SELECT d.record_id, d.patient_id, coalesce(v.name, 'Vacuna desconocida') AS vaccine_name, d.dose_applied,
