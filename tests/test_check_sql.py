@@ -16,7 +16,7 @@ SQL_JOBS = [
     "patient_ages", "vaccine_catalog", "staff_directory", "name_or_id_filter", "text_filter",
     "patient_directory", "patient_profile", "recent_patients", "low_stock", "entity_index",
     "staff_by_role", "guardian_children", "duplicate_dose_entries", "dose_date_anomalies", "lot_trace",
-    "lot_usage_summary", "beacon_triple_conflicts",
+    "lot_usage_summary", "beacon_triple_conflicts", "dose_eligibility_check", "eligibility_reason_summary",
 ]
 
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaxspark.operators import directory, quality, reports, schedule
+from vaxspark.operators import directory, dosing, quality, reports, schedule
+from vaxspark.session import new_work_dir
+from vaxspark.sources.store import VersionedRegistry
 from vaxspark.sources.registry import load
 
 # Standard parameters: the day the registry is looked at, and the public
@@ -261,3 +264,37 @@ def lot_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def beacon_triple_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beacon lookup triples shared by several tags."""
     return quality.beacon_triple_conflicts(load(spark, data_dir))
+
+
+def dose_eligibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dose request judged alone against the registry."""
+    r = load(spark, data_dir)
+    return dosing.check_eligibility(r, r.dose_requests)
+
+
+def eligibility_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of dose requests by outcome."""
+    r = load(spark, data_dir)
+    return dosing.eligibility_reason_summary(r, r.dose_requests)
+
+
+def dose_application_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every dose request in (request_date, request_id) order.
+
+    Writes a new registry version under the work folder: accepted doses
+    appended, stock reduced, and the outcome list; returns the outcomes.
+    """
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "dose_application_batch"), data_dir)
+    r = store.read()
+    outcomes = dosing.apply_doses(r, r.dose_requests).checkpoint(eager=True)
+    accepted = outcomes.filter(F.col("status") == "accepted")
+    new_doses = dosing.new_dose_rows(r, outcomes, [F.col("request_date"), F.col("request_id")])
+    store.commit(
+        1,
+        replace={
+            "vaccines": dosing.update_inventory(r.vaccines, accepted),
+            "dose_outcomes": outcomes.select(*dosing.OUTCOME_COLUMNS),
+        },
+        append={"doses": new_doses},
+    )
+    return store.read_extra("dose_outcomes")

@@ -33,18 +33,28 @@ class Registry:
     over a changed registry without writing it first.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        paths: dict[str, list[str]] | None = None,
+        **tables: DataFrame,
+    ):
         self.spark = spark
         self.location = location
+        self._paths = dict(paths or {})
         self._tables: dict[str, DataFrame] = dict(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.ALL:
             raise AttributeError(name)
         if name not in self._tables:
-            if self.location is None:
+            if name in self._paths:
+                self._tables[name] = self.spark.read.schema(schemas.ALL[name]).parquet(*self._paths[name])
+            elif self.location is not None:
+                self._tables[name] = read_table(self.spark, self.location, name)
+            else:
                 raise AttributeError(f"table {name} is not loaded and the registry has no folder")
-            self._tables[name] = read_table(self.spark, self.location, name)
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
@@ -54,7 +64,7 @@ class Registry:
         """A registry that reads the given tables instead of the stored ones."""
         merged = dict(self._tables)
         merged.update(tables)
-        return Registry(self.spark, self.location, **merged)
+        return Registry(self.spark, self.location, self._paths, **merged)
 
 
 def load(spark: SparkSession, location: str) -> Registry:
