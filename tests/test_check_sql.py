@@ -17,6 +17,7 @@ SQL_JOBS = [
     "patient_directory", "patient_profile", "recent_patients", "low_stock", "entity_index",
     "staff_by_role", "guardian_children", "duplicate_dose_entries", "dose_date_anomalies", "lot_trace",
     "lot_usage_summary", "beacon_triple_conflicts", "dose_eligibility_check", "eligibility_reason_summary",
+    "registry_ingest",
 ]
 
 

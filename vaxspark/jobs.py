@@ -13,8 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.operators import directory, dosing, quality, reports, schedule
+from vaxspark.operators import changes, directory, dosing, integrity, quality, reports, schedule
 from vaxspark.session import new_work_dir
+from vaxspark.sources import export, schemas
+from vaxspark.sources.registry import table_path
 from vaxspark.sources.store import VersionedRegistry
 from vaxspark.sources.registry import load
 
@@ -298,3 +300,78 @@ def dose_application_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         append={"doses": new_doses},
     )
     return store.read_extra("dose_outcomes")
+
+
+def patient_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove re-registered children: every duplicate registration except the
+    lowest id, with their links, doses, beacons and scan log rows, as one new
+    registry version. Returns the per-id report."""
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "patient_deletion"), data_dir)
+    r = store.read()
+    dupes = quality.duplicate_patient_candidates(r).select(F.explode(F.slice("patient_ids", 2, 1 << 30)).alias("patient_id"))
+    report, tables = changes.delete_patients(r, dupes)
+    report = report.checkpoint(eager=True)
+    store.commit(1, replace={**tables, "patient_deletion_report": report})
+    return store.read_extra("patient_deletion_report")
+
+
+def vaccine_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire catalogue vaccines that have no schedule steps, with their doses
+    and steps, as one new registry version. Returns the per-id report."""
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "vaccine_deletion"), data_dir)
+    r = store.read()
+    unscheduled = r.vaccines.join(
+        r.schedule_steps.select(F.col("vaccine_id").alias("id_vaccine")), "id_vaccine", "left_anti"
+    ).select("id_vaccine")
+    report, tables = changes.delete_vaccines(r, unscheduled)
+    report = report.checkpoint(eager=True)
+    store.commit(1, replace={**tables, "vaccine_deletion_report": report})
+    return store.read_extra("vaccine_deletion_report")
+
+
+def registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every table with its declared schema, write it typed, and write
+    and return the list of constraint violations."""
+    r = load(spark, data_dir)
+    out = new_work_dir(spark, "registry_ingest")
+    for name in schemas.REGISTRY:
+        getattr(r, name).write.mode("overwrite").parquet(table_path(out, name))
+    typed = load(spark, out)
+    violations_path = f"{out}/_violations"
+    integrity.check_constraints(typed).write.mode("overwrite").parquet(violations_path)
+    return spark.read.parquet(violations_path)
+
+
+def result_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dose table as JSON lines (one object per row, NULLs kept), written
+    as a JSON-lines folder; returns record_id and line."""
+    doses = load(spark, data_dir).doses
+    lines = doses.select("record_id", export.json_line(doses).alias("line"))
+    export.write_json_lines(lines, new_work_dir(spark, "result_json_export"))
+    return lines
+
+
+def registry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load every registry table into an empty registry twice: the
+    first pass inserts each key once (first duplicate wins), the second finds
+    every key existing and inserts nothing. Returns the actions per table and
+    pass."""
+    r = load(spark, data_dir)
+    summaries = []
+    for name in schemas.REGISTRY:
+        key = schemas.KEYS[name]
+        rows = getattr(r, name)
+        empty = rows.limit(0)
+        order = [F.col(key)]
+        inserted, actions = changes.insert_missing(empty, rows, key, order)
+        inserted = inserted.checkpoint(eager=True)
+        again, actions2 = changes.insert_missing(inserted, rows, key, order)
+        for pass_no, acts in ((1, actions), (2, actions2)):
+            summaries.append(
+                acts.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("table"), F.lit(pass_no).alias("pass"), "action", "rows")
+            )
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
