@@ -290,7 +290,7 @@ def dose_application_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     r = store.read()
     outcomes = dosing.apply_doses(r, r.dose_requests).checkpoint(eager=True)
     accepted = outcomes.filter(F.col("status") == "accepted")
-    new_doses = dosing.new_dose_rows(r, outcomes, [F.col("request_date"), F.col("request_id")])
+    new_doses = dosing.new_dose_rows(r, outcomes, [F.col("seq_key")])
     store.commit(
         1,
         replace={
@@ -375,3 +375,65 @@ def registry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def scan_resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sightings of ``data_dir`` through scan resolution into a
+    scan log table; returns the log."""
+    from vaxspark.streaming import scans
+
+    work = new_work_dir(spark, "scan_resolution_stream")
+    _run(scans.start_scan_resolution(
+        load(spark, data_dir), data_dir, f"{work}/scan_log", f"{work}/_checkpoint",
+        file_glob="scan_events.parquet",
+    ))
+    return spark.read.schema(schemas.SCAN_LOG).parquet(f"{work}/scan_log")
+
+
+def scan_daily_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily resolved sightings per place."""
+    from vaxspark.streaming import scans
+
+    r = load(spark, data_dir)
+    return scans.scan_daily_by_place(r, r.scan_events)
+
+
+def live_zone_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the doses of ``data_dir`` through the live risk map; returns
+    the last published map."""
+    from vaxspark.streaming import zones
+
+    work = new_work_dir(spark, "live_zone_risk_stream")
+    _run(zones.start_zone_map(spark, data_dir, f"{work}/map", f"{work}/_checkpoint", file_glob="doses.parquet"))
+    return zones.latest_map(spark, f"{work}/map")
+
+
+def form_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the form submissions of ``data_dir`` into the routed table;
+    returns one row per submission with its route."""
+    from vaxspark.streaming import forms
+
+    work = new_work_dir(spark, "form_intake_stream")
+    _run(forms.start_form_intake(
+        spark, data_dir, f"{work}/routed", f"{work}/_checkpoint", file_glob="form_submissions.parquet"
+    ))
+    return forms.read_routed(spark, f"{work}/routed").select(
+        "submission_id", "form", "received_at", "valid_json", "route"
+    )
+
+
+def dose_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dose requests of ``data_dir`` through continuous dose
+    application; returns every outcome."""
+    from vaxspark.streaming import doses
+
+    work = new_work_dir(spark, "dose_application_stream")
+    store = VersionedRegistry.create(spark, f"{work}/registry", data_dir)
+    _run(doses.start_dose_stream(spark, store, data_dir, f"{work}/_checkpoint", file_glob="dose_requests.parquet"))
+    return doses.outcomes(store)
