@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.operators import changes, directory, dosing, integrity, quality, reports, schedule
+from vaxspark.operators import changes, directory, dosing, integrity, quality, registration, reports, schedule
 from vaxspark.session import new_work_dir
 from vaxspark.sources import export, schemas
 from vaxspark.sources.registry import table_path
@@ -437,3 +437,57 @@ def dose_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = VersionedRegistry.create(spark, f"{work}/registry", data_dir)
     _run(doses.start_dose_stream(spark, store, data_dir, f"{work}/_checkpoint", file_glob="dose_requests.parquet"))
     return doses.outcomes(store)
+
+
+def _register(spark: SparkSession, data_dir: str, purpose: str, run) -> DataFrame:
+    """Run one registration over the form submissions of ``data_dir`` and
+    commit its appended rows, replaced tables and rejects as one version."""
+    store = VersionedRegistry.create(spark, new_work_dir(spark, purpose), data_dir)
+    r = store.read()
+    outcomes, append, replace = run(r)
+    outcomes = outcomes.checkpoint(eager=True)
+    store.commit(1, replace={**replace, f"{purpose}_outcomes": outcomes}, append=append)
+    return store.read_extra(f"{purpose}_outcomes")
+
+
+def vaccine_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate vaccine forms and add the accepted ones to the catalogue."""
+    def run(r):
+        outcomes, rows = registration.register_vaccines(r, r.form_submissions)
+        return outcomes, {"vaccines": rows}, {}
+    return _register(spark, data_dir, "vaccine_registration", run)
+
+
+def staff_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate staff forms and add the accepted workers."""
+    def run(r):
+        outcomes, rows = registration.register_staff(r, r.form_submissions)
+        return outcomes, {"staff": rows}, {}
+    return _register(spark, data_dir, "staff_registration", run)
+
+
+def beacon_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate beacon forms and register the accepted tags."""
+    def run(r):
+        outcomes, rows = registration.register_beacons(r, r.form_submissions)
+        return outcomes, {"beacons": rows}, {}
+    return _register(spark, data_dir, "beacon_registration", run)
+
+
+def patient_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate child forms; create children, guardians and links."""
+    def run(r):
+        out = registration.register_patients(r, r.form_submissions)
+        append = {k: out[k] for k in ("patients", "guardians", "guardianships")}
+        return out["outcomes"], append, {"patient_registration_rejects": out["rejected"]}
+    return _register(spark, data_dir, "patient_registration", run)
+
+
+def dose_back_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge back-entry dose forms in order, record accepted doses and
+    reduce stock."""
+    def run(r):
+        out = registration.record_doses(r, r.form_submissions)
+        return out["outcomes"], {"doses": out["doses"]}, {
+            "vaccines": out["vaccines"], "dose_back_entry_rejects": out["rejected"]}
+    return _register(spark, data_dir, "dose_back_entry", run)
