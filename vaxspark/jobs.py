@@ -491,3 +491,26 @@ def dose_back_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         return out["outcomes"], {"doses": out["doses"]}, {
             "vaccines": out["vaccines"], "dose_back_entry_rejects": out["rejected"]}
     return _register(spark, data_dir, "dose_back_entry", run)
+
+
+def public_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public report for the standard range, also written as one JSON
+    document under the work folder."""
+    from vaxspark.plans import public_report as plan
+
+    r = load(spark, data_dir)
+    doc = plan.public_report(r, AS_OF, REPORT_FROM.isoformat(), REPORT_TO.isoformat(), MIN_GROUP)
+    doc = doc.checkpoint(eager=True)
+    export.write_json_lines(plan.report_json(doc), new_work_dir(spark, "public_report"))
+    return doc
+
+
+def registry_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the registry's SQL table functions and call the headline one
+    for the standard range from SQL."""
+    from vaxspark.plans import sql_functions
+
+    sql_functions.register(spark, load(spark, data_dir))
+    return spark.sql(
+        f"SELECT * FROM report_kpis(DATE '{REPORT_FROM.isoformat()}', DATE '{REPORT_TO.isoformat()}', {MIN_GROUP})"
+    )

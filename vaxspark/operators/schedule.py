@@ -134,7 +134,7 @@ def vaccine_status(r: Registry) -> DataFrame:
     )
 
 
-def _open_pairs(r: Registry) -> DataFrame:
+def open_pairs(r: Registry) -> DataFrame:
     """Started, unfinished pairs of known children and vaccines with the next
     step and its due date (latest date plus interval, NULL as 0)."""
     steps_small, vaccines_small = _catalogue(r)
@@ -152,7 +152,7 @@ def _open_pairs(r: Registry) -> DataFrame:
 
 def next_appointments(r: Registry, as_of: date) -> DataFrame:
     """Unfinished pairs whose next dose falls due on or after ``as_of``."""
-    due = _open_pairs(r).filter(F.col("due_date") >= lit_date(as_of))
+    due = open_pairs(r).filter(F.col("due_date") >= lit_date(as_of))
     names = r.patients.select(
         "patient_id", join_names(F.col("first_name"), F.col("last_name")).alias("patient_name")
     )
@@ -167,7 +167,7 @@ def next_appointments(r: Registry, as_of: date) -> DataFrame:
 def overdue_doses(r: Registry, as_of: date) -> DataFrame:
     """Unfinished pairs whose next dose fell due before ``as_of``."""
     day = lit_date(as_of)
-    late = _open_pairs(r).filter(F.col("due_date") < day)
+    late = open_pairs(r).filter(F.col("due_date") < day)
     return late.select(
         "patient_id", "vaccine_id",
         F.col("next_label").alias("next_dose"),
