@@ -23,6 +23,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def table_fits(r, name: str, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """``fits_broadcast`` for one table of a registry, checked once per
+    registry object and bound."""
+    cache = r.__dict__.setdefault("_fits", {})
+    key = (name, max_rows)
+    if key not in cache:
+        cache[key] = fits_broadcast(r.table(name), max_rows)
+    return cache[key]
+
+
 def bounded_broadcast(df: DataFrame, checked: bool) -> DataFrame:
     """Hint a broadcast only for a side whose size was checked.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.functions.plan import bounded_broadcast, fits_broadcast, with_sequence
+from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
 from vaxspark.sources.registry import Registry
 
 
@@ -92,7 +92,7 @@ def delete_vaccines(r: Registry, ids: DataFrame) -> tuple[DataFrame, dict[str, D
     wanted = _distinct_ids(ids, "id_vaccine")
     found = wanted.join(r.vaccines.select("id_vaccine"), "id_vaccine", "left_semi")
     # Found ids are catalogue keys: bounded by the size-checked catalogue.
-    found_b = bounded_broadcast(found.withColumnRenamed("id_vaccine", "vaccine_id"), fits_broadcast(r.vaccines))
+    found_b = bounded_broadcast(found.withColumnRenamed("id_vaccine", "vaccine_id"), table_fits(r, "vaccines"))
 
     def removed(table: DataFrame, name: str) -> DataFrame:
         return table.join(found_b, "vaccine_id", "left_semi").groupBy("vaccine_id").agg(

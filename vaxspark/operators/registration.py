@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxspark.functions import forms as fm
 from vaxspark.functions.columns import blank_to_null, digits_only, strip_ws
-from vaxspark.functions.plan import bounded_broadcast, fits_broadcast, with_sequence
+from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
 from vaxspark.operators.changes import append_with_ids
 from vaxspark.operators.integrity import BEACON_STATES, BLOOD_TYPES, GENDERS, ROLES
 from vaxspark.operators.schedule import dose_sequence
@@ -361,8 +361,8 @@ def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
         F.when(~blank(field["lot_number"]), field["lot_number"]).alias("lot_number"),
         F.when(~blank(field["clinic_location"]), field["clinic_location"]).alias("clinic_location"),
     )
-    vaccines_small = fits_broadcast(r.vaccines)
-    steps_small = fits_broadcast(r.schedule_steps)
+    vaccines_small = table_fits(r, "vaccines")
+    steps_small = table_fits(r, "schedule_steps")
     vaccines = bounded_broadcast(
         r.vaccines.select(F.col("id_vaccine").alias("vaccine_id"), F.col("inventory").alias("stock"),
                           F.lit(True).alias("_v_known")),

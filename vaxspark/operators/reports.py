@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import half_up_ratio, lit_date, percent
-from vaxspark.functions.plan import bounded_broadcast, fits_broadcast
+from vaxspark.functions.plan import bounded_broadcast, table_fits
 from vaxspark.sources.registry import Registry
 
 # Map tiers of the all-time risk map: doses per location.
@@ -53,7 +53,7 @@ def dose_delay_rows(r: Registry, date_from: date, date_to: date) -> DataFrame:
     date plus the step's ideal age in calendar months (clamped to the month's
     end) to the dose, floored at 0; NULL when no step matches.
     """
-    steps_small = fits_broadcast(r.schedule_steps)
+    steps_small = table_fits(r, "schedule_steps")
     steps = bounded_broadcast(_step_lookup(r), steps_small)
     doses = in_range(r.doses, date_from, date_to).select(
         "record_id", "patient_id", "vaccine_id", "applied_date", "dose_applied"
@@ -176,7 +176,7 @@ def report_vaccine_share(r: Registry, date_from: date, date_to: date, k: int = 8
     total = doses.agg(F.count(F.lit(1)).alias("_all"))
     vaccines = bounded_broadcast(
         r.vaccines.select(F.col("id_vaccine").alias("vaccine_id"), F.col("name").alias("vaccine_name")),
-        fits_broadcast(r.vaccines),
+        table_fits(r, "vaccines"),
     )
     per_name = doses.join(vaccines, "vaccine_id").groupBy("vaccine_name").agg(
         F.count(F.lit(1)).alias("doses_applied"),
@@ -235,7 +235,7 @@ def _distinct_with_null(col: str) -> Column:
 def application_stats(r: Registry, as_of: date) -> DataFrame:
     """Figures of the dose log page."""
     vaccines = bounded_broadcast(
-        r.vaccines.select(F.col("id_vaccine").alias("vaccine_id")), fits_broadcast(r.vaccines)
+        r.vaccines.select(F.col("id_vaccine").alias("vaccine_id")), table_fits(r, "vaccines")
     )
     listed = (
         r.doses.select("patient_id", "vaccine_id")

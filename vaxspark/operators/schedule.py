@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import join_names, lit_date, percent, truncated_percent
-from vaxspark.functions.plan import bounded_broadcast, fits_broadcast
+from vaxspark.functions.plan import bounded_broadcast, table_fits
 from vaxspark.sources.registry import Registry
 
 APPOINTMENT_STATUS = "Cita programable/existente"
@@ -40,7 +40,7 @@ def dose_sequence(r: Registry) -> DataFrame:
 
 
 def _catalogue(r: Registry) -> tuple[bool, bool]:
-    return fits_broadcast(r.schedule_steps), fits_broadcast(r.vaccines)
+    return table_fits(r, "schedule_steps"), table_fits(r, "vaccines")
 
 
 def _vaccine_names(r: Registry, small: bool) -> DataFrame:
