@@ -84,3 +84,17 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
         (F.col("_offset") + F.col("_row_tag").bitwiseAND(F.lit(mask)) + 1).cast("int"),
     )
     return numbered.drop("_row_tag", "_part", "_offset")
+
+
+def group_rank(df: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
+    """0-based position of each row within its group by ``order`` (a total
+    order within the group), without a window partitioned by the group.
+
+    A window would hand a whole group to one task; here the rows are numbered
+    by a range-partitioned sequence over (group, order), which splits a large
+    group over many partitions, and each group's first number comes from a
+    partial aggregation.
+    """
+    numbered = with_sequence(df, [F.col(c) for c in group] + list(order), "_gseq")
+    firsts = numbered.groupBy(*group).agg(F.min("_gseq").alias("_gfirst"))
+    return numbered.join(firsts, group).withColumn(name, F.col("_gseq") - F.col("_gfirst")).drop("_gseq", "_gfirst")

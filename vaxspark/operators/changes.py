@@ -6,7 +6,7 @@ them together through ``sources.store.VersionedRegistry``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
@@ -20,8 +20,11 @@ def insert_missing(target: DataFrame, rows: DataFrame, key: str, order: list[Col
     the batch the first by ``order`` wins. Returns (rows to append, per-row
     actions: key, action in 'inserted' / 'existing' / 'duplicate').
     """
-    first = Window.partitionBy(key).orderBy(*order)
-    ranked = rows.withColumn("_dup", F.row_number().over(first) > 1)
+    # The first row per key is found with an aggregation (partial, so a key
+    # repeated many times is reduced before the shuffle), not a window.
+    keyed = rows.withColumn("_order", F.struct(*order))
+    firsts = keyed.groupBy(key).agg(F.min("_order").alias("_first"))
+    ranked = keyed.join(firsts, key).withColumn("_dup", F.col("_order") != F.col("_first"))
     existing = target.select(F.col(key).alias("_existing_key"), F.lit(True).alias("_exists"))
     tagged = ranked.join(existing, ranked[key] == existing["_existing_key"], "left")
     action = (

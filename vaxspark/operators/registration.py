@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxspark.functions import forms as fm
 from vaxspark.functions.columns import blank_to_null, digits_only, strip_ws
-from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
+from vaxspark.functions.plan import bounded_broadcast, group_rank, table_fits
 from vaxspark.operators.changes import append_with_ids
 from vaxspark.operators.integrity import BEACON_STATES, BLOOD_TYPES, GENDERS, ROLES
 from vaxspark.operators.schedule import dose_sequence
@@ -325,14 +325,6 @@ def register_patients(r: Registry, submissions: DataFrame, max_rounds: int = 50)
 
 # ------------------------------------------------------- back-entered doses
 
-def _rank_in_group(df: DataFrame, group: list[str], order: str, name: str) -> DataFrame:
-    """0-based position of each row within its group by ``order``, from a
-    range-partitioned sequence (a large group spans many partitions)."""
-    numbered = with_sequence(df, [F.col(c) for c in group] + [F.col(order)], "_gseq")
-    firsts = numbered.groupBy(*group).agg(F.min("_gseq").alias("_gfirst"))
-    return numbered.join(firsts, group).withColumn(name, F.col("_gseq") - F.col("_gfirst")).drop("_gseq", "_gfirst")
-
-
 def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
     """Judge back-entry dose forms in submission order. Age and interval are
     not checked and the typed label is ignored: an accepted dose takes the
@@ -395,13 +387,13 @@ def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
     # Pass 1 per pair (stock ignored): the first (steps - cnt0) candidates
     # with a valid worker are accepted; the key of the last one tells later
     # candidates that the schedule is complete.
-    ok_ranked = _rank_in_group(cands.filter(F.col("_worker_ok")), ["patient_id", "vaccine_id"], "submission_id", "_prank")
+    ok_ranked = group_rank(cands.filter(F.col("_worker_ok")), ["patient_id", "vaccine_id"], [F.col("submission_id")], "_prank")
     ok_ranked = ok_ranked.withColumn("_tent", F.col("cnt0") + F.col("_prank") < F.col("steps")).checkpoint(eager=True)
     last_ok = ok_ranked.filter(F.col("cnt0") + F.col("_prank") == F.col("steps") - 1).select(
         "patient_id", "vaccine_id", F.col("submission_id").alias("_last_ok"))
     # Pass 2 per vaccine: the stock cut-off over tentative acceptances.
     tent = ok_ranked.filter(F.col("_tent"))
-    stock_ranked = _rank_in_group(tent.select("submission_id", "vaccine_id", "stock"), ["vaccine_id"], "submission_id", "_vrank")
+    stock_ranked = group_rank(tent.select("submission_id", "vaccine_id", "stock"), ["vaccine_id"], [F.col("submission_id")], "_vrank")
     last_stock = stock_ranked.filter(F.col("stock").isNotNull() & (F.col("_vrank") == F.col("stock") - 1)).select(
         "vaccine_id", F.col("submission_id").alias("_last_stock"))
     seq = bounded_broadcast(

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import join_names, lit_date, percent, truncated_percent
-from vaxspark.functions.plan import bounded_broadcast, table_fits
+from vaxspark.functions.plan import bounded_broadcast, group_rank, table_fits
 from vaxspark.sources.registry import Registry
 
 APPOINTMENT_STATUS = "Cita programable/existente"
@@ -231,12 +231,11 @@ def application_log(r: Registry) -> DataFrame:
     names = r.patients.select(
         "patient_id", join_names(F.col("first_name"), F.col("last_name")).alias("patient_name")
     )
-    pair = Window.partitionBy("patient_id", "vaccine_id")
-    doses = (
-        r.doses.join(_vaccine_names(r, vaccines_small), "vaccine_id")
-        .join(names, "patient_id")
-        .withColumn("doses_applied", F.count(F.lit(1)).over(pair))
-    )
+    doses = r.doses.join(_vaccine_names(r, vaccines_small), "vaccine_id").join(names, "patient_id")
+    # Dose count per pair as an aggregation joined back (not a window), so a
+    # pair with many rows is pre-aggregated and its join can be split.
+    counts = doses.groupBy("patient_id", "vaccine_id").agg(F.count(F.lit(1)).alias("doses_applied"))
+    doses = doses.join(counts, ["patient_id", "vaccine_id"])
     joined = _with_next_step(doses, _sequence_lookup(r, steps_small), "left").join(
         _staff_side(r), F.col("worker_id") == F.col("_staff_id"), "left"
     )
@@ -255,10 +254,14 @@ def application_log(r: Registry) -> DataFrame:
 
 
 def patient_history(r: Registry) -> DataFrame:
-    """Each child's doses, newest first, numbered per child."""
+    """Each child's doses, newest first, numbered per child.
+
+    The numbering is a range-partitioned rank, not a window per child, so an
+    id holding a large share of all doses (a placeholder id typed for unknown
+    children, say) is still spread over many tasks.
+    """
     _, vaccines_small = _catalogue(r)
-    newest = Window.partitionBy("patient_id").orderBy(F.col("applied_date").desc(), F.col("record_id").desc())
-    return (
+    rows = (
         r.doses.filter(F.col("patient_id").isNotNull())
         .join(_vaccine_names(r, vaccines_small), "vaccine_id", "left")
         .select(
@@ -266,9 +269,12 @@ def patient_history(r: Registry) -> DataFrame:
             F.coalesce(F.col("vaccine_name"), F.lit("Desconocida")).alias("vaccine"),
             F.col("dose_applied").alias("dose"),
             "applied_date",
-            F.row_number().over(newest).cast("int").alias("seq"),
         )
     )
+    ranked = group_rank(rows, ["patient_id"], [F.col("applied_date").desc(), F.col("record_id").desc()], "_rank")
+    return ranked.select(
+        "patient_id", "record_id", "vaccine", "dose", "applied_date", (F.col("_rank") + 1).cast("int").alias("seq")
+    )
 
 
 def _required_labels(r: Registry, vaccines_small: bool) -> DataFrame:
