@@ -18,7 +18,7 @@ SQL_JOBS = [
     "staff_by_role", "guardian_children", "duplicate_dose_entries", "dose_date_anomalies", "lot_trace",
     "lot_usage_summary", "beacon_triple_conflicts", "dose_eligibility_check", "eligibility_reason_summary",
     "registry_ingest", "live_zone_risk_stream", "scan_resolution_stream", "scan_daily_by_place",
-    "form_intake_stream",
+    "form_intake_stream", "appointment_reminders", "scan_presence_daily",
 ]
 
 

@@ -514,3 +514,16 @@ def registry_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         f"SELECT * FROM report_kpis(DATE '{REPORT_FROM.isoformat()}', DATE '{REPORT_TO.isoformat()}', {MIN_GROUP})"
     )
+
+
+def appointment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments of the week from the standard day with guardian contact."""
+    return schedule.appointment_reminders(load(spark, data_dir), AS_OF, 7)
+
+
+def scan_presence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each child is seen per place and day."""
+    from vaxspark.streaming import scans
+
+    r = load(spark, data_dir)
+    return scans.scan_presence_daily(r, r.scan_events)

@@ -440,3 +440,41 @@ def coverage_by_birth_cohort(r: Registry) -> DataFrame:
         percent(started, F.col("children")).alias("started_percent"),
         percent(completed, F.col("children")).alias("completed_percent"),
     )
+
+
+def appointment_reminders(r: Registry, as_of: date, days: int = 7) -> DataFrame:
+    """Appointments falling due in the ``days`` days from ``as_of`` with the
+    contact of each child's first guardian (lowest link id), for reminder
+    calls and messages."""
+    from vaxspark.operators.directory import NO_GUARDIAN, NO_PHONE
+
+    start = lit_date(as_of)
+    due = open_pairs(r).filter(
+        (F.col("due_date") >= start) & (F.col("due_date") < F.date_add(start, days))
+    )
+    first_link = r.guardianships.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.min_by("guardian_id", "relation_id").alias("_guardian_id")
+    )
+    guardians = r.guardians.select(
+        F.col("guardian_id").alias("_g_id"),
+        join_names(F.col("name"), F.col("lastname")).alias("_g_name"),
+        F.col("number").alias("_g_number"),
+    )
+    names = r.patients.select(
+        "patient_id", join_names(F.col("first_name"), F.col("last_name")).alias("patient_name")
+    )
+    rows = (
+        due.join(names, "patient_id")
+        .join(first_link, "patient_id", "left")
+        .join(guardians, F.col("_guardian_id") == F.col("_g_id"), "left")
+    )
+    has_guardian = F.col("_g_id").isNotNull()
+    number = F.col("_g_number")
+    return rows.select(
+        "patient_id", "patient_name", "vaccine_id", "vaccine_name",
+        F.col("next_label").alias("next_dose"),
+        F.col("due_date").alias("appointment_date"),
+        F.when(has_guardian, F.col("_g_name")).otherwise(F.lit(NO_GUARDIAN)).alias("guardian"),
+        F.when(has_guardian & number.isNotNull() & (number != 0), number.cast("string"))
+        .otherwise(F.lit(NO_PHONE)).alias("contact"),
+    )
