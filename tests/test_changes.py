@@ -89,3 +89,16 @@ def test_json_lines_round_trip(spark):
         "record_id": 102, "patient_id": None, "vaccine_id": 7, "worker_id": None,
         "applied_date": "2021-01-03", "dose_applied": None, "lot_number": None, "clinic_location": None,
     }
+
+
+def test_save_and_load_round_trip(spark, sf0001, tmp_path):
+    from vaxspark.sources.registry import load, save
+
+    r = load(spark, sf0001)
+    out = str(tmp_path / "copy")
+    save(r, out)
+    again = load(spark, out)
+    for name in ("patients", "doses", "vaccines"):
+        a = sorted(map(tuple, getattr(r, name).collect()), key=repr)
+        b = sorted(map(tuple, getattr(again, name).collect()), key=repr)
+        assert a == b

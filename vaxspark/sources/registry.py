@@ -70,3 +70,30 @@ class Registry:
 def load(spark: SparkSession, location: str) -> Registry:
     """Open the registry stored in ``location``."""
     return Registry(spark, location)
+
+
+def save(r: Registry, location: str, tables: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write the registry's tables, typed, as one Parquet dataset each.
+
+    The dose facts are written sorted by patient within files so Parquet
+    min/max statistics let a per-child lookup skip most row groups.
+    """
+    for name in tables or list(schemas.REGISTRY):
+        df = getattr(r, name).select(*[f.name for f in schemas.ALL[name].fields])
+        if name == "doses":
+            df = df.sortWithinPartitions("patient_id", "applied_date")
+        df.write.mode(mode).parquet(table_path(location, name))
+
+
+def import_jdbc(spark: SparkSession, url: str, properties: dict[str, str], tables: dict[str, str] | None = None) -> Registry:
+    """Open a live relational registry through JDBC, each table cast to its
+    declared schema. ``tables`` maps registry names to source table names
+    when they differ. Large tables are read in parallel when ``properties``
+    carries ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions``; the JDBC driver jar must be on the classpath."""
+    names = tables or {}
+    loaded = {}
+    for name, schema in schemas.REGISTRY.items():
+        raw = spark.read.jdbc(url, names.get(name, name), properties=properties)
+        loaded[name] = raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return Registry(spark, None, **loaded)
