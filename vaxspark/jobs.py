@@ -527,3 +527,13 @@ def scan_presence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     r = load(spark, data_dir)
     return scans.scan_presence_daily(r, r.scan_events)
+
+
+def zone_overdue_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue pairs and children per clinic on the standard day."""
+    return schedule.zone_overdue_burden(load(spark, data_dir), AS_OF)
+
+
+def guardian_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guardians without a usable phone."""
+    return directory.guardian_contact_quality(load(spark, data_dir))

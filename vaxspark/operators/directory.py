@@ -368,3 +368,29 @@ def guardian_children(r: Registry) -> DataFrame:
         F.when(F.col("patient_ids").isNull(), F.lit(0)).otherwise(F.size("patient_ids")).cast("long").alias("children"),
         F.coalesce(F.col("patient_ids"), F.array().cast("array<bigint>")).alias("patient_ids"),
     )
+
+
+def guardian_contact_quality(r: Registry) -> DataFrame:
+    """Guardians whose phone cannot be used for reminders (missing, zero, or
+    not ten digits), with how many registered children they are linked to."""
+    number = F.col("number")
+    digits = F.length(F.abs(number).cast("string"))
+    issue = (
+        F.when(number.isNull(), F.lit("missing"))
+        .when(number == 0, F.lit("zero"))
+        .when((number < 0) | (digits != 10), F.lit("not_ten_digits"))
+    )
+    children = (
+        r.guardianships.select("guardian_id", "patient_id")
+        .join(r.patients.select("patient_id"), "patient_id", "left_semi")
+        .groupBy("guardian_id")
+        .agg(F.count_distinct("patient_id").alias("children"))
+    )
+    flagged = r.guardians.select(
+        "guardian_id", join_names(F.col("name"), F.col("lastname")).alias("full_name"), "number",
+        issue.alias("issue"),
+    ).filter(F.col("issue").isNotNull())
+    return flagged.join(children, "guardian_id", "left").select(
+        "guardian_id", "full_name", "number", "issue",
+        F.coalesce(F.col("children"), F.lit(0)).cast("long").alias("children"),
+    )

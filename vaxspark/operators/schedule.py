@@ -478,3 +478,25 @@ def appointment_reminders(r: Registry, as_of: date, days: int = 7) -> DataFrame:
         F.when(has_guardian & number.isNotNull() & (number != 0), number.cast("string"))
         .otherwise(F.lit(NO_PHONE)).alias("contact"),
     )
+
+
+def zone_overdue_burden(r: Registry, as_of: date) -> DataFrame:
+    """Per clinic where each overdue pair's latest dose was given: overdue
+    child-vaccine pairs, distinct overdue children and the longest wait, to
+    aim outreach. Pairs whose latest dose has no clinic are left out."""
+    latest_clinic = (
+        r.doses.filter(F.col("patient_id").isNotNull() & F.col("vaccine_id").isNotNull())
+        .groupBy("patient_id", "vaccine_id")
+        .agg(F.max_by("clinic_location", F.struct("applied_date", "record_id")).alias("zone_name"))
+    )
+    late = overdue_doses(r, as_of).join(latest_clinic, ["patient_id", "vaccine_id"])
+    zone = F.col("zone_name")
+    return (
+        late.filter(zone.isNotNull() & (zone != ""))
+        .groupBy("zone_name")
+        .agg(
+            F.count(F.lit(1)).alias("overdue_pairs"),
+            F.count_distinct("patient_id").alias("overdue_children"),
+            F.max("days_overdue").alias("max_days_overdue"),
+        )
+    )
