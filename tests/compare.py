@@ -14,9 +14,9 @@ REGISTRY_TABLES = [
 ]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{zone}'")
     for t in REGISTRY_TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -72,3 +72,8 @@ def test_delay_quantiles_rank_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks, (vid, got)
             assert min(abs(rk - frac * n) for rk in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("name", ["scan_resolution_stream", "scan_daily_by_place", "scan_presence_daily", "form_intake_stream"])
+def test_time_columns_do_not_depend_on_sql_zone(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001, "America/Mexico_City"), check_sql(name))

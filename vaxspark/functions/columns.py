@@ -28,6 +28,11 @@ def lit_date(value: date | str) -> Column:
     return F.lit(value)
 
 
+def utc_day(ts: Column) -> Column:
+    """The calendar day of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (not only spaces)."""
     return F.regexp_replace(col, _EDGE_WS, "")

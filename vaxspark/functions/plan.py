@@ -60,9 +60,10 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     """
     spark = df.sparkSession
     work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << 33) - 1
-    sorted_parts = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # No explicit partition count: the shuffle partition setting applies and
+    # adaptive execution may merge neighbouring ranges, which keeps the order.
+    sorted_parts = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = (
         sorted_parts
         .withColumn("_row_tag", F.monotonically_increasing_id())

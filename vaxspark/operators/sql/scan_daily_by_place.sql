@@ -6,7 +6,7 @@ WITH e AS (
   FROM beacons WHERE uuid IS NOT NULL AND major IS NOT NULL AND minor IS NOT NULL
   GROUP BY uuid, major, minor
 )
-SELECT b.lugar, CAST(e.scanned_at AS DATE) AS day, count(*) AS scans, count(DISTINCT p.patient_id) AS children
+SELECT b.lugar, CAST(timezone('UTC', e.scanned_at) AS DATE) AS day, count(*) AS scans, count(DISTINCT p.patient_id) AS children
 FROM e
 JOIN b ON b.uuid = e.uuid AND b.major = e.major AND b.minor = e.minor
 JOIN patients p ON p.patient_id = b.patient_id
