@@ -364,7 +364,6 @@ def registry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
         empty = rows.limit(0)
         order = [F.col(key)]
         inserted, actions = changes.insert_missing(empty, rows, key, order)
-        inserted = inserted.checkpoint(eager=True)
         again, actions2 = changes.insert_missing(inserted, rows, key, order)
         for pass_no, acts in ((1, actions), (2, actions2)):
             summaries.append(
