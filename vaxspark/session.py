@@ -55,3 +55,22 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return os.path.join(work_root(spark), "vaxspark", purpose, uuid.uuid4().hex)
+
+
+def sizing_conf(fact_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a registry whose dose facts take
+    ``fact_bytes`` on disk, run on ``cores`` task slots.
+
+    Shuffle partitions are sized so one holds about ``partition_bytes`` of the
+    largest shuffle (the facts, decompressed about three times), never fewer
+    than two waves of tasks; adaptive execution then merges small ones and
+    splits skewed ones against the same target.
+    """
+    expanded = fact_bytes * 3
+    partitions = max(2 * cores, -(-expanded // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
