@@ -57,17 +57,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), "vaxspark", purpose, uuid.uuid4().hex)
 
 
-def sizing_conf(fact_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+def sizing_conf(fact_bytes: int, cores: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
     """Shuffle and scan settings for a registry whose dose facts take
     ``fact_bytes`` on disk, run on ``cores`` task slots.
 
-    Shuffle partitions are sized so one holds about ``partition_bytes`` of the
-    largest shuffle (the facts, decompressed about three times), never fewer
-    than two waves of tasks; adaptive execution then merges small ones and
-    splits skewed ones against the same target.
+    Shuffle partitions are sized so one holds about ``partition_bytes`` of a
+    shuffle of the whole facts (jobs prune columns, so most shuffles are
+    smaller), never fewer than two waves of tasks and never more than
+    ``max_partitions`` (shuffle bookkeeping grows with maps times reducers).
+    Adaptive execution then merges small partitions and splits skewed ones.
     """
-    expanded = fact_bytes * 3
-    partitions = max(2 * cores, -(-expanded // partition_bytes))
+    wanted = -(-fact_bytes // partition_bytes)
+    partitions = min(max_partitions, max(2 * cores, wanted))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
