@@ -41,3 +41,21 @@ def test_patient_deletion_matches_pandas(spark):
     left = tables["doses"].filter(F.col("patient_id").isin(id_list)).count()
     assert left == 0
     assert tables["doses"].count() == len(ds) - sum(v[2] for v in want.values())
+
+
+def test_deletes_create_no_orphans(spark, sf0001):
+    from vaxspark.operators import integrity
+    from vaxspark.sources.registry import load
+
+    r = load(spark, sf0001)
+    ids = r.patients.filter(F.col("patient_id") % 7 == 0).select("patient_id")
+    _, tables = changes.delete_patients(r, ids)
+    after = r.replace(**tables)
+    before_v = {tuple(x) for x in integrity.check_constraints(r).filter("rule = 'foreign'").collect()}
+    after_v = {tuple(x) for x in integrity.check_constraints(after).filter("rule = 'foreign'").collect()}
+    assert after_v <= before_v
+    vids = r.vaccines.filter(F.col("id_vaccine") <= 3).select("id_vaccine")
+    _, vtables = changes.delete_vaccines(r, vids)
+    after2 = r.replace(**vtables)
+    after2_v = {tuple(x) for x in integrity.check_constraints(after2).filter("rule = 'foreign'").collect()}
+    assert after2_v <= before_v
