@@ -19,7 +19,7 @@ SQL_JOBS = [
     "lot_usage_summary", "beacon_triple_conflicts", "dose_eligibility_check", "eligibility_reason_summary",
     "registry_ingest", "live_zone_risk_stream", "scan_resolution_stream", "scan_daily_by_place",
     "form_intake_stream", "appointment_reminders", "scan_presence_daily",
-    "zone_overdue_burden", "guardian_contact_quality",
+    "zone_overdue_burden", "guardian_contact_quality", "cohort_timeliness",
 ]
 
 

@@ -536,3 +536,9 @@ def zone_overdue_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 def guardian_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guardians without a usable phone."""
     return directory.guardian_contact_quality(load(spark, data_dir))
+
+
+def cohort_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each birth cohort dosed within 30 days of each step's ideal
+    age, for steps due by the standard day."""
+    return reports.cohort_timeliness(load(spark, data_dir), AS_OF, 30)

@@ -336,3 +336,50 @@ def dose_delay_quantiles(r: Registry, date_from: date, date_to: date, accuracy:
         F.col("_q")[0].cast("double").alias("p50_delay"),
         F.col("_q")[1].cast("double").alias("p90_delay"),
     )
+
+
+def cohort_timeliness(r: Registry, as_of: date, window_days: int = 30) -> DataFrame:
+    """Per birth year and schedule step (each label of a catalogued vaccine,
+    at its lowest-id step): children for whom the step was due by ``as_of``,
+    and those who got a dose with that label no more than ``window_days``
+    after the step's ideal date (early doses count as on time).
+
+    Children are counted per birth date first (a few thousand rows), so the
+    due counts are a small product of birth dates and steps, not of children
+    and steps.
+    """
+    day = lit_date(as_of)
+    steps_small = table_fits(r, "schedule_steps")
+    vaccines = r.vaccines.select(F.col("id_vaccine").alias("step_vaccine_id"))
+    steps = bounded_broadcast(
+        _step_lookup(r).join(bounded_broadcast(vaccines, table_fits(r, "vaccines")), "step_vaccine_id", "left_semi"),
+        steps_small,
+    )
+    births = r.patients.groupBy("birth_date").agg(F.count(F.lit(1)).alias("_born"))
+    due = (
+        births.crossJoin(steps)
+        .filter(F.add_months(F.col("birth_date"), F.col("step_ideal_age_months")) <= day)
+        .groupBy(F.year("birth_date").alias("birth_year"), "step_vaccine_id", "step_label")
+        .agg(F.sum("_born").alias("due_children"))
+    )
+    doses = r.doses.filter(F.col("applied_date") <= day).select("patient_id", "vaccine_id", "applied_date", "dose_applied")
+    timely = (
+        doses.join(r.patients.select("patient_id", "birth_date"), "patient_id")
+        .join(steps, (F.col("vaccine_id") == F.col("step_vaccine_id")) & (F.col("dose_applied") == F.col("step_label")))
+        .withColumn("_ideal", F.add_months(F.col("birth_date"), F.col("step_ideal_age_months")))
+        .filter((F.col("_ideal") <= day) & (F.datediff(F.col("applied_date"), F.col("_ideal")) <= window_days))
+        .select("patient_id", "birth_date", "step_vaccine_id", "step_label")
+        .distinct()
+        .groupBy(F.year("birth_date").alias("birth_year"), "step_vaccine_id", "step_label")
+        .agg(F.count(F.lit(1)).alias("timely_children"))
+    )
+    out = due.join(timely, ["birth_year", "step_vaccine_id", "step_label"], "left")
+    timely_n = F.coalesce(F.col("timely_children"), F.lit(0)).cast("long")
+    return out.select(
+        F.col("birth_year").cast("int").alias("birth_year"),
+        F.col("step_vaccine_id").alias("vaccine_id"),
+        F.col("step_label").alias("dose_number"),
+        F.col("due_children").cast("long").alias("due_children"),
+        timely_n.alias("timely_children"),
+        percent(timely_n, F.col("due_children")).alias("timely_percent"),
+    )
