@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxspark.operators import changes, directory, dosing, integrity, quality, registration, reports, schedule
+from vaxspark.plans import public_report as report_plan
+from vaxspark.plans import sql_functions
 from vaxspark.session import new_work_dir
 from vaxspark.sources import export, schemas
-from vaxspark.sources.registry import table_path
+from vaxspark.sources.registry import load, table_path
 from vaxspark.sources.store import VersionedRegistry
-from vaxspark.sources.registry import load
+from vaxspark.streaming import doses as dose_stream
+from vaxspark.streaming import forms, scans, zones
 
 # Standard parameters: the day the registry is looked at, and the public
 # report's date range (both ends included).
@@ -385,8 +388,6 @@ def _run(query) -> None:
 def scan_resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sightings of ``data_dir`` through scan resolution into a
     scan log table; returns the log."""
-    from vaxspark.streaming import scans
-
     work = new_work_dir(spark, "scan_resolution_stream")
     _run(scans.start_scan_resolution(
         load(spark, data_dir), data_dir, f"{work}/scan_log", f"{work}/_checkpoint",
@@ -397,8 +398,6 @@ def scan_resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_daily_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily resolved sightings per place."""
-    from vaxspark.streaming import scans
-
     r = load(spark, data_dir)
     return scans.scan_daily_by_place(r, r.scan_events)
 
@@ -406,8 +405,6 @@ def scan_daily_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_zone_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the doses of ``data_dir`` through the live risk map; returns
     the last published map."""
-    from vaxspark.streaming import zones
-
     work = new_work_dir(spark, "live_zone_risk_stream")
     _run(zones.start_zone_map(spark, data_dir, f"{work}/map", f"{work}/_checkpoint", file_glob="doses.parquet"))
     return zones.latest_map(spark, f"{work}/map")
@@ -416,8 +413,6 @@ def live_zone_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the form submissions of ``data_dir`` into the routed table;
     returns one row per submission with its route."""
-    from vaxspark.streaming import forms
-
     work = new_work_dir(spark, "form_intake_stream")
     _run(forms.start_form_intake(
         spark, data_dir, f"{work}/routed", f"{work}/_checkpoint", file_glob="form_submissions.parquet"
@@ -430,12 +425,10 @@ def form_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dose_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dose requests of ``data_dir`` through continuous dose
     application; returns every outcome."""
-    from vaxspark.streaming import doses
-
     work = new_work_dir(spark, "dose_application_stream")
     store = VersionedRegistry.create(spark, f"{work}/registry", data_dir)
-    _run(doses.start_dose_stream(spark, store, data_dir, f"{work}/_checkpoint", file_glob="dose_requests.parquet"))
-    return doses.outcomes(store)
+    _run(dose_stream.start_dose_stream(spark, store, data_dir, f"{work}/_checkpoint", file_glob="dose_requests.parquet"))
+    return dose_stream.outcomes(store)
 
 
 def _register(spark: SparkSession, data_dir: str, purpose: str, run) -> DataFrame:
@@ -495,20 +488,16 @@ def dose_back_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def public_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public report for the standard range, also written as one JSON
     document under the work folder."""
-    from vaxspark.plans import public_report as plan
-
     r = load(spark, data_dir)
-    doc = plan.public_report(r, AS_OF, REPORT_FROM.isoformat(), REPORT_TO.isoformat(), MIN_GROUP)
+    doc = report_plan.public_report(r, AS_OF, REPORT_FROM.isoformat(), REPORT_TO.isoformat(), MIN_GROUP)
     doc = doc.checkpoint(eager=True)
-    export.write_json_lines(plan.report_json(doc), new_work_dir(spark, "public_report"))
+    export.write_json_lines(report_plan.report_json(doc), new_work_dir(spark, "public_report"))
     return doc
 
 
 def registry_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the registry's SQL table functions and call the headline one
     for the standard range from SQL."""
-    from vaxspark.plans import sql_functions
-
     sql_functions.register(spark, load(spark, data_dir))
     return spark.sql(
         f"SELECT * FROM report_kpis(DATE '{REPORT_FROM.isoformat()}', DATE '{REPORT_TO.isoformat()}', {MIN_GROUP})"
@@ -522,8 +511,6 @@ def appointment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_presence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time each child is seen per place and day."""
-    from vaxspark.streaming import scans
-
     r = load(spark, data_dir)
     return scans.scan_presence_daily(r, r.scan_events)
 
