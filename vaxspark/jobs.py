@@ -222,8 +222,14 @@ def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Children newest first, for the child picker."""
-    return directory.entity_index(load(spark, data_dir), "patient_recent")
+    """Every picker list at once: children newest first, and children,
+    vaccines and staff by name (keyed by entity and id)."""
+    r = load(spark, data_dir)
+    lists = [directory.entity_index(r, entity) for entity in directory.ENTITIES]
+    out = lists[0]
+    for df in lists[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def global_search(spark: SparkSession, data_dir: str) -> DataFrame:
