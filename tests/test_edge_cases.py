@@ -243,3 +243,14 @@ def test_progress_truncates(spark):
     ] + [{"record_id": 100, "patient_id": 1, "vaccine_id": 7, "applied_date": D(2024, 1, 1), "dose_applied": "D2"}])
     got = {x.patient_id: (x.applied, x.pending, x.pct) for x in schedule.schedule_progress(r, D(2023, 1, 1)).collect()}
     assert got[1] == (30, 22, 57) and got[2] == (0, 0, 0)
+
+
+def test_salted_scan_join_equals_plain(spark, sf0001):
+    from vaxspark.sources.registry import load
+
+    r = load(spark, sf0001)
+    once = r.scan_events.dropDuplicates(["event_id"])
+    lookup = scans.beacon_lookup(r)
+    plain = sorted(map(tuple, scans.resolve(once, lookup).collect()), key=repr)
+    salted = sorted(map(tuple, scans.resolve(once, lookup, 8).collect()), key=repr)
+    assert plain == salted and len(plain) > 0
