@@ -1,5 +1,15 @@
-"""Command line: ``python -m vaxspark list`` or
-``python -m vaxspark run JOB REGISTRY_FOLDER [--out PATH] [--rows N]``."""
+"""Command line.
+
+    python -m vaxspark list
+    python -m vaxspark run JOB REGISTRY_FOLDER [--out PATH] [--rows N]
+    python -m vaxspark stream KIND REGISTRY_FOLDER SOURCE_FOLDER WORK_FOLDER
+
+``stream`` runs one streaming job until stopped, over the files that land in
+SOURCE_FOLDER: ``scans`` (sightings to the scan log), ``zones`` (doses to
+the live risk map), ``forms`` (submissions routed to their jobs) or
+``doses`` (dose requests applied to a versioned copy of the registry kept in
+WORK_FOLDER). Progress and state live in WORK_FOLDER, so a restart resumes.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +41,16 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet here instead of printing it")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--master", default=None)
+    stream = sub.add_parser("stream", help="run a streaming job until stopped")
+    stream.add_argument("kind", choices=["scans", "zones", "forms", "doses"])
+    stream.add_argument("registry")
+    stream.add_argument("source")
+    stream.add_argument("work")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        run_stream(args)
+        return
     known = available_jobs()
     if args.command == "list":
         for name, fn in sorted(known.items()):
@@ -47,5 +66,26 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
+def run_stream(args) -> None:
+    from vaxspark.sources.registry import load
+    from vaxspark.sources.store import VersionedRegistry
+    from vaxspark.streaming import doses, forms, scans, zones
+
+    spark = build_session(master=args.master)
+    work = args.work.rstrip("/")
+    ckpt = f"{work}/_checkpoint"
+    if args.kind == "scans":
+        query = scans.start_scan_resolution(load(spark, args.registry), args.source, f"{work}/scan_log", ckpt,
+                                            available_now=False)
+    elif args.kind == "zones":
+        query = zones.start_zone_map(spark, args.source, f"{work}/map", ckpt, available_now=False)
+    elif args.kind == "forms":
+        query = forms.start_form_intake(spark, args.source, f"{work}/routed", ckpt, available_now=False)
+    else:
+        store = VersionedRegistry.create(spark, f"{work}/registry", args.registry)
+        query = doses.start_dose_stream(spark, store, args.source, ckpt, available_now=False)
+    query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
