@@ -20,7 +20,7 @@ from vaxspark.functions.columns import blank_to_null, digits_only, strip_ws
 from vaxspark.functions.plan import bounded_broadcast, group_rank, table_fits
 from vaxspark.operators.changes import append_with_ids
 from vaxspark.operators.integrity import BEACON_STATES, BLOOD_TYPES, GENDERS, ROLES
-from vaxspark.operators.schedule import dose_sequence
+from vaxspark.operators.schedule import sequence_lookup
 from vaxspark.session import work_root
 from vaxspark.sources.registry import Registry
 
@@ -396,10 +396,8 @@ def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
     stock_ranked = group_rank(tent.select("submission_id", "vaccine_id", "stock"), ["vaccine_id"], [F.col("submission_id")], "_vrank")
     last_stock = stock_ranked.filter(F.col("stock").isNotNull() & (F.col("_vrank") == F.col("stock") - 1)).select(
         "vaccine_id", F.col("submission_id").alias("_last_stock"))
-    seq = bounded_broadcast(
-        dose_sequence(r).select(F.col("vaccine_id").alias("_sv"), F.col("step_position").alias("_sp"),
-                                F.col("dose_number").alias("dose_label")),
-        steps_small,
+    seq = sequence_lookup(r).select(
+        F.col("seq_vaccine_id").alias("_sv"), F.col("seq_position").alias("_sp"), F.col("next_label").alias("dose_label")
     )
     judged = (
         ctx.join(ok_ranked.select("submission_id", "_prank", "_tent"), "submission_id", "left")

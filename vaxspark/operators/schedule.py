@@ -50,8 +50,10 @@ def _vaccine_names(r: Registry, small: bool) -> DataFrame:
     )
 
 
-def _sequence_lookup(r: Registry, small: bool) -> DataFrame:
-    """Steps keyed by (vaccine, position), renamed for joining."""
+def sequence_lookup(r: Registry) -> DataFrame:
+    """Steps keyed by (vaccine, position), renamed for joining: seq_vaccine_id,
+    seq_position, next_label, next_interval. Broadcast after the schedule's
+    size check."""
     return bounded_broadcast(
         dose_sequence(r).select(
             F.col("vaccine_id").alias("seq_vaccine_id"),
@@ -59,7 +61,7 @@ def _sequence_lookup(r: Registry, small: bool) -> DataFrame:
             F.col("dose_number").alias("next_label"),
             F.col("min_interval_days").alias("next_interval"),
         ),
-        small,
+        table_fits(r, "schedule_steps"),
     )
 
 
@@ -119,7 +121,7 @@ def vaccine_status(r: Registry) -> DataFrame:
         F.col("worker_id").alias("last_worker_id"),
         join_names(F.col("name"), F.col("lastname")).alias("_worker_name"),
     )
-    joined = _with_next_step(pairs, _sequence_lookup(r, steps_small), "left").join(
+    joined = _with_next_step(pairs, sequence_lookup(r), "left").join(
         staff, "last_worker_id", "left"
     )
     next_date = F.when(
@@ -144,7 +146,7 @@ def open_pairs(r: Registry) -> DataFrame:
         .join(r.patients.select("patient_id"), "patient_id", "left_semi")
         .join(_vaccine_names(r, vaccines_small), "vaccine_id")
     )
-    opened = _with_next_step(pairs, _sequence_lookup(r, steps_small), "inner")
+    opened = _with_next_step(pairs, sequence_lookup(r), "inner")
     return opened.withColumn(
         "due_date", F.date_add(F.col("last_date"), F.coalesce(F.col("next_interval"), F.lit(0)))
     )
@@ -236,7 +238,7 @@ def application_log(r: Registry) -> DataFrame:
     # pair with many rows is pre-aggregated and its join can be split.
     counts = doses.groupBy("patient_id", "vaccine_id").agg(F.count(F.lit(1)).alias("doses_applied"))
     doses = doses.join(counts, ["patient_id", "vaccine_id"])
-    joined = _with_next_step(doses, _sequence_lookup(r, steps_small), "left").join(
+    joined = _with_next_step(doses, sequence_lookup(r), "left").join(
         _staff_side(r), F.col("worker_id") == F.col("_staff_id"), "left"
     )
     interval = F.col("next_interval")
