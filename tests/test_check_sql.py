@@ -20,6 +20,7 @@ SQL_JOBS = [
     "registry_ingest", "live_zone_risk_stream", "scan_resolution_stream", "scan_daily_by_place",
     "form_intake_stream", "appointment_reminders", "scan_presence_daily",
     "zone_overdue_burden", "guardian_contact_quality", "cohort_timeliness",
+    "duplicate_patient_candidates",
 ]
 
 

@@ -12,18 +12,33 @@ from vaxspark.functions.columns import lit_date, squeeze_ws, strip_ws
 from vaxspark.sources.registry import Registry
 
 
+def _repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs at least twice (NULL equal to NULL).
+
+    Repeats are rare, so the keys are first counted with a plain aggregation
+    and only the repeated ones are kept; member lists are then built for
+    those groups alone instead of for every row of the table.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(counts[k])
+        cond = c if cond is None else cond & c
+    return df.join(counts, cond, "left_semi")
+
+
 def duplicate_dose_entries(r: Registry) -> DataFrame:
     """Doses entered more than once: same child, vaccine, date and label
     (NULL label equal to NULL) under different record ids."""
     keys = ["patient_id", "vaccine_id", "applied_date", "dose_applied"]
+    doses = r.doses.filter(F.col("patient_id").isNotNull() & F.col("vaccine_id").isNotNull())
     groups = (
-        r.doses.filter(F.col("patient_id").isNotNull() & F.col("vaccine_id").isNotNull())
+        _repeated(doses, keys)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list("record_id")).alias("record_ids"),
         )
-        .filter(F.col("copies") >= 2)
     )
     return groups.select(*keys, "copies", "record_ids", F.col("record_ids")[0].alias("kept_record_id"))
 
@@ -41,13 +56,14 @@ def duplicate_patient_candidates(r: Registry) -> DataFrame:
         normalise_name(F.col("last_name")).alias("last_name_norm"),
         "birth_date", "patient_id",
     )
+    keys = ["first_name_norm", "last_name_norm", "birth_date"]
     groups = (
-        norm.groupBy("first_name_norm", "last_name_norm", "birth_date")
+        _repeated(norm, keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list("patient_id")).alias("patient_ids"),
         )
-        .filter(F.col("copies") >= 2)
     )
     return groups.select(
         "first_name_norm", "last_name_norm", "birth_date", "copies", "patient_ids",
@@ -113,7 +129,8 @@ def beacon_triple_conflicts(r: Registry) -> DataFrame:
     (the lowest id) and which children it shadows."""
     b = r.beacons.filter(F.col("uuid").isNotNull() & F.col("major").isNotNull() & F.col("minor").isNotNull())
     groups = (
-        b.groupBy("uuid", "major", "minor")
+        _repeated(b, ["uuid", "major", "minor"])
+        .groupBy("uuid", "major", "minor")
         .agg(
             F.count(F.lit(1)).alias("tags"),
             F.array_sort(F.collect_list("id_beacon")).alias("beacon_ids"),
