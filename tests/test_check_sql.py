@@ -20,7 +20,8 @@ SQL_JOBS = [
     "registry_ingest", "live_zone_risk_stream", "scan_resolution_stream", "scan_daily_by_place",
     "form_intake_stream", "appointment_reminders", "scan_presence_daily",
     "zone_overdue_burden", "guardian_contact_quality", "cohort_timeliness",
-    "duplicate_patient_candidates",
+    "duplicate_patient_candidates", "registry_sql_functions", "patient_deletion", "vaccine_deletion",
+    "registry_bulk_load",
 ]
 
 
