@@ -163,7 +163,7 @@ def patients(subs, tokens: set, curps: set):
         digits = "".join(ch for ch in (phone or "") if ch in "0123456789")
         overflow = bool(digits) and int(digits) > 2**63 - 1
         if vals["gender"] not in ("Masculino", "Femenino") or blood not in BLOOD \
-                or (token is not None and token in tokens) or (creates and overflow):
+                or (token is not None and token in tokens) or overflow:
             out[sid] = ("rejected", "constraint", None)
             continue
         if token is not None:

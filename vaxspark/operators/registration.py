@@ -183,16 +183,18 @@ def _first_accepted_before(df: DataFrame, accepted: Column, group: str, name: st
     ).drop(f"_{name}_first")
 
 
-def register_patients(r: Registry, submissions: DataFrame, max_rounds: int = 50) -> dict[str, DataFrame]:
+def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
     """Validate child forms, reuse or create guardians by national id and link
-    them. Returns outcomes, new patients, new guardians and new links.
-
-    A submission is accepted when its static checks pass, its token is not
-    held by a child or an earlier accepted submission, and, if it creates a
-    guardian, the phone fits a 64-bit integer. Acceptance of a submission
-    depends only on lower ids, so the rounds below (each an aggregation per
-    token and per national id) settle one more link of every dependency chain
-    and stop when nothing changes; the result is the one-at-a-time result.
+    them. Returns outcomes, new patients, new guardians, new links and the
+    rejected submissions with their raw body.
+
+    A submission is accepted when its own checks pass (required fields, a
+    real birth date, allowed gender and blood type, a token no registered
+    child holds, a tutor phone that fits a 64-bit integer) and no earlier
+    submission passing them claims the same token: the first per token wins,
+    found with one aggregation per token. A linked guardian is reused when
+    its national id belongs to a guardian or to one created by an earlier
+    accepted submission (again a first-per-id aggregation), else created.
     """
     work_root(r.spark)
     subs = fm.forms_of(submissions, "patient")
@@ -243,35 +245,20 @@ def register_patients(r: Registry, submissions: DataFrame, max_rounds: int = 50)
         .when(F.col("_missing"), F.lit("missing_field"))
         .when(F.col("birth_date").isNull(), F.lit("invalid_date"))
         .when(~F.col("gender").isin(GENDERS) | ~F.col("blood_type").isin(BLOOD_TYPES), F.lit("constraint"))
-        .when(F.col("_held").isNotNull(), F.lit("constraint"))
+        .when(F.col("_held").isNotNull() | F.col("_overflow"), F.lit("constraint"))
     )
     base = base.withColumn("_static", static_reason).checkpoint(eager=True)
-    static_ok = F.col("_static").isNull()
-
-    def decide(df: DataFrame, prev: Column) -> DataFrame:
-        step = _first_accepted_before(df, prev, "nfc_token", "_token_taken")
-        step = _first_accepted_before(step, prev, "g_curp", "_curp_created")
-        creates = F.col("_linked") & (
-            F.col("g_curp").isNull() | (F.col("_known_guardian").isNull() & ~F.col("_curp_created"))
-        )
-        ok = static_ok & ~F.col("_token_taken") & ~(creates & F.col("_overflow"))
-        return step.withColumn("_acc_next", ok).withColumn("_creates", creates)
-
-    state = base.withColumn("_acc", static_ok & ~(F.col("_linked") & F.col("_overflow")
-                                                  & F.col("_known_guardian").isNull()))
-    for _ in range(max_rounds):
-        nxt = decide(state.drop("_acc_next", "_creates", "_token_taken", "_curp_created"), F.col("_acc"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter(F.col("_acc") != F.col("_acc_next")).limit(1).count()
-        state = nxt.withColumn("_acc", F.col("_acc_next"))
-        if changed == 0:
-            break
-    judged = state
-    reason = F.coalesce(F.col("_static"), F.when(~F.col("_acc"), F.lit("constraint")))
+    step = _first_accepted_before(base, F.col("_static").isNull(), "nfc_token", "_token_taken")
+    step = step.withColumn("_acc", F.col("_static").isNull() & ~F.col("_token_taken"))
+    step = _first_accepted_before(step, F.col("_acc") & F.col("_linked"), "g_curp", "_curp_created")
+    creates = F.col("_linked") & (
+        F.col("g_curp").isNull() | (F.col("_known_guardian").isNull() & ~F.col("_curp_created"))
+    )
+    reason = F.coalesce(F.col("_static"), F.when(F.col("_token_taken"), F.lit("constraint")))
     action = F.when(
-        F.col("_acc") & F.col("_linked"), F.when(F.col("_creates"), F.lit("created")).otherwise(F.lit("reused"))
+        F.col("_acc") & F.col("_linked"), F.when(creates, F.lit("created")).otherwise(F.lit("reused"))
     )
-    judged = judged.withColumn("reason", reason).withColumn("guardian_action", action).checkpoint(eager=True)
+    judged = step.withColumn("reason", reason).withColumn("guardian_action", action).checkpoint(eager=True)
     outcomes = judged.select(
         "submission_id", _status(F.col("reason")).alias("status"), "reason", "guardian_action"
     )
