@@ -59,3 +59,16 @@ def test_deletes_create_no_orphans(spark, sf0001):
     after2 = r.replace(**vtables)
     after2_v = {tuple(x) for x in integrity.check_constraints(after2).filter("rule = 'foreign'").collect()}
     assert after2_v <= before_v
+
+
+def test_patient_deletion_cleans_the_scan_log(spark, sf0001):
+    from vaxspark.sources.registry import load
+    from vaxspark.streaming import scans
+
+    r = load(spark, sf0001)
+    r = r.replace(scan_log=scans.resolve_scans(r, r.scan_events))
+    seen = [row.patient_id for row in r.scan_log.filter(F.col("patient_id").isNotNull()).select("patient_id").distinct().limit(5).collect()]
+    ids = spark.createDataFrame([(i,) for i in seen], "patient_id bigint")
+    _, tables = changes.delete_patients(r, ids, with_scan_log=True)
+    assert seen and tables["scan_log"].filter(F.col("patient_id").isin(seen)).count() == 0
+    assert tables["scan_log"].count() == r.scan_log.count() - r.scan_log.filter(F.col("patient_id").isin(seen)).count()
