@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut the lineage of ordered numbering and of the dose rounds;
+    # let Spark delete each one once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream de-duplication state (one key per submission or event) can grow
     # past memory; RocksDB keeps it on local disk with checkpointed snapshots.
     "spark.sql.streaming.stateStore.providerClass":
