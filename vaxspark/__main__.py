@@ -6,9 +6,10 @@
 
 ``stream`` runs one streaming job until stopped, over the files that land in
 SOURCE_FOLDER: ``scans`` (sightings to the scan log), ``zones`` (doses to
-the live risk map), ``forms`` (submissions routed to their jobs) or
-``doses`` (dose requests applied to a versioned copy of the registry kept in
-WORK_FOLDER). Progress and state live in WORK_FOLDER, so a restart resumes.
+the live risk map), ``forms`` (submissions routed to their jobs),
+``register`` (submissions routed and registered) or ``doses`` (dose requests
+applied); the last two change a versioned copy of the registry kept in
+WORK_FOLDER. Progress and state live in WORK_FOLDER, so a restart resumes.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--master", default=None)
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
-    stream.add_argument("kind", choices=["scans", "zones", "forms", "doses"])
+    stream.add_argument("kind", choices=["scans", "zones", "forms", "register", "doses"])
     stream.add_argument("registry")
     stream.add_argument("source")
     stream.add_argument("work")
@@ -81,6 +82,9 @@ def run_stream(args) -> None:
         query = zones.start_zone_map(spark, args.source, f"{work}/map", ckpt, available_now=False)
     elif args.kind == "forms":
         query = forms.start_form_intake(spark, args.source, f"{work}/routed", ckpt, available_now=False)
+    elif args.kind == "register":
+        store = VersionedRegistry.create(spark, f"{work}/registry", args.registry)
+        query = forms.start_registration_stream(spark, store, args.source, ckpt, available_now=False)
     else:
         store = VersionedRegistry.create(spark, f"{work}/registry", args.registry)
         query = doses.start_dose_stream(spark, store, args.source, ckpt, available_now=False)
