@@ -293,31 +293,43 @@ def worker_monthly_activity(r: Registry) -> DataFrame:
 SKETCH_LG_K = 14
 
 
-def _approx_distinct(col: str, lg_k: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+def reach_sketches(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per clinic location (NULL kept as its own group) and calendar month:
+    doses and a mergeable HLL sketch of the children dosed.
 
-
-def approx_zone_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Exact doses and approximate distinct children per clinic location.
-
-    Each task builds one mergeable HLL sketch per zone and only sketches are
-    shuffled, so the memory per group is bounded however large a clinic is.
+    Sketches of disjoint slices merge without loss, so a dashboard can keep
+    this table, append new months, and answer reach per clinic, per month or
+    per clinic and period by merging sketches instead of rescanning doses.
     """
-    zone = F.col("clinic_location")
-    return r.doses.filter(zone.isNotNull()).groupBy(zone.alias("zone_name")).agg(
+    return r.doses.groupBy(
+        F.col("clinic_location").alias("zone_name"), F.trunc("applied_date", "month").alias("period_start")
+    ).agg(
         F.count(F.lit(1)).alias("doses_applied"),
-        _approx_distinct("patient_id", lg_k).alias("approx_patients"),
+        F.hll_sketch_agg(F.col("patient_id"), lg_k).alias("sketch"),
     )
 
 
-def approx_monthly_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Exact doses and approximate distinct children per calendar month."""
-    return r.doses.groupBy(F.trunc("applied_date", "month").alias("period_start")).agg(
-        F.count(F.lit(1)).alias("doses_applied"),
-        _approx_distinct("patient_id", lg_k).alias("approx_patients"),
+def _merged_reach(sketches: DataFrame, key: str) -> DataFrame:
+    return sketches.groupBy(key).agg(
+        F.sum("doses_applied").cast("long").alias("doses_applied"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_patients"),
     )
 
 
+def approx_zone_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact doses and approximate distinct children per non-NULL clinic
+    location, merged from the monthly sketches (only sketches are shuffled,
+    so memory per group is bounded however large a clinic is)."""
+    sketches = reach_sketches(r, lg_k).filter(F.col("zone_name").isNotNull())
+    return _merged_reach(sketches, "zone_name")
+
+
+def approx_monthly_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact doses and approximate distinct children per calendar month,
+    merged from the per-clinic sketches."""
+    return _merged_reach(reach_sketches(r, lg_k), "period_start")
+
+
 def dose_delay_quantiles(r: Registry, date_from: date, date_to: date, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of dose delay per vaccine.
 
