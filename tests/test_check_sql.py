@@ -21,7 +21,8 @@ SQL_JOBS = [
     "form_intake_stream", "appointment_reminders", "scan_presence_daily",
     "zone_overdue_burden", "guardian_contact_quality", "cohort_timeliness",
     "duplicate_patient_candidates", "registry_sql_functions", "patient_deletion", "vaccine_deletion",
-    "registry_bulk_load",
+    "registry_bulk_load", "vaccine_registration", "beacon_registration",
+    "staff_registration",
 ]
 
 
