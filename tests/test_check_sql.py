@@ -22,7 +22,7 @@ SQL_JOBS = [
     "zone_overdue_burden", "guardian_contact_quality", "cohort_timeliness",
     "duplicate_patient_candidates", "registry_sql_functions", "patient_deletion", "vaccine_deletion",
     "registry_bulk_load", "vaccine_registration", "beacon_registration",
-    "staff_registration", "dose_back_entry",
+    "staff_registration", "dose_back_entry", "patient_registration",
 ]
 
 
