@@ -23,6 +23,7 @@ SQL_JOBS = [
     "duplicate_patient_candidates", "registry_sql_functions", "patient_deletion", "vaccine_deletion",
     "registry_bulk_load", "vaccine_registration", "beacon_registration",
     "staff_registration", "dose_back_entry", "patient_registration",
+    "result_json_export",
 ]
 
 
