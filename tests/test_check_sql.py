@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from vaxspark import jobs
+from vaxspark.operators import reports as reports_mod
 from vaxspark.operators import check_sql, reports
 from vaxspark.sources.registry import load
 
@@ -81,3 +82,14 @@ def test_delay_quantiles_rank_error(spark, sf001):
 @pytest.mark.parametrize("name", ["scan_resolution_stream", "scan_daily_by_place", "scan_presence_daily", "form_intake_stream"])
 def test_time_columns_do_not_depend_on_sql_zone(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), duck(sf001, "America/Mexico_City"), check_sql(name))
+
+
+def test_stored_sketches_merge_to_direct_reach(spark, sf001):
+    from vaxspark.sources.registry import load
+
+    r = load(spark, sf001)
+    sketches = reports_mod.reach_sketches(r)
+    merged = {x.zone_name: (x.doses_applied, x.approx_patients)
+              for x in reports_mod.merged_reach(sketches.filter("zone_name IS NOT NULL"), "zone_name").collect()}
+    direct = {x.zone_name: (x.doses_applied, x.approx_patients) for x in reports_mod.approx_zone_reach(r).collect()}
+    assert merged == direct

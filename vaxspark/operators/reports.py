@@ -309,25 +309,36 @@ def reach_sketches(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
 
 
-def _merged_reach(sketches: DataFrame, key: str) -> DataFrame:
-    return sketches.groupBy(key).agg(
-        F.sum("doses_applied").cast("long").alias("doses_applied"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_patients"),
-    )
+def _approx_distinct(col: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 
 def approx_zone_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact doses and approximate distinct children per non-NULL clinic
-    location, merged from the monthly sketches (only sketches are shuffled,
-    so memory per group is bounded however large a clinic is)."""
-    sketches = reach_sketches(r, lg_k).filter(F.col("zone_name").isNotNull())
-    return _merged_reach(sketches, "zone_name")
+    location. Each task builds one sketch per clinic and only sketches are
+    shuffled, so memory per group is bounded however large a clinic is."""
+    zone = F.col("clinic_location")
+    return r.doses.filter(zone.isNotNull()).groupBy(zone.alias("zone_name")).agg(
+        F.count(F.lit(1)).alias("doses_applied"),
+        _approx_distinct("patient_id", lg_k).alias("approx_patients"),
+    )
 
 
 def approx_monthly_reach(r: Registry, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Exact doses and approximate distinct children per calendar month,
-    merged from the per-clinic sketches."""
-    return _merged_reach(reach_sketches(r, lg_k), "period_start")
+    """Exact doses and approximate distinct children per calendar month."""
+    return r.doses.groupBy(F.trunc("applied_date", "month").alias("period_start")).agg(
+        F.count(F.lit(1)).alias("doses_applied"),
+        _approx_distinct("patient_id", lg_k).alias("approx_patients"),
+    )
+
+
+def merged_reach(sketches: DataFrame, key: str) -> DataFrame:
+    """Doses and approximate distinct children per ``key`` from a stored
+    ``reach_sketches`` table, merging sketches instead of rescanning doses."""
+    return sketches.groupBy(key).agg(
+        F.sum("doses_applied").cast("long").alias("doses_applied"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("approx_patients"),
+    )
 
 
 def dose_delay_quantiles(r: Registry, date_from: date, date_to: date, accuracy: int = 10_000) -> DataFrame:
