@@ -202,28 +202,48 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_similar(width, percent), "a long, b long")
 
 
-def _signed_parts(width: int, parts: Parts):
-    """Rows (key, ref, component, size, bitmap) for the signature trees."""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, ref) for the blocks of at least two references."""
+    keys, refs = unpack(batches, np.int64, np.int64)
+    if not len(keys):
+        return
+    order = np.lexsort((refs, keys))
+    keys, refs = keys[order], refs[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (refs[1:] != refs[:-1])])
+    keys, refs = keys[new], refs[new]
+    same = keys[1:] == keys[:-1]
+    several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    yield pa.RecordBatch.from_arrays([pa.array(keys[several]), pa.array(refs[several])], ["key", "ref"])
+
+
+def _bitmaps(width: int):
+    """(ref, size, bitmap) of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ref = batch.column("ref").to_numpy(zero_copy_only=False)
-            component = batch.column("component").to_numpy(zero_copy_only=False)
             for texts in slices(batch.column("text")):
                 sets, at = shingle_sets(texts, _GRAPH, width)
                 sizes = np.diff(at)
                 bits = np.zeros((len(sizes), SIGNATURE_BITS), bool)
                 bits[np.repeat(np.arange(len(sizes)), sizes), (sets % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-                bitmap = np.packbits(bits, axis=1)
-                keys, owner = parts.keys(sets, at)
-                for k in range(0, len(keys), 50_000):
-                    o = owner[k : k + 50_000]
-                    rows = texts.first + o
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[k : k + 50_000].view(np.int64)), pa.array(ref[rows]), pa.array(component[rows]), pa.array(sizes[o]),
-                         pa.FixedSizeBinaryArray.from_buffers(pa.binary(SIGNATURE_BITS // 8), len(o), [None, pa.py_buffer(bitmap[o].tobytes())]).cast(pa.binary())],
-                        ["key", "ref", "component", "size", "bitmap"],
-                    )
+                rows = [row.tobytes() for row in np.packbits(bits, axis=1)]
+                yield pa.RecordBatch.from_arrays([batch.column("ref")[texts.first : texts.last], pa.array(sizes), pa.array(rows, pa.binary())], ["ref", "size", "bitmap"])
+
+    return run
+
+
+def _possible(percent: int):
+    """Keep the pairs whose bitmaps allow a large enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(f"bitmap_{x}").to_pylist()), np.uint64).reshape(batch.num_rows, -1) for x in "ab")
+            size_a, size_b = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
+            # Shingles of one text whose bits the other lacks are not shared.
+            apart = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a))]
+            overlap = np.minimum(size_a - apart[0], size_b - apart[1])
+            fits = (100 + percent) * overlap >= percent * (size_a + size_b)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(fits))
 
     return run
 
@@ -276,36 +296,32 @@ class SignatureTree:
 def _tree_pairs(percent: int):
     """Candidate pairs of every block; rows arrive sorted by block."""
 
-    def block(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        component = rows["component"].to_numpy()
-        if len(component) < 2 or (component == component[0]).all():
-            return
-        ref = rows["ref"].to_numpy()
-        bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(ref), -1)
-        tree = SignatureTree(rows["size"].to_numpy(), bitmaps, component)
-        for i, j in tree.pairs(percent):
-            if len(i):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ref[i], ref[j])), pa.array(np.maximum(ref[i], ref[j]))], ["a", "b"])
+    def blocks(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        key, ref, component, size, bitmap = columns
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        found = [(ref[:0], ref[:0])]
+        for a, b in zip(first, np.append(first[1:], len(key)), strict=True):
+            for i, j in SignatureTree(size[a:b], bitmap[a:b], component[a:b]).pairs(percent):
+                found.append((ref[a + i], ref[a + j]))
+        i, j = (np.concatenate(side) for side in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            key = batch.column("key").to_numpy()
-            if not len(key):
+            if not batch.num_rows:
                 continue
-            if held and held[-1].column("key")[0].as_py() != key[0]:
-                yield from block(pa.Table.from_batches(held))
+            columns = [batch.column(c).to_numpy() for c in ("key", "ref", "component", "size")]
+            columns.append(np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(batch.num_rows, -1))
+            # The last block may go on in the next batch.
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if last or (held and held[0][0][0] != columns[0][0]):
+                held.append([c[:last] for c in columns])
+                yield from blocks([np.concatenate(c) for c in zip(*held, strict=True)])
                 held = []
-            first = np.append(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), len(key))
-            held.append(batch.slice(0, first[1]))
-            if len(first) > 2:
-                yield from block(pa.Table.from_batches(held))
-                lengths = np.diff(first)
-                for k in np.flatnonzero(lengths[1:-1] > 1) + 1:
-                    yield from block(pa.Table.from_batches([batch.slice(first[k], lengths[k])]))
-                held = [batch.slice(first[-2])]
+            held.append([c[last:] for c in columns])
         if held:
-            yield from block(pa.Table.from_batches(held))
+            yield from blocks([np.concatenate(c) for c in zip(*held, strict=True)])
 
     return run
 
@@ -329,7 +345,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     involved = stars.select(F.col("a").alias("ref")).union(stars.select("b")).distinct()
     source = sketches.where("ref <> 0").groupBy("ref").agg(F.min("row_key").alias("row_key")).join(involved, "ref")
     texts = stored(rows.select("row_key", "text").join(source, "row_key").select("ref", "text"), "texts")
-    links = stored(_links(stars, texts, width, percent), "links")
+    signed = stored(texts.mapInArrow(_bitmaps(width), "ref long, size long, bitmap binary"), "bitmaps")
+    ends = [signed.select(F.col("ref").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bitmap_{x}")) for x in "ab"]
+    possible = stars.join(ends[1], "b").join(ends[0], "a").mapInArrow(_possible(percent), "a long, b long")
+    links = stored(_links(possible, texts, width, percent), "links")
 
     # Blocks that chain together but are not yet one component go to the trees.
     joined = components(links)
@@ -337,10 +356,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     near = components(stars).withColumnsRenamed({"node": "ref", "component": "near"})
     label = stored(label.join(near, "ref"), "labels")
     open_groups = label.groupBy("near").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("near")
-    unsettled = label.join(open_groups, "near").select("ref", "component").join(texts, "ref")
-    signed = unsettled.mapInArrow(_signed_parts(width, parts), "key long, ref long, component long, size long, bitmap binary")
+    unsettled = label.join(open_groups, "near").select("ref", "component")
+    again = texts.join(unsettled, "ref").select("text").mapInArrow(_packed_parts(width, parts, buckets), "bucket int, keys binary, refs binary")
+    shared = stored(again.repartitionById(buckets, F.col("bucket")).mapInArrow(_shared, "key long, ref long").join(unsettled, "ref"), "shared")
+    mixed = shared.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("key")
+    members = stored(shared.join(mixed, "key"), "members")
     candidates = (
-        signed.repartition("key").sortWithinPartitions("key").mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+        members.join(signed, "ref").repartition("key").sortWithinPartitions("key")
+        .mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     )
     more = _links(stored(candidates, "candidates"), texts, width, percent)
     joined = components(links.union(more))
