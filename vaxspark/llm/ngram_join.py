@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark.llm.packed import pack, unpack
-from vaxspark.llm.textarrays import SPACE, mix, shingle_sets, slices
+from vaxspark.llm.textarrays import SPACE, chunks, mix, shingle_sets, slices
 from vaxspark.llm.work import components, stored
 
-SIGNATURE_BITS = 2048
+# A bitmap has about two to four bits for each shingle, within these limits.
+LEAST_BITS, MOST_BITS = 512, 32_768
 LEAF = 8
 _FLUSH = 1 << 21
 _GRAPH = ~SPACE
@@ -165,7 +166,7 @@ def _similar(width: int, percent: int):
     """Keep the pairs whose texts have a large enough exact similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in chunks(whole, ["text_a", "text_b"])):
             keep = np.zeros(batch.num_rows, bool)
             sides = []
             for name in ("text_a", "text_b"):
@@ -223,26 +224,46 @@ def _bitmaps(width: int):
         for batch in batches:
             for texts in slices(batch.column("text")):
                 sets, at = shingle_sets(texts, _GRAPH, width)
-                sizes = np.diff(at)
-                bits = np.zeros((len(sizes), SIGNATURE_BITS), bool)
-                bits[np.repeat(np.arange(len(sizes)), sizes), (sets % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-                rows = [row.tobytes() for row in np.packbits(bits, axis=1)]
-                yield pa.RecordBatch.from_arrays([batch.column("ref")[texts.first : texts.last], pa.array(sizes), pa.array(rows, pa.binary())], ["ref", "size", "bitmap"])
+                rows = []
+                for a, b in zip(at[:-1], at[1:], strict=True):
+                    bits = np.zeros(min(MOST_BITS, max(LEAST_BITS, 2 << int(b - a).bit_length())), bool)
+                    bits[(sets[a:b] % np.uint64(len(bits))).astype(np.int64)] = True
+                    rows.append(np.packbits(bits).tobytes())
+                yield pa.RecordBatch.from_arrays([batch.column("ref")[texts.first : texts.last], pa.array(np.diff(at)), pa.array(rows, pa.binary())], ["ref", "size", "bitmap"])
 
     return run
 
 
+def _folded(bitmaps: np.ndarray, length: int) -> np.ndarray:
+    """Bitmaps of different lengths as a matrix of ``length`` bytes a row. As a
+    shingle's bit is its hash modulo the length, halves are combined by OR."""
+    out = np.empty((len(bitmaps), length // 8), np.uint64)
+    lengths = np.array([len(b) for b in bitmaps])
+    for n in np.unique(lengths):
+        rows = np.flatnonzero(lengths == n)
+        whole = np.frombuffer(b"".join(bitmaps[rows]), np.uint64).reshape(len(rows), n // length, length // 8)
+        out[rows] = np.bitwise_or.reduce(whole, axis=1)
+    return out
+
+
 def _possible(percent: int):
     """Keep the pairs whose bitmaps allow a large enough overlap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"bitmap_{x}").to_pylist()), np.uint64).reshape(batch.num_rows, -1) for x in "ab")
+            sides = [batch.column(f"bitmap_{x}").to_numpy(zero_copy_only=False) for x in "ab"]
             size_a, size_b = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
-            # Shingles of one text whose bits the other lacks are not shared.
-            apart = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a))]
-            overlap = np.minimum(size_a - apart[0], size_b - apart[1])
-            fits = (100 + percent) * overlap >= percent * (size_a + size_b)
+            shorter = np.array([min(len(x), len(y)) for x, y in zip(*sides, strict=True)])
+            fits = np.zeros(len(shorter), bool)
+            for length in np.unique(shorter):
+                rows = np.flatnonzero(shorter == length)
+                for k in range(0, len(rows), 1000):
+                    some = rows[k : k + 1000]
+                    a, b = (_folded(side[some], length) for side in sides)
+                    # Shingles of one text whose bits the other lacks are not shared.
+                    apart = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a))]
+                    overlap = np.minimum(size_a[some] - apart[0], size_b[some] - apart[1])
+                    fits[some] = (100 + percent) * overlap >= percent * (size_a[some] + size_b[some])
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(fits))
 
     return run
@@ -301,7 +322,7 @@ def _tree_pairs(percent: int):
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         found = [(ref[:0], ref[:0])]
         for a, b in zip(first, np.append(first[1:], len(key)), strict=True):
-            for i, j in SignatureTree(size[a:b], bitmap[a:b], component[a:b]).pairs(percent):
+            for i, j in SignatureTree(size[a:b], _folded(bitmap[a:b], min(map(len, bitmap[a:b]))), component[a:b]).pairs(percent):
                 found.append((ref[a + i], ref[a + j]))
         i, j = (np.concatenate(side) for side in zip(*found, strict=True))
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], ["a", "b"])
@@ -312,7 +333,7 @@ def _tree_pairs(percent: int):
             if not batch.num_rows:
                 continue
             columns = [batch.column(c).to_numpy() for c in ("key", "ref", "component", "size")]
-            columns.append(np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64).reshape(batch.num_rows, -1))
+            columns.append(batch.column("bitmap").to_numpy(zero_copy_only=False))
             # The last block may go on in the next batch.
             last = int(np.searchsorted(columns[0], columns[0][-1]))
             if last or (held and held[0][0][0] != columns[0][0]):

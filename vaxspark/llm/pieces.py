@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
-from vaxspark.llm.textarrays import ragged, slices, span_hasher, span_hashes
+from vaxspark.llm.textarrays import chunks, ragged, slices, span_hasher, span_hashes
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 _UNIGRAM = 1
@@ -249,7 +249,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), model.encode(batch.column("_text"))], ["_row", "tokens"])
+            for part in chunks(batch, ["_text"]):
+                yield pa.RecordBatch.from_arrays([part.column("_row"), model.encode(part.column("_text"))], ["_row", "tokens"])
 
     return rows.mapInArrow(run, StructType([rows.schema["_row"], StructField("tokens", ArrayType(IntegerType()))])).select("_row.*", "tokens")
 
@@ -260,6 +261,8 @@ def decode_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), model.decode(batch.column("_tokens"))], ["_row", "decoded"])
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                yield pa.RecordBatch.from_arrays([part.column("_row"), model.decode(part.column("_tokens"))], ["_row", "decoded"])
 
     return rows.mapInArrow(run, StructType([rows.schema["_row"], StructField("decoded", StringType())])).select("_row.*", "decoded")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
@@ -115,6 +116,19 @@ def slices(column: pa.Array, lower: bool = True) -> Iterator[Texts]:
         first = last
 
 
+def chunks(batch: pa.RecordBatch, columns: list[str], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose ``columns`` hold about ``most`` bytes (one row
+    more at most), for steps that need many times the bytes of their texts."""
+    total = np.zeros(batch.num_rows + 1, np.int64)
+    for name in columns:
+        total[1:] += np.cumsum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        last = min(max(first + 1, int(np.searchsorted(total, total[first] + most, "right")) - 1), batch.num_rows)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 _SHINGLE_FACTORS = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
