@@ -133,6 +133,8 @@ class ToxicityModel:
             self.cut = (x[k] + x[k + 1]) / 2
 
     def scores(self, evidence: np.ndarray) -> np.ndarray:
+        if not np.isfinite(self.cut):
+            return np.zeros(len(evidence))
         return 1 / (1 + np.exp(np.minimum(STEEPNESS * (self.cut - evidence), 700)))
 
 
