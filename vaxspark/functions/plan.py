@@ -82,7 +82,7 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     # One row per partition: a size bound set by the shuffle partition count.
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         name,
-        (F.col("_offset") + F.col("_row_tag").bitwiseAND(F.lit(mask)) + 1).cast("int"),
+        F.col("_offset") + F.col("_row_tag").bitwiseAND(F.lit(mask)) + 1,
     )
     return numbered.drop("_row_tag", "_part", "_offset")
 

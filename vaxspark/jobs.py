@@ -365,24 +365,23 @@ def result_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load every registry table into an empty registry twice: the
-    first pass inserts each key once (first duplicate wins), the second finds
-    every key existing and inserts nothing. Returns the actions per table and
-    pass."""
+    """Bulk-load every registry table into an empty registry and commit it,
+    then load the same rows again: every key is inserted once, the second pass
+    finds them existing. Returns the actions per table and pass."""
     r = load(spark, data_dir)
-    summaries = []
-    for name in schemas.REGISTRY:
-        key = schemas.KEYS[name]
-        rows = getattr(r, name)
-        empty = rows.limit(0)
-        order = [F.col(key)]
-        inserted, actions = changes.insert_missing(empty, rows, key, order)
-        again, actions2 = changes.insert_missing(inserted, rows, key, order)
-        for pass_no, acts in ((1, actions), (2, actions2)):
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "registry_bulk_load"), data_dir)
+    summaries, loaded = [], {}
+    for pass_no in (1, 2):
+        for name in schemas.REGISTRY:
+            rows = getattr(r, name)
+            target = rows.limit(0) if pass_no == 1 else getattr(store.read(), name)
+            loaded[name], actions = changes.insert_missing(target, rows, schemas.KEYS[name], [F.col(schemas.KEYS[name])])
             summaries.append(
-                acts.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
+                actions.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("table"), F.lit(pass_no).alias("pass"), "action", "rows")
             )
+        if pass_no == 1:
+            store.commit(1, replace=loaded)
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -6,7 +6,7 @@ them together through ``sources.store.VersionedRegistry``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
@@ -17,24 +17,29 @@ def insert_missing(target: DataFrame, rows: DataFrame, key: str, order: list[Col
     """Idempotent bulk insert of rows that carry their own key.
 
     Rows whose key already exists are skipped; among rows repeating a key in
-    the batch the first by ``order`` wins. Returns (rows to append, per-row
+    the batch the first by ``order`` wins (ties: any one). Rows without a key
+    get new ones after the largest key. Returns (rows to append, per-row
     actions: key, action in 'inserted' / 'existing' / 'duplicate').
     """
-    # The first row per key is found with an aggregation (partial, so a key
-    # repeated many times is reduced before the shuffle), not a window.
-    keyed = rows.withColumn("_order", F.struct(*order))
-    firsts = keyed.groupBy(key).agg(F.min("_order").alias("_first"))
-    ranked = keyed.join(firsts, key).withColumn("_dup", F.col("_order") != F.col("_first"))
-    existing = target.select(F.col(key).alias("_existing_key"), F.lit(True).alias("_exists"))
+    place = Window.partitionBy(key).orderBy(*order, F.xxhash64(*target.columns))
+    ranked = rows.filter(F.col(key).isNotNull()).withColumn("_place", F.row_number().over(place))
+    existing = target.select(F.col(key).alias("_existing_key"), F.lit(True).alias("_exists")).distinct()
     tagged = ranked.join(existing, ranked[key] == existing["_existing_key"], "left")
     action = (
         F.when(F.col("_exists").isNotNull(), F.lit("existing"))
-        .when(F.col("_dup"), F.lit("duplicate"))
+        .when(F.col("_place") > 1, F.lit("duplicate"))
         .otherwise(F.lit("inserted"))
     )
     tagged = tagged.withColumn("action", action)
     new_rows = tagged.filter(F.col("action") == "inserted").select(*target.columns)
-    return new_rows, tagged.select(F.col(key).alias("key"), "action")
+    actions = tagged.select(F.col(key).alias("key"), "action")
+    keyless = rows.filter(F.col(key).isNull())
+    if not keyless.isEmpty():
+        known = target.select(key).unionByName(new_rows.select(key))
+        numbered = append_with_ids(known, keyless, key, [*order, F.xxhash64(*target.columns)]).select(*target.columns)
+        new_rows = new_rows.unionByName(numbered)
+        actions = actions.unionByName(numbered.select(F.col(key).alias("key"), F.lit("inserted").alias("action")))
+    return new_rows, actions
 
 
 def append_with_ids(target: DataFrame, rows: DataFrame, key: str, order: list[Column]) -> DataFrame:

@@ -80,7 +80,7 @@ def staff_directory(r: Registry) -> DataFrame:
         cards,
         [F.col("_role_raw").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("worker_id").asc()],
     )
-    return ordered.drop("_role_raw")
+    return ordered.withColumn("seq", F.col("seq").cast("int")).drop("_role_raw")
 
 
 def name_or_id_filter(r: Registry, term: str | None) -> DataFrame:
@@ -265,7 +265,7 @@ def entity_index(r: Registry, entity: str) -> DataFrame:
     else:
         raise ValueError(f"entity must be one of {ENTITIES}")
     numbered = with_sequence(base, order)
-    return numbered.select(F.lit(entity).alias("entity"), "id", "name", "seq")
+    return numbered.select(F.lit(entity).alias("entity"), "id", "name", F.col("seq").cast("int").alias("seq"))
 
 
 SEARCH_SCHEMA = T.StructType([

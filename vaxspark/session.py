@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A form that repeats a key is read with the key's last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoints cut the lineage of ordered numbering and of the dose rounds;
     # let Spark delete each one once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
