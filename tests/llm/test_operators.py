@@ -148,7 +148,7 @@ def test_neighbours_recall(spark):
     odd = [(3000, None), (3001, [0.0] * 16), (3002, [None] + [1.0] * 15), (3003, [float("nan")] * 16), (3004, [1.0]), (3005, [])]
     table = spark.createDataFrame(vectors + odd, "id long, vector array<double>")
     got = collections.defaultdict(list)
-    for r in neighbours.nearest(table, table.where("id % 50 = 0"), 10, leaf_size=64, leaves=60).orderBy("query", "rank").collect():
+    for r in neighbours.nearest(table, table.where("id % 50 = 0"), 10, leaf_size=64, share=0.25).orderBy("query", "rank").collect():
         got[r["query"]].append(r.id)
     ids, matrix = np.array([k for k, _ in vectors]), np.array([v for _, v in vectors])
     hits = 0
