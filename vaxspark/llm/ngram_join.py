@@ -33,8 +33,9 @@ from vaxspark.llm.packed import pack, unpack
 from vaxspark.llm.textarrays import SPACE, chunks, mix, shingle_sets, slices
 from vaxspark.llm.work import components, stored
 
-# A bitmap has about two to four bits for each shingle, within these limits.
-LEAST_BITS, MOST_BITS = 512, 32_768
+# A bitmap has at least two bits for each shingle, within these limits. Many bits
+# a shingle keep nearly alike texts below the threshold out of the exact check.
+LEAST_BITS, MOST_BITS = 4096, 32_768
 LEAF = 8
 _FLUSH = 1 << 21
 _GRAPH = ~SPACE
