@@ -37,6 +37,8 @@ from vaxspark.llm.work import components, stored
 # a shingle keep nearly alike texts below the threshold out of the exact check.
 LEAST_BITS, MOST_BITS = 4096, 32_768
 LEAF = 8
+# So many of its blocks a document remembers, to report a pair in one block only.
+REMEMBERED = 16
 _FLUSH = 1 << 21
 _GRAPH = ~SPACE
 
@@ -315,18 +317,34 @@ class SignatureTree:
                     stack.append((level - 1, x[inside], y[inside]))
 
 
+def _met_before(key: int, blocks_i: np.ndarray, blocks_j: np.ndarray) -> np.ndarray:
+    """Whether pairs of documents, given by their smallest block numbers, share
+    a block before ``key``. Pairs that do are reported there."""
+    met = np.zeros(len(blocks_i), bool)
+    for k in range(REMEMBERED):
+        one = blocks_i[:, k]
+        met |= (one < key) & (blocks_j == one[:, None]).any(axis=1)
+    return met
+
+
 def _tree_pairs(percent: int):
     """Candidate pairs of every block; rows arrive sorted by block."""
 
     def blocks(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, ref, component, size, bitmap = columns
+        key, ref, component, size, bitmap, earlier = columns
+        known = np.full((len(key), REMEMBERED), np.iinfo(np.int64).max)
+        lengths = np.array([len(e) for e in earlier])
+        known[np.arange(REMEMBERED) < lengths[:, None]] = np.concatenate(earlier)
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         found = [(ref[:0], ref[:0])]
         for a, b in zip(first, np.append(first[1:], len(key)), strict=True):
             for i, j in SignatureTree(size[a:b], _folded(bitmap[a:b], min(map(len, bitmap[a:b]))), component[a:b]).pairs(percent):
-                found.append((ref[a + i], ref[a + j]))
+                new = ~_met_before(key[a], known[a + i], known[a + j])
+                found.append((ref[a + i[new]], ref[a + j[new]]))
         i, j = (np.concatenate(side) for side in zip(*found, strict=True))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], ["a", "b"])
+        # Beyond the remembered blocks, a pair can still appear again.
+        pairs = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)], axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
@@ -334,7 +352,7 @@ def _tree_pairs(percent: int):
             if not batch.num_rows:
                 continue
             columns = [batch.column(c).to_numpy() for c in ("key", "ref", "component", "size")]
-            columns.append(batch.column("bitmap").to_numpy(zero_copy_only=False))
+            columns += [batch.column(c).to_numpy(zero_copy_only=False) for c in ("bitmap", "blocks")]
             # The last block may go on in the next batch.
             last = int(np.searchsorted(columns[0], columns[0][-1]))
             if last or (held and held[0][0][0] != columns[0][0]):
@@ -372,27 +390,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     possible = stars.join(ends[1], "b").join(ends[0], "a").mapInArrow(_possible(percent), "a long, b long")
     links = stored(_links(possible, texts, width, percent), "links")
 
-    # Blocks that chain together but are not yet one component go to the trees.
-    joined = components(links)
-    label = involved.join(joined.withColumnRenamed("node", "ref"), "ref", "left").withColumn("component", F.coalesce("component", "ref"))
-    near = components(stars).withColumnsRenamed({"node": "ref", "component": "near"})
-    label = stored(label.join(near, "ref"), "labels")
-    open_groups = label.groupBy("near").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("near")
-    unsettled = label.join(open_groups, "near").select("ref", "component")
+    # A block is open while its members are in several components. Its first
+    # document then has a partner in another one, and all members go to the trees.
+    joined = components(links).withColumnRenamed("node", "ref")
+    label = stored(involved.join(joined, "ref", "left").withColumn("component", F.coalesce("component", "ref")), "labels")
+    sides = [label.select(F.col("ref").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
+    apart = stars.join(sides[0], "a").join(sides[1], "b").where("component_a <> component_b").select("a").distinct()
+    around = stars.join(apart, "a")
+    unsettled = label.join(around.select(F.col("a").alias("ref")).union(around.select("b")).distinct(), "ref")
     again = texts.join(unsettled, "ref").select("text").mapInArrow(_packed_parts(width, parts, buckets), "bucket int, keys binary, refs binary")
     shared = stored(again.repartitionById(buckets, F.col("bucket")).mapInArrow(_shared, "key long, ref long").join(unsettled, "ref"), "shared")
-    mixed = shared.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("key")
+    # The only pair of a block of two has been checked, and blocks with the same
+    # members need one tree.
+    blocks = shared.groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("ref")).alias("who")
+    )
+    mixed = blocks.where("least <> most and n > 2").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
     members = stored(shared.join(mixed, "key"), "members")
+    seen = members.groupBy("ref").agg(F.slice(F.array_sort(F.collect_list("key")), 1, REMEMBERED).alias("blocks"))
     candidates = (
-        members.join(signed, "ref").repartition("key").sortWithinPartitions("key")
+        members.join(signed.join(seen, "ref"), "ref").repartition("key").sortWithinPartitions("key")
         .mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     )
     more = _links(stored(candidates, "candidates"), texts, width, percent)
-    joined = components(links.union(more))
+    bridges = more.join(sides[0], "a").join(sides[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    merged = components(bridges).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    joined = label.join(merged, "component", "left").select("ref", F.coalesce("whole", "component").alias("component"))
 
-    members = sketches.join(joined.withColumnRenamed("node", "ref"), "ref", "left").withColumn(
-        "component", F.when(F.col("ref") != 0, F.coalesce("component", "ref"))
-    )
+    members = sketches.join(joined, "ref", "left").withColumn("component", F.when(F.col("ref") != 0, F.coalesce("component", "ref")))
     smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return members.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "row_key", F.col("component").alias("linked")
