@@ -30,7 +30,7 @@ def test_scans_of_old_files_are_kept(spark):
     for name in files:
         os.link(os.path.join(source, name), os.path.join(staged, name))
         _run(scans.start_scan_resolution(r, staged, f"{work}/log", f"{work}/ckpt"))
-    got = [x.event_id for x in spark.read.schema(schemas.SCAN_LOG).parquet(f"{work}/log").select("event_id").collect()]
+    got = [x.event_id for x in spark.read.schema(schemas.RESOLVED_SCANS).parquet(f"{work}/log").select("event_id").collect()]
     assert sorted(got) == sorted(x.event_id for x in r.scan_events.select("event_id").distinct().collect())
 
 

@@ -61,14 +61,16 @@ def test_deletes_create_no_orphans(spark, sf0001):
     assert after2_v <= before_v
 
 
-def test_patient_deletion_cleans_the_scan_log(spark, sf0001):
-    from vaxspark.sources.registry import load
-    from vaxspark.streaming import scans
-
-    r = load(spark, sf0001)
-    r = r.replace(scan_log=scans.resolve_scans(r, r.scan_events))
-    seen = [row.patient_id for row in r.scan_log.filter(F.col("patient_id").isNotNull()).select("patient_id").distinct().limit(5).collect()]
-    ids = spark.createDataFrame([(i,) for i in seen], "patient_id bigint")
-    _, tables = changes.delete_patients(r, ids, with_scan_log=True)
-    assert seen and tables["scan_log"].filter(F.col("patient_id").isin(seen)).count() == 0
-    assert tables["scan_log"].count() == r.scan_log.count() - r.scan_log.filter(F.col("patient_id").isin(seen)).count()
+def test_patient_deletion_cleans_the_stored_scan_log(spark, sf0001, tmp_path):
+    store = VersionedRegistry.create(spark, str(tmp_path / "registry"), sf0001)
+    before = store.read()
+    seen = before.scan_log.join(before.patients, "patient_id", "left_semi").select("patient_id").distinct().limit(5)
+    gone = [row.patient_id for row in seen.collect()]
+    ids = spark.createDataFrame([(i,) for i in gone], "patient_id bigint")
+    _, tables = changes.delete_patients(before, ids, with_scan_log=True)
+    store.commit(1, replace=tables)
+    after = store.read().scan_log
+    removed = before.scan_log.filter(F.col("patient_id").isin(gone)).count()
+    assert gone and removed and after.filter(F.col("patient_id").isin(gone)).count() == 0
+    # Sightings without a child, or of one no longer registered, stay.
+    assert after.count() == before.scan_log.count() - removed

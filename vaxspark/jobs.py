@@ -317,12 +317,8 @@ def patient_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     registry version. Returns the per-id report."""
     store = VersionedRegistry.create(spark, new_work_dir(spark, "patient_deletion"), data_dir)
     r = store.read()
-    if "scan_log" not in store.manifest()["tables"]:
-        # The scan log as scan resolution writes it, so removed children
-        # leave no sightings behind either.
-        r = r.replace(scan_log=scans.resolve_scans(r, r.scan_events))
     dupes = quality.duplicate_patient_candidates(r).select(F.explode(F.slice("patient_ids", 2, 1 << 30)).alias("patient_id"))
-    report, tables = changes.delete_patients(r, dupes, with_scan_log=True)
+    report, tables = changes.delete_patients(r, dupes, with_scan_log="scan_log" in store.manifest()["tables"])
     report = report.checkpoint(eager=True)
     store.commit(1, replace={**tables, "patient_deletion_report": report})
     return store.read_extra("patient_deletion_report")
@@ -402,7 +398,7 @@ def scan_resolution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir), data_dir, f"{work}/scan_log", f"{work}/_checkpoint",
         file_glob="scan_events.parquet",
     ))
-    return spark.read.schema(schemas.SCAN_LOG).parquet(f"{work}/scan_log")
+    return spark.read.schema(schemas.RESOLVED_SCANS).parquet(f"{work}/scan_log")
 
 
 def scan_daily_by_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,8 @@ SCAN_EVENTS = T.StructType([
     T.StructField("source_device", T.StringType()),
 ])
 
-# The scan log written by scan resolution: one row per resolved sighting.
-SCAN_LOG = T.StructType([
+# What scan resolution writes: one row per sighting.
+RESOLVED_SCANS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("patient_id", T.LongType()),
@@ -132,6 +132,18 @@ FORM_SUBMISSIONS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Sightings stored with their child.
+SCAN_LOG = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("patient_id", T.LongType()),
+    T.StructField("uuid", T.StringType()),
+    T.StructField("major", T.IntegerType()),
+    T.StructField("minor", T.IntegerType()),
+    T.StructField("rssi", T.IntegerType()),
+    T.StructField("scanned_at", T.TimestampType()),
+    T.StructField("source_device", T.StringType()),
+])
+
 # Registry tables, in the order they are loaded and checked.
 REGISTRY = {
     "patients": PATIENTS,
