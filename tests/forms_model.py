@@ -55,7 +55,7 @@ def _whole(value, signed_text):
     if isinstance(value, int):
         return value
     if isinstance(value, str):
-        t = value.strip()
+        t = value.strip() if signed_text else value
         if re.fullmatch(r"[+-]?[0-9]+" if signed_text else r"[0-9]+", t):
             return int(t)
     return None

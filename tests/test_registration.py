@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tests import forms_model
+from tests.builders import registry
 from tests.conftest import data_root
 from tests.dose_model import read_tables
 from vaxspark.operators import registration
@@ -84,3 +85,17 @@ def test_dose_back_entry(spark, folder):
     want = forms_model.back_entries(_subs(path), read_tables(path))
     _compare(out["outcomes"], want, ["status", "reason", "dose_label", "stock_left"])
     assert out["doses"].count() == sum(1 for v in want.values() if v[0] == "accepted")
+
+
+def test_beacon_numbers(spark):
+    # Forms made up for the test.
+    patient_ids = {1: '1', 2: '"1"', 3: '" 1 "', 4: '"' + "9" * 25 + '"', 5: "9" * 25, 6: '"x"', 7: "1.5"}
+    forms = [
+        {"submission_id": k, "form": "beacon", "body": f'{{"uuid": "u", "major": 1, "minor": 2, "patient_id": {v}}}'}
+        for k, v in patient_ids.items()
+    ]
+    r = registry(spark, patients=[{"patient_id": 1}], form_submissions=forms)
+    outcomes, _ = registration.register_beacons(r, r.form_submissions)
+    assert {x.submission_id: x.reason for x in outcomes.collect()} == {
+        1: None, 2: None, 3: "invalid_value", 4: "unknown_patient", 5: "unknown_patient", 6: "invalid_value", 7: "invalid_value",
+    }

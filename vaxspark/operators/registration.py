@@ -136,6 +136,8 @@ def register_beacons(r: Registry, submissions: DataFrame) -> tuple[DataFrame, Da
     uuid = fm.text(v, "uuid")
     ints = {k: fm.whole_number(v, k, signed_text=False) for k in ("major", "minor", "patient_id")}
     present = {k: fm.text(v, k).isNotNull() for k in ("uuid", "major", "minor", "patient_id")}
+    # Digits beyond a long are a whole number too, but no child has that id.
+    too_long = F.coalesce(fm.text(v, "patient_id").rlike(r"\A[0-9]{19,}\z"), F.lit(False))
     estado = F.coalesce(fm.text(v, "estado"), F.lit(DEFAULT_BEACON_STATE))
     parsed = subs.select(
         "submission_id", "valid_json",
@@ -146,7 +148,7 @@ def register_beacons(r: Registry, submissions: DataFrame) -> tuple[DataFrame, Da
         fm.text(v, "lugar").alias("lugar"),
         estado.alias("estado"),
         (present["uuid"] & present["major"] & present["minor"] & present["patient_id"]).alias("_present"),
-        (ints["major"].isNotNull() & ints["minor"].isNotNull() & ints["patient_id"].isNotNull()
+        (ints["major"].isNotNull() & ints["minor"].isNotNull() & (ints["patient_id"].isNotNull() | too_long)
          & ints["major"].try_cast("int").isNotNull() & ints["minor"].try_cast("int").isNotNull()).alias("_numbers"),
     )
     known = r.patients.select("patient_id", F.lit(True).alias("_known"))
