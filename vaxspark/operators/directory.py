@@ -216,7 +216,9 @@ def recent_patients(r: Registry, as_of: date, k: int = 5) -> DataFrame:
     """The newest registrations with guardian and age; the limit counts
     directory rows, so a child with two guardians fills two places."""
     months = completed_months(lit_date(as_of), F.col("birth_date"))
-    rows = _directory_rows(r).select(
+    # Every child fills at least one place, so the k newest are enough.
+    newest = r.patients.orderBy(F.col("created_at").desc_nulls_first(), F.col("patient_id").desc()).limit(k)
+    rows = _directory_rows(r.replace(patients=newest)).select(
         "patient_id", "first_name", "last_name",
         _guardian_fields()[0],
         F.floor(months / 12).cast("int").alias("age_years"),
