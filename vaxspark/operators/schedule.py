@@ -193,34 +193,38 @@ def _staff_side(r: Registry) -> DataFrame:
     )
 
 
-def dose_history(r: Registry) -> DataFrame:
-    """Every dose of a registered child with vaccine, clinician and the next
-    date implied by its own labelled step."""
+def _dated_doses(r: Registry) -> DataFrame:
+    """Every dose of a registered child with its vaccine and the next date
+    implied by its own labelled step."""
     steps_small, vaccines_small = _catalogue(r)
     doses = r.doses.join(r.patients.select("patient_id"), "patient_id", "left_semi")
-    joined = (
-        doses.join(_vaccine_names(r, vaccines_small), "vaccine_id", "left")
-        .join(_staff_side(r), F.col("worker_id") == F.col("_staff_id"), "left")
-        .join(
-            _label_lookup(r, steps_small),
-            (F.col("vaccine_id") == F.col("label_vaccine_id")) & (F.col("dose_applied") == F.col("label")),
-            "left",
-        )
+    joined = doses.join(_vaccine_names(r, vaccines_small), "vaccine_id", "left").join(
+        _label_lookup(r, steps_small),
+        (F.col("vaccine_id") == F.col("label_vaccine_id")) & (F.col("dose_applied") == F.col("label")),
+        "left",
     )
     interval = F.col("label_interval")
     next_date = F.when(interval.isNotNull() & (interval != 0), F.date_add(F.col("applied_date"), interval))
     return joined.select(
         "record_id", "patient_id", "vaccine_id",
         F.coalesce(F.col("vaccine_name"), F.lit("Vacuna desconocida")).alias("vaccine_name"),
-        "dose_applied", "applied_date",
-        _clinician().alias("clinician"),
-        next_date.alias("next_date"),
+        "dose_applied", "applied_date", "worker_id", next_date.alias("next_date"),
+    )
+
+
+def dose_history(r: Registry) -> DataFrame:
+    """Every dose of a registered child with vaccine, clinician and the next
+    date implied by its own labelled step."""
+    joined = _dated_doses(r).join(_staff_side(r), F.col("worker_id") == F.col("_staff_id"), "left")
+    return joined.select(
+        "record_id", "patient_id", "vaccine_id", "vaccine_name", "dose_applied", "applied_date",
+        _clinician().alias("clinician"), "next_date",
     )
 
 
 def upcoming_doses(r: Registry, as_of: date | None = None) -> DataFrame:
     """Dose history rows with a next date, strictly after ``as_of`` if given."""
-    rows = dose_history(r).filter(F.col("next_date").isNotNull())
+    rows = _dated_doses(r).filter(F.col("next_date").isNotNull())
     if as_of is not None:
         rows = rows.filter(F.col("next_date") > lit_date(as_of))
     return rows.select("record_id", "patient_id", "vaccine_name", "dose_applied", "next_date")
@@ -331,7 +335,7 @@ def missing_doses(r: Registry) -> DataFrame:
 def schedule_progress(r: Registry, as_of: date) -> DataFrame:
     """Per child: doses given, doses pending by their labelled steps after
     ``as_of``, and the truncated share given."""
-    history = dose_history(r).groupBy("patient_id").agg(
+    history = _dated_doses(r).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("applied"),
         F.count_if(F.col("next_date") > lit_date(as_of)).alias("pending"),
     )
