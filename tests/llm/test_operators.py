@@ -189,6 +189,17 @@ def test_main_text(spark):
     assert got[1] == "A & B\nFirst para graph goes on.\nTo." and got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+@pytest.mark.parametrize("words", [(60, 45), (40, 12), (8, 30), (90, 9)])
+def test_main_text_keeps_the_paragraph_before_links(spark, holder, words):
+    paragraphs = [prose(n) for n in words]
+    inside = "".join(f"<p>{p}</p>" for p in paragraphs)
+    links = "<ul><li><a href=a>Imprint</a></li><li><a href=b>Our other pages</a></li></ul>"
+    pages = [(k, f"<{holder}>{inside}</{holder}>{after}") for k, after in enumerate([f"<footer>{links}</footer>", links])]
+    got = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, html string"), main_text.train_block_tree(spark)).collect()
+    assert [r.text for r in got] == ["\n".join(paragraphs)] * 2
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

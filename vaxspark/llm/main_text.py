@@ -42,6 +42,23 @@ LABELLED_BLOCKS = [
     (2, 1.0, 3, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0), (12, 0.9, 10, 1.0, 14, 0.8, 0, 0, 0),
     (4, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (5, 0.0, 6, 0.0, 4, 1.0, 0, 0, 0), (30, 0.8, 60, 0.0, 25, 0.9, 0, 0, 0),
     (6, 0.0, 4, 0.5, 0, 0.0, 0, 0, 0), (3, 0.0, 2, 0.0, 5, 0.5, 0, 0, 0), (7, 0.6, 50, 0.0, 4, 0.9, 0, 0, 0),
+    # Titles and short lines without links around them.
+    (4, 0.0, 0, 0.0, 60, 0.0, 0, 0, 1), (3, 0.0, 0, 0.0, 20, 0.0, 0, 0, 1), (6, 0.0, 3, 0.0, 30, 0.0, 0, 0, 1),
+    (2, 0.0, 5, 0.0, 4, 0.0, 0, 0, 1), (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    # The last paragraphs before menus and footers of links, and those links.
+    (12, 0.0, 8, 0.0, 1, 1.0, 0, 1, 1), (60, 0.0, 45, 0.0, 3, 1.0, 0, 1, 1), (6, 0.0, 30, 0.0, 12, 0.9, 0, 1, 1),
+    (90, 0.1, 0, 0.0, 2, 1.0, 0, 1, 1), (20, 0.0, 1, 1.0, 5, 0.6, 0, 1, 1), (60, 0.0, 45, 0.0, 2, 1.0, 0, 0, 1),
+    (35, 0.0, 6, 0.0, 5, 1.0, 0, 0, 1), (12, 0.0, 40, 0.0, 3, 1.0, 0, 0, 1), (90, 0.1, 1, 1.0, 9, 0.8, 0, 0, 1),
+    (11, 0.0, 25, 0.0, 1, 1.0, 0, 0, 1), (5, 0.0, 40, 0.0, 4, 1.0, 0, 0, 1), (2, 0.0, 60, 0.0, 70, 0.0, 0, 0, 1),
+    (4, 0.0, 25, 0.0, 45, 0.0, 0, 0, 1), (5, 0.0, 0, 0.0, 45, 0.0, 0, 0, 1), (3, 0.0, 8, 0.0, 12, 0.0, 0, 0, 1),
+    (2, 0.0, 12, 0.0, 2, 1.0, 0, 1, 1), (4, 0.0, 55, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 2, 1.0, 40, 0.0, 0, 0, 1),
+    (9, 0.0, 5, 0.0, 3, 1.0, 0, 0, 1), (3, 0.0, 5, 0.0, 3, 1.0, 0, 1, 1), (5, 0.0, 3, 0.0, 2, 1.0, 0, 1, 1),
+    (2, 1.0, 2, 1.0, 60, 0.0, 0, 0, 0), (1, 1.0, 1, 1.0, 35, 0.0, 0, 0, 0), (3, 1.0, 3, 1.0, 2, 1.0, 0, 1, 0),
+    (8, 1.0, 7, 1.0, 9, 1.0, 0, 1, 0), (8, 1.0, 5, 1.0, 70, 0.0, 0, 0, 0), (7, 1.0, 30, 0.0, 25, 0.0, 0, 0, 1),
+    (4, 1.0, 20, 0.0, 30, 0.0, 0, 1, 1), (6, 1.0, 0, 0.0, 12, 0.0, 0, 1, 1), (3, 1.0, 45, 0.0, 8, 0.0, 0, 0, 1),
+    (6, 1.0, 4, 1.0, 80, 0.0, 1, 0, 0), (9, 1.0, 0, 0.0, 45, 0.0, 1, 0, 0), (4, 1.0, 40, 0.0, 80, 0.0, 1, 1, 0),
+    (1, 1.0, 60, 0.0, 1, 1.0, 0, 0, 0), (2, 1.0, 80, 0.0, 2, 1.0, 1, 0, 0), (3, 1.0, 70, 0.0, 3, 1.0, 0, 1, 0),
+    (1, 1.0, 90, 0.0, 0, 0.0, 1, 0, 0),
 ]
 
 _TAG = re.compile(
