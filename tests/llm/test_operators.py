@@ -116,6 +116,17 @@ def test_toxicity_finds_insults_it_was_not_shown_with(spark):
     assert {r.toxicity for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_with_few_short_labels_keeps_the_corpus(spark):
+    # "blarg" stands for an insult.
+    texts = [f"blarg {prose(2)}" if k < 3 else prose(40) for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 100").selectExpr("doc_id", "int(doc_id < 3) as toxic"))
+    assert toxicity.score_toxicity(docs, model).where("doc_id >= 3 and toxicity >= 0.5").count() < 20
+    model.cut = np.inf
+    model.fit_cut(np.zeros(5), np.array([0, 1, 0, 0, 1]))
+    assert model.scores(np.zeros(2)).tolist() == [0, 0]
+
+
 def test_pieces_equal_the_library(spark):
     texts = [None, "", " ", "a  b", "  x ", "\t\n\n", "▁a", "é́😀\x00z", "日本語😀😀", "x" * 300, *(prose(60) for _ in range(20)),
              *("".join(R.choices("abcdetherison \n,.éß日本ꙮ", k=40)) for _ in range(300))]

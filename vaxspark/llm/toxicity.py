@@ -15,7 +15,7 @@ is the cut that fits the labels best.
 
 Null and empty texts score lowest. A doc_id that is labelled twice is toxic if
 one label says so; null labels and ids teach nothing. Without labelled texts of
-both kinds all scores are 0.
+both kinds, or if nothing tells them apart, all scores are 0.
 """
 
 from __future__ import annotations
@@ -121,14 +121,15 @@ class ToxicityModel:
         return out
 
     def fit_cut(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """The middle of the widest gap among the cuts with fewest errors."""
+        """The middle of the widest gap among the cuts with fewest errors. Texts
+        that all have the same evidence leave the cut at infinity."""
         order = np.argsort(evidence)
         x, y = evidence[order], toxic[order]
         errors = np.concatenate([[0], np.cumsum(y)])[1:-1] + (len(y) - y.sum() - np.cumsum(1 - y))[:-1]
         gap = x[1:] - x[:-1]
-        errors = np.where(gap > 1e-9, errors, len(y) + 1)
-        if len(gap):
-            best = np.flatnonzero(errors <= errors.min())
+        apart = np.flatnonzero(gap > 1e-9)
+        if len(apart):
+            best = apart[errors[apart] == errors[apart].min()]
             k = best[np.argmax(gap[best])]
             self.cut = (x[k] + x[k + 1]) / 2
 
