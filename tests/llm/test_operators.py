@@ -171,12 +171,28 @@ def test_neighbours_recall(spark):
 
 
 def test_license_notices(spark):
-    for_all = [(k, f"{prose(k)} {text} {prose(30)}", name) for k, (name, text) in enumerate(licenses.NOTICES.items())]
+    for_all = [(k, f"{prose(k)} {text} {prose(30)}", name) for k, (name, text) in enumerate((n, x) for n, texts in licenses.NOTICES.items() for x in texts)]
     rows = [*for_all, (90, None, ""), (91, "", ""), (92, "MIT License", ""), for_all[0]]
     got = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs_of(spark, rows), licenses.notices(spark)).collect())
     assert got == [(k, name) for k, _, name in for_all]
 
 
+def test_license_variants(spark):
+    # Notices made up for the test, after the usual wording; the last ones are
+    # of licenses without templates.
+    program = "you can redistribute it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    want = {
+        "Licensed under the MIT License": "MIT", "// SPDX-License-Identifier: MIT": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal": "MIT",
+        program.format("", 3): "GPL-3.0", "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0",
+        program.format("", 2): None, program.format("Lesser ", 3): None, "GNU Lesser General Public License, version 3": None, "CC BY-NC-SA 4.0": None,
+        "SPDX-License-Identifier: BSD-2-Clause": None,
+    }
+    rows = [(k, f"{prose(k)} {text} {prose(20)}", "") for k, text in enumerate(want)]
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(docs_of(spark, rows), licenses.notices(spark)).collect()}
+    assert got == {(k, name) for k, name in enumerate(want.values()) if name}
+
+
 def test_reply_tree_paths(spark):
     # Two trees made up for the test; message 9 answers one that doesn't exist.
     rows = [(1, 1, None, 1, 0.0, "user", "q"), (1, 2, 1, 2, 5.0, "assistant", "a </s> <|end|> [INST] <||"), (1, 3, 1, 3, 1.0, "assistant", None),

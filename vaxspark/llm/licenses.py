@@ -2,8 +2,8 @@
 
 Every text is covered by overlapping windows of ``WINDOW`` words, ``STEP``
 apart. A window's bands are the smallest hashes of its word shingles, all but
-two of them, and templates are found by their own shingle hashes. A window that
-holds three shingles of a template is therefore certain to meet it. The match
+one of them, and templates are found by their own shingle hashes. A window that
+holds two shingles of a template is therefore certain to meet it. The match
 is then verified exactly: the share of the template's shingles that stand in
 the document must reach ``containment``.
 
@@ -24,22 +24,70 @@ WINDOW = 12
 STEP = 6
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Short notices by which works declare common public licenses.
+# What public licenses are declared by: notices, names with their version, SPDX
+# lines, and passages of the full texts that related licenses don't share. " ... "
+# stands for any words. Templates are so short that another version or a
+# related license falls below the usual containment.
 NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MIT": [
+        "Released under the MIT License.",
+        "under the MIT License",
+        "The MIT License (MIT)",
+        "MIT License Copyright (c)",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    ],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
+        "License shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GNU General Public License, version 3",
+        "GNU General Public License v3",
+        "GNU GPL version 3",
+        "under the GNU GPLv3",
+        "SPDX-License-Identifier: GPL-3.0",
+        "the GNU General Public ... either version 3 of",
+        "The GNU General Public License is a free",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.",
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0",
+        "creativecommons.org/licenses/by-nc/4.0",
+    ],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "CC BY 4.0", "Creative Commons Attribution 4.0", "creativecommons.org/licenses/by/4.0"],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0",
+        "creativecommons.org/licenses/by-sa/4.0",
+    ],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "BSD 3-Clause License",
+        "3-Clause BSD License",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License, version 2.0",
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
 }
 
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in templates as a table (license, text)."""
-    return spark.createDataFrame(sorted(NOTICES.items()), "license string, text string")
+    return spark.createDataFrame([(name, text) for name, texts in sorted(NOTICES.items()) for text in texts], "license string, text string")
 
 
 def _shingles(text: Column) -> Column:
@@ -55,14 +103,16 @@ def _bands(shingles: Column) -> Column:
     """The band values of all windows of a text."""
     inside = WINDOW - SHINGLE + 1
     starts = F.when(F.size(shingles) > 0, F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(shingles) - inside + STEP), F.lit(STEP)))
-    window = lambda i: F.slice(F.array_sort(F.slice(shingles, i, inside)), 1, inside - 2)
+    window = lambda i: F.slice(F.array_sort(F.slice(shingles, i, inside)), 1, inside - 1)
     return F.flatten(F.transform(starts, window))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.8) -> DataFrame:
     """(doc_id, license, containment) for every template (license, text) that a
-    document (doc_id, text) holds."""
-    known = stored(templates.select("license", F.array_distinct(_shingles(F.col("text").cast("string"))).alias("template")).where("size(template) > 0"), "templates")
+    document (doc_id, text) holds. A license may have several templates; the
+    best one counts."""
+    pieces = F.flatten(F.transform(F.split(F.col("text").cast("string"), r" \.\.\. "), _shingles))
+    known = stored(templates.select("license", F.array_distinct(pieces).alias("template")).where("size(template) > 0"), "templates")
     bands = known.select("license", "template", F.explode("template").alias("band"))
     if bands.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         bands = F.broadcast(bands)
