@@ -170,6 +170,16 @@ def test_neighbours_recall(spark):
     assert got[0] == list(range(2000, 2010))
 
 
+@pytest.mark.parametrize("size", [1000, 2000, 4000, 8000])
+def test_neighbours_recall_with_standard_parameters(spark, size):
+    matrix = np.random.default_rng(size).standard_normal((size, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(matrix.tolist())), "id long, vector array<double>")
+    got = neighbours.nearest(table, table.where(f"id % {size // 50} = 0")).collect()
+    best = {q: set(np.argsort(-(matrix @ matrix[q]))[1:21].tolist()) for q in range(0, size, size // 50)}
+    assert sum(r.id in best[r["query"]] for r in got) >= 0.9 * 20 * len(best)
+
+
 def test_license_notices(spark):
     for_all = [(k, f"{prose(k)} {text} {prose(30)}", name) for k, (name, text) in enumerate((n, x) for n, texts in licenses.NOTICES.items() for x in texts)]
     rows = [*for_all, (90, None, ""), (91, "", ""), (92, "MIT License", ""), for_all[0]]

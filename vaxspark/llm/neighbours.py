@@ -5,9 +5,9 @@ a node the median of its vectors on it. The medians come from a bounded sample;
 every vector is put into its leaf of every tree. A query keeps one priority
 queue for all trees and always follows the node with the smallest sum of squared
 distances to the borders crossed so far, until it has visited ``share`` of all
-leaves. A fixed share keeps the recall alike at every size; vectors that form
-clear clusters need a smaller one than vectors without any. Vectors
-found there are ranked by their exact inner product in double precision.
+leaves, and ``least_leaves`` at least: in a small forest the share alone would
+be a few leaves that overlap. Vectors that form clear clusters need a smaller
+share than vectors without any. Vectors found there are ranked by their exact inner product in double precision.
 
 Equal vectors are one entry with its smallest ids, so copies neither fill a
 leaf nor cost a comparison each. Vectors that are null, empty, zero, or hold
@@ -128,7 +128,7 @@ def _rank(most: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, leaf_size: int = 1024, share: float = 0.12, max_sample: int = 50_000, max_depth: int = 18) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, leaf_size: int = 1024, share: float = 0.12, least_leaves: int = 12, max_sample: int = 50_000, max_depth: int = 18) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (id, vector) for each id of
     ``queries`` (id), itself excepted: query, rank, id, score.
 
@@ -152,7 +152,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8,
     fitted = np.array(sample.select("vector").toPandas()["vector"].tolist())
     forest = Forest.fit(fitted, trees, min(max_depth, max(0, (total // leaf_size).bit_length())))
 
-    leaves = int(np.ceil(share * trees * (forest.medians.shape[1] + 1)))
+    leaves = max(least_leaves, int(np.ceil(share * trees * (forest.medians.shape[1] + 1))))
     wanted = queries.select(F.col("id").cast("long").alias("query")).distinct()
     asked = stored(rows.join(wanted.withColumnRenamed("query", "id"), "id").select(F.col("id").alias("query"), "key", "key2").join(entries.select("key", "key2", "entry"), ["key", "key2"]).select("query", "entry"), "queries")
     searched = entries.select("entry", "vector").join(asked.select("entry").distinct(), "entry")
