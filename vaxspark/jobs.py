@@ -501,12 +501,22 @@ def public_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the registry's SQL table functions and call the headline one
-    for the standard range from SQL."""
-    sql_functions.register(spark, load(spark, data_dir))
-    return spark.sql(
-        f"SELECT * FROM report_kpis(DATE '{REPORT_FROM.isoformat()}', DATE '{REPORT_TO.isoformat()}', {MIN_GROUP})"
-    )
+    """Register the registry's SQL table functions and call each from SQL: the
+    reports for the standard range, the others for every child. A row has the
+    function's name and its columns; those of other functions are null."""
+    report = f"(DATE '{REPORT_FROM.isoformat()}', DATE '{REPORT_TO.isoformat()}', {MIN_GROUP})"
+    # Doses can name children without a record.
+    children = "(SELECT patient_id FROM patients UNION SELECT patient_id FROM doses)"
+    out = None
+    for name in sql_functions.register(spark, load(spark, data_dir)):
+        if name.startswith("report_"):
+            call = f"{name}{report} f"
+        else:
+            day = f", DATE '{AS_OF.isoformat()}'" if name == "next_appointments" else ""
+            call = f"{children} p, LATERAL {name}(p.patient_id{day}) f"
+        rows = spark.sql(f"SELECT '{name}' AS function, f.* FROM {call}")
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def appointment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
