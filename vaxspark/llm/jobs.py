@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.llm import chat, licenses, line_dedup, main_text, neighbours, ngram_join, phrase_index, pieces, toxicity, warc
+from vaxspark.llm import centroids, chat, licenses, line_dedup, main_text, neighbours, ngram_join, phrase_index, phrases, pieces, top_products, toxicity, warc
 from vaxspark.llm.work import work_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -114,3 +114,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return ngram_join.similar_documents(_table(spark, folder, "documents"), width=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
+def top_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every 50th vector."""
+    vectors = _vectors(spark, folder)
+    found = top_products.top_products(vectors, vectors.where("id % 50 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster around one of 16 centroids."""
+    done = centroids.cluster_vectors(_vectors(spark, folder))
+    return done.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
