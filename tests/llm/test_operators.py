@@ -237,6 +237,22 @@ def test_main_text_keeps_the_paragraph_before_links(spark, holder, words):
     assert [r.text for r in got] == ["\n".join(paragraphs)] * 2
 
 
+@pytest.mark.parametrize("opening", [
+    'div class="content with-sidebar"', 'div class="layout has-sidebar"', 'article class="post comments-open"', 'article class="post category-notices"',
+    'main class="share-buttons-enabled"', 'div id="sidebarRight"', 'div class="content"',
+])
+def test_main_text_keeps_articles_with_telling_names(spark, opening):
+    # Made-up page: only the menu, the related links and the comments go.
+    paragraphs = [prose(n) for n in (50, 9, 45)]
+    page = (
+        f"<div class='main-menu'><p>Start page</p></div><{opening}><h1>Title</h1>{''.join(f'<p>{p}</p>' for p in paragraphs)}"
+        f"<div class='related-posts'><p>{prose(6)}</p></div><section id=comments><div class=comment><p>{prose(30)}</p></div></section></{opening.split()[0]}>"
+        "<div class='site-footer'><p>All rights reserved</p></div>"
+    )
+    got = main_text.extract_main_text(spark.createDataFrame([(1, page)], "page_id long, html string"), main_text.train_block_tree(spark)).first()
+    assert got.text == "\n".join(["Title", *paragraphs])
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

@@ -74,21 +74,45 @@ _INLINE = frozenset(
 _HOLDERS = frozenset("article aside body div dl footer form header main nav ol section table ul".split())
 _FURNITURE = frozenset("aside footer form header nav".split())
 _NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_SAYS_FURNITURE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal"
-    r"|nav\w*|newsletter|notices?|overlay|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscri\w*|toolbar|widget)(?![a-z])",
-    re.I,
+# Words that name page furniture in a class or id, such as "site-footer".
+_FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal"
+    r"|nav\w*|newsletter|notices?|overlay|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscri\w*|toolbar|widget"
 )
+# A name with one of these words tells how an element looks or what it is about,
+# as "has-sidebar" and "comments-open" do, not what it is.
+_STATES = frozenset("active category closed columns disabled enabled format has hidden hide is layout no off on open show tag template theme topic type visible with without".split())
+
+
+def _announces_furniture(names: str) -> bool:
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        words = re.split(r"[^a-z]+", name)
+        if not _STATES.intersection(words) and any(map(_FURNITURE_WORD.fullmatch, words)):
+            return True
+    return False
+
+
+class _Holder:
+    """An element that holds blocks: whether its tag or its names announce page
+    furniture, whether it lies in an article, whether it holds the page's title
+    or main element, and its number of words."""
+
+    __slots__ = ("article", "by_name", "by_tag", "furniture", "name", "parent", "title", "words")
+
+    def __init__(self, name: str, parent: _Holder | None, by_tag: bool, by_name: bool, article: bool):
+        self.name, self.parent, self.by_tag, self.by_name, self.article = name, parent, by_tag, by_name, article
+        self.title, self.words, self.furniture = name == "main", 0, False
 
 
 class _Blocks:
     """The text blocks of one page with their own figures."""
 
     def __init__(self, page: str):
-        self.blocks: list[tuple[str, int, float, int, int]] = []
+        self.found: list[tuple[str, int, float, _Holder]] = []
         self.text: list[str] = []
         self.linked: list[str] = []
-        self.holders: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.open = [_Holder("", None, False, False, False)]
+        self.all = self.open[:]
         self.link = False
         end = 0
         for tag in _TAG.finditer(page):
@@ -98,6 +122,8 @@ class _Blocks:
                 self._tag(tag["name"].lower(), bool(tag["close"]), tag["attributes"])
         self._add(page[end:])
         self._close()
+        self._judge()
+        self.blocks = [(text, words, links, int(holder.furniture), int(holder.article)) for text, words, links, holder in self.found]
 
     def _add(self, text: str) -> None:
         if text:
@@ -113,21 +139,23 @@ class _Blocks:
         if name in _INLINE:
             return
         self._close()
+        if name == "h1":
+            self.open[-1].title = True
         if name not in _HOLDERS:
             return
         if closing:
-            for k in range(len(self.holders) - 1, 0, -1):
-                if self.holders[k][0] == name:
-                    del self.holders[k:]
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].name == name:
+                    del self.open[k:]
                     break
         elif not attributes.endswith("/"):
-            _, furniture, article = self.holders[-1]
+            around = self.open[-1]
             says = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m)))
             # The header of an article holds its title.
-            own = name in _FURNITURE and not (name == "header" and article)
-            if name != "body":
-                own = own or bool(_SAYS_FURNITURE.search(says))
-            self.holders.append((name, furniture or own, article or name in ("article", "main")))
+            by_tag = name in _FURNITURE and not (name == "header" and around.article)
+            holder = _Holder(name, around, by_tag, name != "body" and _announces_furniture(says), around.article or name in ("article", "main"))
+            self.open.append(holder)
+            self.all.append(holder)
 
     def _close(self) -> None:
         if self.text:
@@ -135,9 +163,20 @@ class _Blocks:
             if text:
                 words = text.count(" ") + 1
                 linked = len(html.unescape("".join(self.linked)).split())
-                self.blocks.append((text, words, min(1.0, linked / words), int(self.holders[-1][1]), int(self.holders[-1][2])))
+                self.found.append((text, words, min(1.0, linked / words), self.open[-1]))
+                self.open[-1].words += words
             self.text, self.linked = [], []
 
+    def _judge(self) -> None:
+        """Furniture is what lies in an element that announces it. A name
+        doesn't count on an element with the title and most words of the page."""
+        for holder in reversed(self.all[1:]):
+            holder.parent.words += holder.words
+            holder.parent.title |= holder.title
+        for holder in self.all[1:]:
+            whole = holder.title and 2 * holder.words > self.all[0].words
+            holder.furniture = holder.parent.furniture or holder.by_tag or (holder.by_name and not whole)
+
 
 def blocks_with_features(page: str) -> Iterator[tuple[str, tuple[float, ...]]]:
     """(text, features) of every block of a page, in page order."""
