@@ -1,3 +1,4 @@
+import json
 import os
 
 import pandas as pd
@@ -99,3 +100,25 @@ def test_beacon_numbers(spark):
     assert {x.submission_id: x.reason for x in outcomes.collect()} == {
         1: None, 2: None, 3: "invalid_value", 4: "unknown_patient", 5: "unknown_patient", 6: "invalid_value", 7: "invalid_value",
     }
+
+
+def test_phone_counts_only_for_created_guardians(spark):
+    # Forms made up for the test: overflowing phones combined with shared
+    # tokens and shared national ids.
+    def form(sid, token=None, **tutor):
+        body = {"first_name": "A", "last_name": "B", "birth_date": "2024-1-2", "gender": "Femenino", "nfc_token": token, "tutor": tutor or None}
+        return {"submission_id": sid, "form": "patient", "body": json.dumps(body)}
+
+    long = "9" * 25
+    forms = [
+        form(1, number=long), form(2, name="x", curp="K", number=long), form(3, name="x", number=long),
+        form(4, "t1", name="x", curp="N", number=long), form(5, "t1", name="x", curp="N", number="55"),
+        form(6, "t1", name="x", curp="M"), form(7, name="x", curp="N", number=long), form(8, "t2", name="x", curp="M", number=long),
+        form(9, "t2", name="x", curp="M"), form(10, name="x", curp="M", number=long), form(11, "t2", lastname="x"),
+    ]
+    r = registry(spark, patients=[{"patient_id": 1}], guardians=[{"guardian_id": 1, "curp": "K"}], guardianships=[], form_submissions=forms)
+    out = registration.register_patients(r, r.form_submissions)
+    want = forms_model.patients(pd.DataFrame(forms), set(), {"K"})
+    _compare(out["outcomes"], want, ["status", "reason", "guardian_action"])
+    assert [k for k, v in want.items() if v[0] == "rejected"] == [3, 4, 6, 8, 11]
+    assert {x.patient_id for x in out["guardianships"].collect()} <= {x.patient_id for x in out["patients"].collect()}

@@ -443,6 +443,7 @@ def _register(spark: SparkSession, data_dir: str, purpose: str, run) -> DataFram
     r = store.read()
     outcomes, append, replace = run(r)
     outcomes = outcomes.checkpoint(eager=True)
+    append = {name: rows.drop("submission_id") for name, rows in append.items()}
     store.commit(1, replace={**replace, f"{purpose}_outcomes": outcomes}, append=append)
     return store.read_extra(f"{purpose}_outcomes")
 

@@ -19,6 +19,7 @@ from vaxspark.functions import forms as fm
 from vaxspark.functions.columns import blank_to_null, digits_only, strip_ws
 from vaxspark.functions.plan import bounded_broadcast, group_rank, table_fits
 from vaxspark.operators.changes import append_with_ids
+from vaxspark.operators.dosing import pair_history
 from vaxspark.operators.integrity import BEACON_STATES, BLOOD_TYPES, GENDERS, ROLES
 from vaxspark.operators.schedule import sequence_lookup
 from vaxspark.session import work_root
@@ -41,7 +42,8 @@ def _status(reason: Column) -> Column:
 # ---------------------------------------------------------------- vaccines
 
 def register_vaccines(r: Registry, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate vaccine forms. Returns (outcomes, new catalogue rows)."""
+    """Validate vaccine forms. Returns (outcomes, new catalogue rows with
+    their submission_id)."""
     subs = fm.forms_of(submissions, "vaccine")
     v = F.col("v")
     name = fm.text(v, "name")
@@ -68,7 +70,7 @@ def register_vaccines(r: Registry, submissions: DataFrame) -> tuple[DataFrame, D
     accepted = outcomes.filter(F.col("status") == "accepted")
     new_rows = append_with_ids(
         r.vaccines, accepted.select("submission_id", *values.keys()), "id_vaccine", [F.col("submission_id")]
-    ).select(*r.vaccines.columns)
+    ).select(*r.vaccines.columns, "submission_id")
     return outcomes, new_rows
 
 
@@ -77,7 +79,7 @@ def register_vaccines(r: Registry, submissions: DataFrame) -> tuple[DataFrame, D
 def register_staff(r: Registry, submissions: DataFrame, roles: list[str] = ROLES) -> tuple[DataFrame, DataFrame]:
     """Validate staff forms: required fields, mail not taken (case-sensitive,
     also by an earlier accepted form), date and role. Returns (outcomes, new
-    staff rows)."""
+    staff rows with their submission_id)."""
     subs = fm.forms_of(submissions, "staff")
     v = F.col("v")
     fields = ["name", "lastname", "birth_date", "role", "curp", "address", "mail"]
@@ -122,15 +124,18 @@ def register_staff(r: Registry, submissions: DataFrame, roles: list[str] = ROLES
         F.col("_birth").alias("birth_date"),
         F.lit(None).cast("timestamp").alias("created_at"),
     )
-    new_rows = append_with_ids(r.staff, accepted, "worker_id", [F.col("submission_id")]).select(*r.staff.columns)
+    new_rows = append_with_ids(r.staff, accepted, "worker_id", [F.col("submission_id")]).select(*r.staff.columns, "submission_id")
     return outcomes, new_rows
 
 
 # ---------------------------------------------------------------- beacons
 
-def register_beacons(r: Registry, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_beacons(r: Registry, submissions: DataFrame, children: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate beacon forms for known children; status defaults to Online.
-    Returns (outcomes with stored values, new beacon rows)."""
+    Returns (outcomes with stored values, new beacon rows with their
+    submission_id). ``children`` (patient_id, since) also says from which
+    submission on a child is known (NULL: always); by default it is the
+    registry's children."""
     subs = fm.forms_of(submissions, "beacon")
     v = F.col("v")
     uuid = fm.text(v, "uuid")
@@ -151,13 +156,15 @@ def register_beacons(r: Registry, submissions: DataFrame) -> tuple[DataFrame, Da
         (ints["major"].isNotNull() & ints["minor"].isNotNull() & (ints["patient_id"].isNotNull() | too_long)
          & ints["major"].try_cast("int").isNotNull() & ints["minor"].try_cast("int").isNotNull()).alias("_numbers"),
     )
-    known = r.patients.select("patient_id", F.lit(True).alias("_known"))
-    joined = parsed.join(known, "patient_id", "left")
+    if children is None:
+        children = r.patients.select("patient_id", F.lit(None).cast("long").alias("since"))
+    known = children.select("patient_id", F.coalesce("since", F.lit(-1)).alias("_since"))
+    joined = parsed.join(known, "patient_id", "left").withColumn("_known", F.coalesce(F.col("_since") < F.col("submission_id"), F.lit(False)))
     reason = (
         F.when(~F.col("valid_json"), F.lit("invalid_json"))
         .when(~F.col("_present"), F.lit("missing_field"))
         .when(~F.col("_numbers"), F.lit("invalid_value"))
-        .when(F.col("_known").isNull(), F.lit("unknown_patient"))
+        .when(~F.col("_known"), F.lit("unknown_patient"))
         .when(~F.col("estado").isin(BEACON_STATES), F.lit("constraint"))
     )
     ok = reason.isNull()
@@ -167,22 +174,37 @@ def register_beacons(r: Registry, submissions: DataFrame) -> tuple[DataFrame, Da
         *[F.when(ok, F.col(c)).alias(c) for c in cols],
     )
     accepted = outcomes.filter(F.col("status") == "accepted").select("submission_id", *cols)
-    new_rows = append_with_ids(r.beacons, accepted, "id_beacon", [F.col("submission_id")]).select(*r.beacons.columns)
+    new_rows = append_with_ids(r.beacons, accepted, "id_beacon", [F.col("submission_id")]).select(*r.beacons.columns, "submission_id")
     return outcomes, new_rows
 
 
 # --------------------------------------------------------------- children
 
-def _first_accepted_before(df: DataFrame, accepted: Column, group: str, name: str) -> DataFrame:
-    """Add ``name``: whether an accepted submission with the same non-NULL
-    ``group`` value and a lower id exists."""
-    firsts = df.filter(accepted & F.col(group).isNotNull()).groupBy(group).agg(
-        F.min("submission_id").alias(f"_{name}_first")
-    )
-    out = df.join(firsts, group, "left")
-    return out.withColumn(
-        name, F.coalesce(F.col(f"_{name}_first") < F.col("submission_id"), F.lit(False))
-    ).drop(f"_{name}_first")
+def _settled(forms: DataFrame) -> DataFrame:
+    """Add ``_taken`` (an earlier accepted form holds the token), ``_creates``
+    (the form's guardian doesn't exist yet) and ``_acc``, whether it is accepted.
+
+    A form's fate depends on earlier accepted ones that share its token or the
+    national id of its guardian. Each round judges all forms by what the last
+    one accepted, with one aggregation for each of the two. What depends on k
+    others is right after k + 1 rounds, so once nothing changes all are right.
+    """
+    sid = F.col("submission_id")
+    now = forms.withColumn("_acc", F.col("_static").isNull())
+    while True:
+        tokens = now.where("_acc and nfc_token is not null").groupBy("nfc_token").agg(F.min("submission_id").alias("_token_first"))
+        guardians = now.where("_acc and _linked and g_curp is not null").groupBy("g_curp").agg(F.min("submission_id").alias("_curp_first"))
+        known = F.col("_known_guardian").isNotNull() | F.coalesce(F.col("_curp_first") < sid, F.lit(False))
+        judged = (
+            now.withColumnRenamed("_acc", "_before").join(tokens, "nfc_token", "left").join(guardians, "g_curp", "left")
+            .withColumn("_taken", F.coalesce(F.col("_token_first") < sid, F.lit(False)))
+            .withColumn("_creates", F.col("_linked") & (F.col("g_curp").isNull() | ~known))
+            .withColumn("_acc", F.col("_static").isNull() & ~F.col("_taken") & ~(F.col("_creates") & F.col("_overflow")))
+            .checkpoint(eager=True)
+        )
+        if judged.where("_acc <> _before").isEmpty():
+            return judged
+        now = judged.select(*forms.columns, "_acc")
 
 
 def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
@@ -192,11 +214,10 @@ def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFram
 
     A submission is accepted when its own checks pass (required fields, a
     real birth date, allowed gender and blood type, a token no registered
-    child holds, a tutor phone that fits a 64-bit integer) and no earlier
-    submission passing them claims the same token: the first per token wins,
-    found with one aggregation per token. A linked guardian is reused when
-    its national id belongs to a guardian or to one created by an earlier
-    accepted submission (again a first-per-id aggregation), else created.
+    child holds), no earlier accepted submission has the same token, and the
+    phone of a guardian to be created fits a 64-bit integer. A linked guardian
+    is reused when its national id belongs to a guardian or to one created by
+    an earlier accepted submission, else created; only then its phone is read.
     """
     work_root(r.spark)
     subs = fm.forms_of(submissions, "patient")
@@ -247,20 +268,15 @@ def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFram
         .when(F.col("_missing"), F.lit("missing_field"))
         .when(F.col("birth_date").isNull(), F.lit("invalid_date"))
         .when(~F.col("gender").isin(GENDERS) | ~F.col("blood_type").isin(BLOOD_TYPES), F.lit("constraint"))
-        .when(F.col("_held").isNotNull() | F.col("_overflow"), F.lit("constraint"))
+        .when(F.col("_held").isNotNull(), F.lit("constraint"))
     )
     base = base.withColumn("_static", static_reason).checkpoint(eager=True)
-    step = _first_accepted_before(base, F.col("_static").isNull(), "nfc_token", "_token_taken")
-    step = step.withColumn("_acc", F.col("_static").isNull() & ~F.col("_token_taken"))
-    step = _first_accepted_before(step, F.col("_acc") & F.col("_linked"), "g_curp", "_curp_created")
-    creates = F.col("_linked") & (
-        F.col("g_curp").isNull() | (F.col("_known_guardian").isNull() & ~F.col("_curp_created"))
-    )
-    reason = F.coalesce(F.col("_static"), F.when(F.col("_token_taken"), F.lit("constraint")))
-    action = F.when(
-        F.col("_acc") & F.col("_linked"), F.when(creates, F.lit("created")).otherwise(F.lit("reused"))
+    action = F.when(F.col("_acc") & F.col("_linked"), F.when(F.col("_creates"), F.lit("created")).otherwise(F.lit("reused")))
+    judged = (
+        _settled(base)
+        .withColumn("reason", F.coalesce(F.col("_static"), F.when(~F.col("_acc"), F.lit("constraint"))))
+        .withColumn("guardian_action", action)
     )
-    judged = step.withColumn("reason", reason).withColumn("guardian_action", action).checkpoint(eager=True)
     outcomes = judged.select(
         "submission_id", _status(F.col("reason")).alias("status"), "reason", "guardian_action"
     )
@@ -303,7 +319,7 @@ def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFram
     links = append_with_ids(r.guardianships, links, "relation_id", [F.col("submission_id")])
     return {
         "outcomes": outcomes,
-        "patients": patients.select(*r.patients.columns),
+        "patients": patients.select(*r.patients.columns, "submission_id"),
         "guardians": created.select(*r.guardians.columns),
         "guardianships": links.select(*r.guardianships.columns),
         "rejected": judged.filter(F.col("reason").isNotNull()).join(
@@ -314,12 +330,8 @@ def register_patients(r: Registry, submissions: DataFrame) -> dict[str, DataFram
 
 # ------------------------------------------------------- back-entered doses
 
-def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
-    """Judge back-entry dose forms in submission order. Age and interval are
-    not checked and the typed label is ignored: an accepted dose takes the
-    schedule's next label by count. Returns outcomes, new doses and the
-    vaccines with reduced stock."""
-    work_root(r.spark)
+def parse_dose_entries(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The back-entry forms, and their fields as typed columns."""
     subs = fm.forms_of(submissions, "dose_entry")
     v = F.col("v")
     field = {f: strip_ws(fm.text(v, f)) for f in
@@ -342,6 +354,16 @@ def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
         F.when(~blank(field["lot_number"]), field["lot_number"]).alias("lot_number"),
         F.when(~blank(field["clinic_location"]), field["clinic_location"]).alias("clinic_location"),
     )
+    return subs, parsed
+
+
+def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
+    """Judge back-entry dose forms in submission order. Age and interval are
+    not checked and the typed label is ignored: an accepted dose takes the
+    schedule's next label by count. Returns outcomes, new doses and the
+    vaccines with reduced stock."""
+    work_root(r.spark)
+    subs, parsed = parse_dose_entries(submissions)
     vaccines_small = table_fits(r, "vaccines")
     steps_small = table_fits(r, "schedule_steps")
     vaccines = bounded_broadcast(
@@ -352,8 +374,7 @@ def record_doses(r: Registry, submissions: DataFrame) -> dict[str, DataFrame]:
     steps = bounded_broadcast(
         r.schedule_steps.groupBy("vaccine_id").agg(F.count(F.lit(1)).alias("steps")), steps_small
     )
-    history = r.doses.filter(F.col("patient_id").isNotNull() & F.col("vaccine_id").isNotNull()).groupBy(
-        "patient_id", "vaccine_id").agg(F.count(F.lit(1)).alias("cnt0"))
+    history = pair_history(r, parsed).withColumnRenamed("cnt", "cnt0").drop("last_date")
     ctx = (
         parsed.join(r.patients.select("patient_id", F.lit(True).alias("_p_known")), "patient_id", "left")
         .join(vaccines, "vaccine_id", "left")
