@@ -10,7 +10,7 @@ import duckdb
 
 REGISTRY_TABLES = [
     "patients", "guardians", "guardianships", "staff", "vaccines", "schedule_steps",
-    "doses", "beacons", "scan_events", "dose_requests", "form_submissions",
+    "doses", "beacons", "scan_events", "scan_log", "dose_requests", "form_submissions",
 ]
 
 
@@ -29,14 +29,14 @@ def norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return norm(v.asDict())
     return v
 
 

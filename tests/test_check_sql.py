@@ -25,6 +25,7 @@ SQL_JOBS = [
     "registry_bulk_load", "vaccine_registration", "beacon_registration",
     "staff_registration", "dose_back_entry", "patient_registration",
     "result_json_export",
+    "vaccination_cards", "vaccine_demand_plan", "missed_vaccination_visits", "patient_merge",
 ]
 
 

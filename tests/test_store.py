@@ -1,11 +1,15 @@
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tests.builders import registry
 from tests.conftest import data_root
+from vaxspark import jobs
 from vaxspark.operators import changes, quality
+from vaxspark.sources import schemas
 from vaxspark.sources.store import VersionedRegistry
 
 
@@ -74,3 +78,43 @@ def test_patient_deletion_cleans_the_stored_scan_log(spark, sf0001, tmp_path):
     assert gone and removed and after.filter(F.col("patient_id").isin(gone)).count() == 0
     # Sightings without a child, or of one no longer registered, stay.
     assert after.count() == before.scan_log.count() - removed
+
+
+def test_rewrite_leaves_files_without_the_keys(spark, tmp_path):
+    # One file for each child, made up for the test.
+    r = registry(spark, patients=[{"patient_id": k, "first_name": f"n{k}"} for k in range(6)])
+    source = str(tmp_path / "source")
+    for name in schemas.ALL:
+        rows = r.table(name)
+        (rows.repartitionByRange(6, "patient_id") if name == "patients" else rows).write.parquet(f"{source}/{name}.parquet")
+    store = VersionedRegistry.create(spark, str(tmp_path / "store"), source)
+    gone = spark.createDataFrame([(2,), (2,), (None,)], "patient_id long")
+    store.commit(1, rewrite={"patients": (gone, changes.without(gone)), "doses": (gone, changes.without(gone))})
+    kept = store.manifest()["tables"]["patients"]
+    assert len(kept) == 6 and sum("/source/" in path for path in kept) == 5
+    assert store.manifest()["tables"]["doses"] == store.manifest(0)["tables"]["doses"]
+    assert {x.patient_id for x in store.read().patients.collect()} == {0, 1, 3, 4, 5}
+
+
+def test_merge_moves_references_and_fills_gaps(spark, tmp_path):
+    # Children made up for the test: 1, 4 and 6 are one child registered thrice.
+    def child(key, **more):
+        return {"patient_id": key, "first_name": "Ana ", "last_name": "Paz", "birth_date": dt.date(2020, 1, 1), **more}
+
+    r = registry(
+        spark, patients=[child(1), child(4, notes="four"), child(6, notes="six", gender="Femenino"), {**child(8), "last_name": "Other"}],
+        doses=[{"record_id": k, "patient_id": p} for k, p in enumerate([1, 4, 4, 6, 8, None])], beacons=[{"id_beacon": 1, "patient_id": 6}],
+        guardianships=[{"relation_id": 1, "patient_id": 4}], scan_log=[{"log_id": 1, "patient_id": 4}],
+    )
+    source = str(tmp_path / "source")
+    for name in schemas.ALL:
+        r.table(name).write.parquet(f"{source}/{name}.parquet")
+    report = {tuple(x) for x in jobs.patient_merge(spark, source).collect()}
+    assert report == {(4, 1, 1, 2, 0, 1), (6, 1, 0, 1, 1, 0)}
+    merged = quality.duplicate_patient_candidates(r).selectExpr("explode(patient_ids) AS patient_id", "kept_patient_id").where("patient_id <> kept_patient_id")
+    _, change = changes.merge_patients(r, merged)
+    after = r.replace(**{name: turn(r.table(name)) for name, turn in change.items()})
+    kept = {x.patient_id: x for x in after.patients.collect()}
+    assert set(kept) == {1, 8} and kept[1].notes == "four" and kept[1].gender == "Femenino" and kept[1].first_name == "Ana "
+    assert sorted(x.patient_id or 0 for x in after.doses.collect()) == [0, 1, 1, 1, 1, 8]
+    assert quality.duplicate_patient_candidates(after).isEmpty()

@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.operators import changes, directory, dosing, integrity, quality, registration, reports, schedule
+from vaxspark.operators import changes, directory, dosing, integrity, planning, quality, registration, reports, schedule
 from vaxspark.plans import public_report as report_plan
-from vaxspark.plans import sql_functions
+from vaxspark.plans import replay, sql_functions
 from vaxspark.session import new_work_dir
 from vaxspark.sources import export, schemas
 from vaxspark.sources.registry import load, table_path
@@ -318,9 +318,11 @@ def patient_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     store = VersionedRegistry.create(spark, new_work_dir(spark, "patient_deletion"), data_dir)
     r = store.read()
     dupes = quality.duplicate_patient_candidates(r).select(F.explode(F.slice("patient_ids", 2, 1 << 30)).alias("patient_id"))
-    report, tables = changes.delete_patients(r, dupes, with_scan_log="scan_log" in store.manifest()["tables"])
+    report, _ = changes.delete_patients(r, dupes)
     report = report.checkpoint(eager=True)
-    store.commit(1, replace={**tables, "patient_deletion_report": report})
+    gone = report.where("found").select("patient_id")
+    names = [name for name in ("patients", *changes.CHILD_TABLES) if name in store.manifest()["tables"]]
+    store.commit(1, replace={"patient_deletion_report": report}, rewrite={name: (gone, changes.without(gone)) for name in names})
     return store.read_extra("patient_deletion_report")
 
 
@@ -332,12 +334,28 @@ def vaccine_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     unscheduled = r.vaccines.join(
         r.schedule_steps.select(F.col("vaccine_id").alias("id_vaccine")), "id_vaccine", "left_anti"
     ).select("id_vaccine")
-    report, tables = changes.delete_vaccines(r, unscheduled)
+    report, _ = changes.delete_vaccines(r, unscheduled)
     report = report.checkpoint(eager=True)
-    store.commit(1, replace={**tables, "vaccine_deletion_report": report})
+    gone = report.where("found").select("id_vaccine")
+    keys = {"vaccines": gone, **dict.fromkeys(("doses", "schedule_steps"), gone.withColumnRenamed("id_vaccine", "vaccine_id"))}
+    store.commit(1, replace={"vaccine_deletion_report": report}, rewrite={name: (k, changes.without(k)) for name, k in keys.items()})
     return store.read_extra("vaccine_deletion_report")
 
 
+def patient_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge children registered twice into their first registration, as one
+    registry version. Returns the rows moved for each merged child."""
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "patient_merge"), data_dir)
+    r = store.read()
+    groups = quality.duplicate_patient_candidates(r)
+    merged = groups.select(F.explode("patient_ids").alias("patient_id"), "kept_patient_id").where("patient_id <> kept_patient_id").checkpoint()
+    report, change = changes.merge_patients(r, merged)
+    gone = merged.select("patient_id")
+    keys = {name: gone for name in change} | {"patients": gone.union(merged.select("kept_patient_id"))}
+    store.commit(1, replace={"patient_merge_report": report}, rewrite={name: (keys[name], change[name]) for name in change})
+    return store.read_extra("patient_merge_report")
+
+
 def registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every table with its declared schema, write it typed, and write
     and return the list of constraint violations."""
@@ -448,6 +466,15 @@ def _register(spark: SparkSession, data_dir: str, purpose: str, run) -> DataFram
     return store.read_extra(f"{purpose}_outcomes")
 
 
+def registry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every form, dose request and sighting to one registry in order of
+    arrival, and commit all tables as one version. Returns each item's outcome."""
+    store = VersionedRegistry.create(spark, new_work_dir(spark, "registry_replay"), data_dir)
+    outcomes, append, replace = replay.replay(store.read())
+    store.commit(1, replace={**replace, "replay_outcomes": outcomes}, append=append)
+    return store.read_extra("replay_outcomes")
+
+
 def vaccine_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate vaccine forms and add the accepted ones to the catalogue."""
     def run(r):
@@ -545,3 +572,18 @@ def cohort_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each birth cohort dosed within 30 days of each step's ideal
     age, for steps due by the standard day."""
     return reports.cohort_timeliness(load(spark, data_dir), AS_OF, 30)
+
+
+def vaccination_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every child's vaccination card on the standard day."""
+    return planning.vaccination_cards(load(spark, data_dir), AS_OF)
+
+
+def vaccine_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses falling due in the 12 months from the standard day, and the stock left."""
+    return planning.vaccine_demand_plan(load(spark, data_dir), AS_OF, 12)
+
+
+def missed_vaccination_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits on which a due dose was not given."""
+    return planning.missed_vaccination_visits(load(spark, data_dir))

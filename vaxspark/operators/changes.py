@@ -6,10 +6,12 @@ them together through ``sources.store.VersionedRegistry``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.functions.plan import bounded_broadcast, table_fits, with_sequence
+from vaxspark.functions.plan import bounded_broadcast, fits_broadcast, table_fits, with_sequence
 from vaxspark.sources.registry import Registry
 
 
@@ -53,6 +55,11 @@ def append_with_ids(target: DataFrame, rows: DataFrame, key: str, order: list[Co
     return numbered.withColumn(key, (F.lit(base) + F.col("_n")).cast("long")).drop("_n")
 
 
+def without(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A change that drops the rows with one of ``keys`` (one column)."""
+    return lambda rows: rows.join(keys, keys.columns[0], "left_anti").select(*rows.columns)
+
+
 def _distinct_ids(ids: DataFrame, column: str) -> DataFrame:
     return ids.select(F.col(column).cast("long").alias(column)).filter(F.col(column).isNotNull()).distinct()
 
@@ -124,3 +131,37 @@ def delete_vaccines(r: Registry, ids: DataFrame) -> tuple[DataFrame, dict[str, D
         "schedule_steps": r.schedule_steps.join(found_b, "vaccine_id", "left_anti"),
     }
     return report, tables
+
+
+# The tables that name a child besides its own row.
+CHILD_TABLES = {"guardianships": "relations_moved", "doses": "doses_moved", "beacons": "beacons_moved", "scan_log": "scans_moved"}
+
+
+def merge_patients(r: Registry, merged: DataFrame) -> tuple[DataFrame, dict[str, Callable[[DataFrame], DataFrame]]]:
+    """Merge children (patient_id) into others (kept_patient_id).
+
+    Returns the rows moved for each merged child, and for each table how its rows
+    change: every reference gets the kept id, the merged rows go, and a kept row's
+    empty columns take the value of the lowest merged id that has one.
+    """
+    small = fits_broadcast(merged)
+    moves = bounded_broadcast(merged.select("patient_id", "kept_patient_id"), small)
+    report = merged.select("patient_id", "kept_patient_id")
+    for name, count in CHILD_TABLES.items():
+        moved = r.table(name).select("patient_id").join(moves, "patient_id").groupBy("patient_id").agg(F.count(F.lit(1)).alias(count))
+        report = report.join(moved, "patient_id", "left").withColumn(count, F.coalesce(count, F.lit(0)))
+
+    def moved_rows(rows: DataFrame) -> DataFrame:
+        joined = rows.join(moves, "patient_id", "left").withColumn("patient_id", F.coalesce("kept_patient_id", "patient_id"))
+        return joined.select(*rows.columns)
+
+    columns = [c for c in r.patients.columns if c != "patient_id"]
+    spare = r.patients.join(moves, "patient_id").groupBy("kept_patient_id").agg(
+        *[F.expr(f"min_by({c}, patient_id) FILTER (WHERE {c} IS NOT NULL)").alias(f"_{c}") for c in columns]
+    ).withColumnRenamed("kept_patient_id", "patient_id")
+
+    def kept_children(rows: DataFrame) -> DataFrame:
+        left = rows.join(moves.select("patient_id"), "patient_id", "left_anti").join(spare, "patient_id", "left")
+        return left.select("patient_id", *[F.coalesce(c, f"_{c}").alias(c) for c in columns])
+
+    return report, {"patients": kept_children, **dict.fromkeys(CHILD_TABLES, moved_rows)}
