@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.llm.packed import pack, unpack
@@ -36,6 +36,8 @@ from vaxspark.llm.work import components, stored
 # A bitmap has at least two bits for each shingle, within these limits. Many bits
 # a shingle keep nearly alike texts below the threshold out of the exact check.
 LEAST_BITS, MOST_BITS = 4096, 32_768
+# A tree's bitmaps travel with every block, so those of short texts are coarser.
+LEAST_TREE_BITS = 2048
 LEAF = 8
 # So many of its blocks a document remembers, to report a pair in one block only.
 REMEMBERED = 16
@@ -61,24 +63,44 @@ class Parts:
         self.differences = (2 * self.limits * (100 - percent)) // (100 + percent)
         self.counts = self.differences + 2 + self.differences // 12
 
-    def keys(self, sets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(key, text number) of every part of every set."""
+    def classes(self, at: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The asked sets of each kind of class, and their class numbers."""
         sizes = np.diff(at)
         own = np.searchsorted(self.limits, sizes)
         reach = np.searchsorted(self.limits, 100 * sizes // self.percent)
-        keys, owners = [], []
         for klass, who in ((own, sizes > 0), (own + 1, (sizes > 0) & (reach > own))):
             # Sets too small to differ at all are linked by their reference.
-            docs = np.flatnonzero(who & (self.differences[klass] > 0))
+            docs = np.flatnonzero(who & asked & (self.differences[klass] > 0))
             if len(docs):
-                k, o = self._class_keys(sets, at, docs, klass[docs])
-                keys.append(k)
-                owners.append(o)
+                yield docs, klass[docs]
+
+    def keys(self, sets: np.ndarray, at: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(key, text number) of every part of the asked sets. The last bit of a
+        key is that of its class, which tells a set's two classes apart."""
+        keys, owners = [], []
+        for docs, klass in self.classes(at, asked):
+            k, o = self._class_keys(sets, at, docs, klass)
+            keys.append(k)
+            owners.append(o)
         if not keys:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         return np.concatenate(keys), np.concatenate(owners)
 
-    def _class_keys(self, sets, at, docs, klass):
+    def spares(self, sets: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How many shared blocks every set can leave out in its even and its odd
+        class. Two similar sets agree on more parts than one. If each leaves out
+        so many of its largest blocks, by one order for all, they still meet in
+        the smallest one that they share."""
+        out = np.zeros((len(at) - 1, 2), np.int64)
+        for docs, klass in self.classes(at, np.ones(len(at) - 1, bool)):
+            _, _, _, _, filled = self._parts(sets, at, docs, klass)
+            agreed = self.counts[klass] - self.differences[klass]
+            empty = self.counts[klass] - filled
+            # They may agree on parts that are empty in both, which have no block.
+            out[docs, klass & 1] = np.where(empty >= agreed, 0, agreed - empty - 1)
+        return out
+
+    def _parts(self, sets, at, docs, klass):
         sizes = at[docs + 1] - at[docs]
         ends = np.cumsum(sizes)
         token = sets[np.arange(ends[-1]) + np.repeat(at[docs] - (ends - sizes), sizes)]
@@ -87,18 +109,23 @@ class Parts:
         # A set is sorted, so each part is a run: the high bits give its number.
         part = ((token >> np.uint64(32)) * count[doc]) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])]))
+        return token, doc, part, first, np.bincount(doc[first], minlength=len(docs))
+
+    def _class_keys(self, sets, at, docs, klass):
+        token, doc, part, first, filled = self._parts(sets, at, docs, klass)
         salt = mix(part[first] * np.uint64(0x9E3779B97F4A7C15) + klass[doc[first]].astype(np.uint64))
         keys, owners = mix(np.add.reduceat(token, first) ^ salt), docs[doc[first]]
         # All parts on which two sets agree could be empty in both. Sets with
         # so many empty parts meet in the blocks of those parts as well.
-        filled = np.bincount(doc[first], minlength=len(docs))
         for d in np.flatnonzero(self.counts[klass] - filled >= self.counts[klass] - self.differences[klass]):
             all_parts = np.arange(self.counts[klass[d]], dtype=np.uint64)
             empty = np.setdiff1d(all_parts, part[first][doc[first] == d])
             salt = mix(empty * np.uint64(0x9E3779B97F4A7C15) + np.uint64(klass[d]))
             keys = np.concatenate([keys, mix(salt)])
             owners = np.concatenate([owners, np.full(len(empty), docs[d])])
-        return keys, owners
+        of = np.zeros(len(at) - 1, np.uint64)
+        of[docs] = klass & 1
+        return keys & ~np.uint64(1) | of[owners], owners
 
 
 def _references(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -127,17 +154,24 @@ def _sketches(width: int):
 
 def _packed_parts(width: int, parts: Parts, buckets: int):
     """Rows (bucket, keys, refs) that hold many parts each: a shuffle of a few
-    long rows costs far less than one of a row for each part."""
+    long rows costs far less than one of a row for each part. A task sends the
+    parts of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, refs, held = [], [], 0
+        keys, refs, held, sent = [], [], 0, set()
         for batch in batches:
             for texts in slices(batch.column("text")):
                 sets, at = shingle_sets(texts, _GRAPH, width)
-                k, owner = parts.keys(sets, at)
+                own = _references(sets, at)
+                new = np.zeros(len(own), bool)
+                for i, ref in enumerate(own.tolist()):
+                    if ref not in sent:
+                        sent.add(ref)
+                        new[i] = True
+                k, owner = parts.keys(sets, at, new)
                 if len(k):
                     keys.append(k)
-                    refs.append(_references(sets, at)[owner])
+                    refs.append(own[owner])
                     held += len(k)
                 if held >= _FLUSH:
                     yield pack(np.concatenate(keys), np.concatenate(refs), buckets)
@@ -220,19 +254,24 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(keys[several]), pa.array(refs[several])], ["key", "ref"])
 
 
-def _bitmaps(width: int):
-    """(ref, size, bitmap) of every text."""
+def _bitmaps(width: int, parts: Parts):
+    """(ref, size, bitmap, tree_bitmap) of every text, and the blocks that it can leave out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
                 sets, at = shingle_sets(texts, _GRAPH, width)
-                rows = []
+                rows, coarse = [], []
                 for a, b in zip(at[:-1], at[1:], strict=True):
-                    bits = np.zeros(min(MOST_BITS, max(LEAST_BITS, 2 << int(b - a).bit_length())), bool)
+                    wanted = 2 << int(b - a).bit_length()
+                    bits = np.zeros(min(MOST_BITS, max(LEAST_BITS, wanted)), bool)
                     bits[(sets[a:b] % np.uint64(len(bits))).astype(np.int64)] = True
                     rows.append(np.packbits(bits).tobytes())
-                yield pa.RecordBatch.from_arrays([batch.column("ref")[texts.first : texts.last], pa.array(np.diff(at)), pa.array(rows, pa.binary())], ["ref", "size", "bitmap"])
+                    folded = bits.reshape(-1, min(MOST_BITS, max(LEAST_TREE_BITS, wanted))).any(axis=0)
+                    coarse.append(np.packbits(folded).tobytes())
+                spare = parts.spares(sets, at)
+                columns = [batch.column("ref")[texts.first : texts.last], pa.array(np.diff(at)), pa.array(rows, pa.binary()), pa.array(coarse, pa.binary()), *(pa.array(spare[:, k].copy()) for k in (0, 1))]
+                yield pa.RecordBatch.from_arrays(columns, ["ref", "size", "bitmap", "tree_bitmap", "spare", "spare_odd"])
 
     return run
 
@@ -385,10 +424,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     involved = stars.select(F.col("a").alias("ref")).union(stars.select("b")).distinct()
     source = sketches.where("ref <> 0").groupBy("ref").agg(F.min("row_key").alias("row_key")).join(involved, "ref")
     texts = stored(rows.select("row_key", "text").join(source, "row_key").select("ref", "text"), "texts")
-    signed = stored(texts.mapInArrow(_bitmaps(width), "ref long, size long, bitmap binary"), "bitmaps")
+    signed = stored(texts.mapInArrow(_bitmaps(width, parts), "ref long, size long, bitmap binary, tree_bitmap binary, spare long, spare_odd long"), "bitmaps")
     ends = [signed.select(F.col("ref").alias(x), F.col("size").alias(f"size_{x}"), F.col("bitmap").alias(f"bitmap_{x}")) for x in "ab"]
-    possible = stars.join(ends[1], "b").join(ends[0], "a").mapInArrow(_possible(percent), "a long, b long")
-    links = stored(_links(possible, texts, width, percent), "links")
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        possible = pairs.join(ends[1], "b").join(ends[0], "a").mapInArrow(_possible(percent), "a long, b long")
+        return _links(possible, texts, width, percent)
+
+    links = stored(checked(stars), "links")
 
     # A block is open while its members are in several components. Its first
     # document then has a partner in another one, and all members go to the trees.
@@ -400,19 +443,24 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     unsettled = label.join(around.select(F.col("a").alias("ref")).union(around.select("b")).distinct(), "ref")
     again = texts.join(unsettled, "ref").select("text").mapInArrow(_packed_parts(width, parts, buckets), "bucket int, keys binary, refs binary")
     shared = stored(again.repartitionById(buckets, F.col("bucket")).mapInArrow(_shared, "key long, ref long").join(unsettled, "ref"), "shared")
+    # Similar documents share many blocks: each leaves out its largest ones.
+    held = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").join(signed.select("ref", "spare", "spare_odd"), "ref")
+    odd = F.col("key").bitwiseAND(1)
+    place = F.row_number().over(Window.partitionBy("ref", odd).orderBy(F.desc("n"), "key"))
+    held = stored(held.withColumn("place", place).where(F.col("place") > F.when(odd == 1, F.col("spare_odd")).otherwise(F.col("spare"))).select("key", "ref", "component", "n"), "held")
     # The only pair of a block of two has been checked, and blocks with the same
     # members need one tree.
-    blocks = shared.groupBy("key").agg(
+    blocks = held.where("n > 2").groupBy("key").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("ref")).alias("who")
     )
-    mixed = blocks.where("least <> most and n > 2").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-    members = stored(shared.join(mixed, "key"), "members")
+    mixed = blocks.where("least <> most").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
+    members = stored(held.drop("n").join(mixed, "key"), "members")
     seen = members.groupBy("ref").agg(F.slice(F.array_sort(F.collect_list("key")), 1, REMEMBERED).alias("blocks"))
     candidates = (
-        members.join(signed.join(seen, "ref"), "ref").repartition("key").sortWithinPartitions("key")
+        members.join(signed.select("ref", "size", F.col("tree_bitmap").alias("bitmap")).join(seen, "ref"), "ref").repartition("key").sortWithinPartitions("key")
         .mapInArrow(_tree_pairs(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     )
-    more = _links(stored(candidates, "candidates"), texts, width, percent)
+    more = checked(stored(candidates, "candidates"))
     bridges = more.join(sides[0], "a").join(sides[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
     merged = components(bridges).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     joined = label.join(merged, "component", "left").select("ref", F.coalesce("whole", "component").alias("component"))
