@@ -83,7 +83,7 @@ def test_patient_deletion_cleans_the_stored_scan_log(spark, sf0001, tmp_path):
 def test_rewrite_leaves_files_without_the_keys(spark, tmp_path):
     # One file for each child, made up for the test.
     r = registry(spark, patients=[{"patient_id": k, "first_name": f"n{k}"} for k in range(6)])
-    source = str(tmp_path / "source")
+    source = str(tmp_path / "a folder" / "source")
     for name in schemas.ALL:
         rows = r.table(name)
         (rows.repartitionByRange(6, "patient_id") if name == "patients" else rows).write.parquet(f"{source}/{name}.parquet")
