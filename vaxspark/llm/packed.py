@@ -19,9 +19,14 @@ def _runs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The high bits of a 64-bit key give its bucket."""
+    return (((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+
+
 def pack(keys: np.ndarray, refs: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows (bucket, keys, refs); the high bits of a 64-bit key give its bucket."""
-    bucket = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    """Rows (bucket, keys, refs)."""
+    bucket = bucket_of(keys, buckets)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else np.zeros(0, np.int64)

@@ -25,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.llm.packed import pack, unpack
+from vaxspark.llm.packed import bucket_of, pack, unpack
 from vaxspark.llm.textarrays import Texts, mix, slices, span_hashes
 from vaxspark.llm.work import stored
 
@@ -38,7 +39,7 @@ WORD = ~BREAK
 WORD[list(b" \t")] = False
 _random = np.random.default_rng(314159)
 _PLACES = _random.integers(1, 1 << 63, (9, 8), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_HELD_KEYS, _HELD_PHRASES, _LEAST_CAPACITY = 1 << 21, 1 << 17, 1 << 16
+_HELD_KEYS, _HELD_PHRASES, _LEAST_CAPACITY = 1 << 21, 1 << 19, 1 << 16
 
 
 class MisraGries:
@@ -189,19 +190,26 @@ def _survivors(threshold: int, capacity: int):
     return run
 
 
-def _counted(longest: int, pairs, survivors):
-    """(lang, phrase, n) for the surviving n-grams of a stretch of text, and
-    the number of all words as the count of the empty phrase."""
+_COUNTED = "bucket int, lang array<string>, phrase array<string>, n array<long>"
+
+
+def _counted(longest: int, pairs, survivors, buckets: int):
+    """The surviving n-grams of a stretch of text with their counts, one row for
+    each bucket, and the number of all words as the count of the empty phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, phrases, keys, counts = Counter(), {}, [], []
 
         def rows() -> pa.RecordBatch:
-            found = summed(np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts]))
-            out = [(*phrases[key], n) for key, n in zip(*(x.tolist() for x in found), strict=True)]
-            out += [(lang, "", n) for lang, n in words.items()]
-            lang, phrase, n = zip(*out, strict=True) if out else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+            key, n = summed(np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts]))
+            lang, phrase = zip(*map(phrases.get, key.tolist()), *((name, "") for name in words), strict=True)
+            bucket = np.concatenate([bucket_of(key, buckets), np.zeros(len(words), np.int64)])
+            order = np.argsort(bucket, kind="stable")
+            first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            ends = pa.array(np.append(first, len(bucket)).astype(np.int32))
+            columns = pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(np.concatenate([n, [*words.values()]]).astype(np.int64))
+            lists = [pa.ListArray.from_arrays(ends, c.take(pa.array(order))) for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[order[first]].astype(np.int32)), *lists], ["bucket", "lang", "phrase", "n"])
 
         for batch in batches:
             languages, names = batch.column("language").to_numpy(), batch.column("lang")
@@ -224,7 +232,31 @@ def _counted(longest: int, pairs, survivors):
                 if len(phrases) >= _HELD_PHRASES:
                     yield rows()
                     words, phrases, keys, counts = Counter(), {}, [], []
-        yield rows()
+        if words:
+            yield rows()
+
+    return run
+
+
+def _added(least: int):
+    """(lang, phrase, n) of a partition's buckets, summed by the phrases' words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, held, size = None, [], 0
+
+        def combined() -> pa.Table:
+            table = pa.concat_tables([*([whole] if whole else []), *held])
+            return table.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+
+        for batch in batches:
+            held.append(pa.table({name: batch.column(name).flatten() for name in ("lang", "phrase", "n")}))
+            size += len(held[-1])
+            if size >= _HELD_KEYS:
+                whole, held, size = combined(), [], 0
+        if whole or held:
+            found = combined()
+            enough = pc.or_(pc.greater_equal(found["n"], least), pc.equal(found["phrase"], ""))
+            yield from found.filter(enough).to_batches()
 
     return run
 
@@ -252,8 +284,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, ca
     pairs = spark.sparkContext.broadcast(KeyBits(short, table_bits))
     long = summarised(range(3, longest + 1), pairs)
     survivors = spark.sparkContext.broadcast(KeyBits(short.union(long), table_bits))
-    found = rows.mapInArrow(_counted(longest, pairs, survivors), "lang string, phrase string, n long")
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    found = rows.mapInArrow(_counted(longest, pairs, survivors, buckets), _COUNTED)
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_added(min_count), "lang string, phrase string, n long")
 
 
 def ranked_collocations(counts: DataFrame, absorbed_percent: int = 100, most: int = 2000) -> DataFrame:
