@@ -104,6 +104,15 @@ def test_benchmark_leaks(spark):
     assert sum(r.n_hit > 0 for r in found) == 14 and len(found) == len(rows)
 
 
+def test_benchmark_leaks_in_repetitive_texts(spark):
+    # Repetitive texts and items made up for the test.
+    long = " ".join(["ja"] * 100_000)
+    docs = spark.createDataFrame([(1, long), (2, f"{long} nein"), (3, "nein ja"), (4, " ".join(["ja"] * 11))], "doc_id long, text string")
+    items = [(1, " ".join(["ja"] * 40)), (2, "ja nein"), (3, "nein ja doch")]
+    found = phrase_index.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {1: (100_000, 100_000, [1]), 2: (100_001, 100_001, [1, 2]), 3: (2, 0, []), 4: (11, 11, [1])}
+
+
 def test_toxicity_finds_insults_it_was_not_shown_with(spark):
     # "blarg" and "zonk" stand for insults.
     texts = [prose(40) + (f" blarg {prose(5)} zonk {prose(9)}" if k % 4 == 0 else "") for k in range(400)]

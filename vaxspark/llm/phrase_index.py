@@ -29,6 +29,8 @@ from vaxspark.llm.work import stored
 
 # Terms sent to the tasks at once (16 MB); more are looked up in several passes.
 TERMS_AT_ONCE = 2_000_000
+# Tasks that the postings of one term are spread over.
+TERM_PARTS = 64
 
 
 def _words(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -123,18 +125,22 @@ class PhraseIndex:
             "probes",
         )
         terms = self.probes.select("term").union(self.probes.select("term2")).distinct()
-        self.postings = stored(_for_terms(docs.select("doc", "text"), terms, _postings, "term long, doc long, positions array<int>").repartition("term").sortWithinPartitions("term", "doc"), "postings")
+        self.postings = stored(_for_terms(docs.select("doc", "text"), terms, _postings, "term long, doc long, positions array<int>").repartition("term", F.pmod("doc", F.lit(TERM_PARTS))).sortWithinPartitions("term", "doc"), "postings")
 
     def matches(self, slop: int = 0) -> DataFrame:
-        """(doc, item, start, exact): places where both terms of a window lie
-        at most ``slop`` words from their distance in the item; exact if at it.
-        ``start`` is where the item's first word would be."""
-        lead = self.probes.join(self.postings, "term").select(
-            "item", "doc", "term2", "place2", F.explode("positions").alias("position"), (F.col("position") - F.col("place")).alias("start")
+        """(doc, item, start): where an item's first word would be if both terms
+        of one of its windows lie as far apart as in the item. ``start`` is null
+        if they only come within ``slop`` words of that distance.
+
+        The shifted lists are intersected as sets, so a word that a text repeats
+        a hundred thousand times costs no more than as many different words."""
+        follow = self.postings.select(F.col("term").alias("term2"), "doc", F.col("positions").alias("positions2"))
+        shifted = lambda positions, by: F.transform(positions, lambda p: p - by)
+        both = self.probes.join(self.postings, "term").join(follow, ["term2", "doc"]).select(
+            "doc", "item", shifted("positions", F.col("place")).alias("first"), shifted("positions2", F.col("place2")).alias("second"),
         )
-        follow = self.postings.select(F.col("term").alias("term2"), "doc", "positions")
-        off = F.array_min(F.transform("positions", lambda p: F.abs(p - F.col("start") - F.col("place2"))))
-        return lead.join(follow, ["term2", "doc"]).withColumn("off", off).where(F.col("off") <= slop).select("doc", "item", "start", (F.col("off") == 0).alias("exact"))
+        nearby = F.flatten(F.array(*(shifted("second", F.lit(d)) for d in range(-slop, slop + 1))))
+        return both.where(F.arrays_overlap("first", nearby)).select("doc", "item", F.explode_outer(F.array_intersect("first", "second")).alias("start"))
 
 
 def _runs(equal: np.ndarray, least: int) -> np.ndarray:
@@ -163,14 +169,15 @@ def _verified(window: int, names: list[str]):
                     own = words[at[row - texts.first] : at[row - texts.first + 1]]
                     hit, found = np.zeros(len(own), bool), set()
                     for x in placed[int(row)]:
-                        item, start = x["words"].values.to_numpy(), x["start"].as_py()
-                        first, last = max(0, -start), min(len(item), len(own) - start)
-                        if last <= first:
-                            continue
-                        marks = _runs(own[start + first : start + last] == item[first:last], min(window, len(item)))
-                        if marks.any():
-                            hit[start + first : start + last] |= marks
-                            found.add(x["item_id"].as_py())
+                        item = x["words"].values.to_numpy()
+                        for start in x["starts"].values.to_numpy():
+                            first, last = max(0, -start), min(len(item), len(own) - start)
+                            if last <= first:
+                                continue
+                            marks = _runs(own[start + first : start + last] == item[first:last], min(window, len(item)))
+                            if marks.any():
+                                hit[start + first : start + last] |= marks
+                                found.add(x["item_id"].as_py())
                     n_hit[row], items[row] = hit.sum(), sorted(found - {None})
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_row"), pa.array(n_words), pa.array(n_hit), pa.array(items, pa.list_(pa.int64())), batch.column("_near")], names
@@ -191,9 +198,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: in
     )
     text = F.col("text").cast("string")
     index = PhraseIndex(docs.select(F.xxhash64("doc_id", "text").alias("doc"), text.alias("text")), items, window)
-    places = index.matches(slop).groupBy("doc", "item", "start").agg(F.max("exact").alias("exact")).join(items, "item")
+    places = index.matches(slop).groupBy("doc", "item").agg(F.collect_set("start").alias("starts")).join(items, "item")
     placed = places.groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_list(F.when(F.col("exact"), F.struct("item_id", "start", "words"))).alias("_placed"),
+        F.collect_list(F.when(F.size("starts") > 0, F.struct("item_id", "starts", "words"))).alias("_placed"),
         F.array_sort(F.collect_set("item_id")).alias("_near"),
     )
     new = ["n_words", "n_hit", "items", "near_items"]
