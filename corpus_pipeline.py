@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = groups.where("linked is not null").groupBy("linked").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
     kept = first.select("first.row_key").union(groups.where("linked is null").select("row_key").distinct())
     rows = docs.withColumn("_key", F.xxhash64(F.col("doc_id"), F.col("text")))
-    return rows.join(kept.withColumnRenamed("row_key", "_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return rows.join(kept.withColumnRenamed("row_key", "_key"), "_key", "left_semi").dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
