@@ -26,6 +26,7 @@ SQL_JOBS = [
     "staff_registration", "dose_back_entry", "patient_registration",
     "result_json_export",
     "vaccination_cards", "vaccine_demand_plan", "missed_vaccination_visits", "patient_merge",
+    "dose_validity_audit", "coverage_trend", "exposure_contacts",
 ]
 
 

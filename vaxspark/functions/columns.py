@@ -78,6 +78,13 @@ def raw_completed_months(on: Column, birth: Column) -> Column:
     ).cast("int")
 
 
+def first_day_aged(birth: Column, months: Column) -> Column:
+    """The first day on which a child has completed so many months. One born on
+    the 31st completes a month without that day on the first of the next."""
+    day = F.add_months(birth, months)
+    return F.when(F.dayofmonth(day) < F.dayofmonth(birth), F.date_add(day, 1)).otherwise(day)
+
+
 def half_up_ratio(num: Column, den: Column, factor: int = 1, scale: int = 2) -> Column:
     """``num * factor / den`` rounded half up to ``scale`` decimals, 0 when den is 0.
 

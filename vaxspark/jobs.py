@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.operators import changes, directory, dosing, integrity, planning, quality, registration, reports, schedule
+from vaxspark.operators import changes, directory, dosing, integrity, planning, protection, quality, registration, reports, schedule
 from vaxspark.plans import public_report as report_plan
 from vaxspark.plans import replay, sql_functions
 from vaxspark.session import new_work_dir
@@ -34,6 +34,9 @@ NAME_TERM = "Hernández"
 CARD_TERM = "enfermero"
 SEARCH_TERM = "ana"
 RECALL_LOT = "lt0625001"
+# Measles stays in the air of a room for up to two hours.
+EXPOSURE_MINUTES = 120
+EXPOSURE_VACCINE = 7
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,3 +590,21 @@ def vaccine_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_vaccination_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits on which a due dose was not given."""
     return planning.missed_vaccination_visits(load(spark, data_dir))
+
+
+def dose_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded dose with whether it counts and why not."""
+    return protection.dose_validity_audit(load(spark, data_dir))
+
+
+def coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of children up to date per vaccine and month of the standard range."""
+    return protection.coverage_trend(load(spark, data_dir), REPORT_FROM, REPORT_TO)
+
+
+def exposure_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children who shared a place with one who never had the vaccine. These stand
+    in for contagious children, whom the registry doesn't list."""
+    r = load(spark, data_dir)
+    unprotected = r.patients.join(r.doses.where(F.col("vaccine_id") == EXPOSURE_VACCINE), "patient_id", "left_anti")
+    return protection.exposure_contacts(r, unprotected, REPORT_FROM, REPORT_TO, EXPOSURE_MINUTES, EXPOSURE_VACCINE)

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.functions.columns import lit_date, raw_completed_months, utc_day
+from vaxspark.functions.columns import first_day_aged, lit_date, raw_completed_months, utc_day
 from vaxspark.functions.plan import bounded_broadcast, table_fits
 from vaxspark.operators.schedule import dose_sequence
 from vaxspark.sources.registry import Registry
@@ -93,13 +93,6 @@ def vaccine_demand_plan(r: Registry, as_of: date, months: int) -> DataFrame:
     return plan.select("vaccine_id", "month", "doses_due", (F.col("inventory") - F.sum("doses_due").over(so_far)).alias("stock_left"))
 
 
-def _first_day_aged(birth: Column, months: Column) -> Column:
-    """The first day on which a child has completed so many months. One born on
-    the 31st completes a month without that day on the first of the next."""
-    day = F.add_months(birth, months)
-    return F.when(F.dayofmonth(day) < F.dayofmonth(birth), F.date_add(day, 1)).otherwise(day)
-
-
 def clinic_visits(r: Registry) -> DataFrame:
     """The days on which a known child was sighted: patient_id, visit_date."""
     seen = resolve_scans(r, r.scan_events).where("outcome = 'resolved'").select("patient_id", utc_day(F.col("scanned_at")).alias("visit_date"))
@@ -132,11 +125,11 @@ def missed_vaccination_visits(r: Registry) -> DataFrame:
     windows = state.select(
         "patient_id", "vaccine_id", "dose_number",
         F.greatest(
-            birth, _first_day_aged(birth, F.greatest("ideal_age_months", "min_age_months")),
+            birth, first_day_aged(birth, F.greatest("ideal_age_months", "min_age_months")),
             F.date_add("last_date", F.greatest(F.coalesce("min_interval_days", F.lit(0)), F.lit(1))),
         ).alias("opens"),
         # The first day on which it is too late, NULL if that never comes.
-        F.least("next_date", _first_day_aged(birth, F.col("max_age_months") + 1)).alias("closes"),
+        F.least("next_date", first_day_aged(birth, F.col("max_age_months") + 1)).alias("closes"),
     ).where("closes is null or opens < closes")
     chances = visits.join(windows, "patient_id").where("visit_date >= opens and (closes is null or visit_date < closes)")
     return chances.select("patient_id", "visit_date", "vaccine_id", "dose_number")
