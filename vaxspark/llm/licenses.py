@@ -1,11 +1,15 @@
 """License notices in documents, with Spark's own functions only.
 
-Every text is covered by overlapping windows of ``WINDOW`` words, ``STEP``
-apart. A window's bands are the smallest hashes of its word shingles, all but
-one of them, and templates are found by their own shingle hashes. A window that
-holds two shingles of a template is therefore certain to meet it. The match
-is then verified exactly: the share of the template's shingles that stand in
-the document must reach ``containment``.
+Every text is covered by windows of ``WINDOW`` word shingles, ``STEP`` apart.
+A window's MinHash signature holds its smallest shingle hash under each of
+``BANDS`` orders, each a band of its own, and a template's windows get the
+same bands. Two windows of Jaccard similarity J share a band with probability
+1 - (1 - J) ** BANDS. Wherever a copy of a template lies, J is above 0.55 for
+some window, so it is met with a probability of about 0.9997 or more. Templates of
+up to ``SHORT`` shingles would fill too little of a window: they are met by
+windows of one shingle, with certainty. The match is then verified exactly: the
+share of the template's shingles that stand in the document must reach
+``containment``.
 
 Words are runs of ASCII letters and digits, lower-cased. Null and empty texts
 and templates of fewer words than a shingle match nothing. Repeated rows of a
@@ -20,8 +24,10 @@ from pyspark.sql import functions as F
 from vaxspark.llm.work import stored
 
 SHINGLE = 3
-WINDOW = 12
-STEP = 6
+WINDOW = 8
+STEP = 4
+BANDS = 10
+SHORT = 4
 MAX_BROADCAST_ROWS = 1_000_000
 
 # What public licenses are declared by: notices, names with their version, SPDX
@@ -99,12 +105,17 @@ def _shingles(text: Column) -> Column:
     return F.coalesce(hashed[0], F.array().cast("array<bigint>"))
 
 
-def _bands(shingles: Column) -> Column:
-    """The band values of all windows of a text."""
-    inside = WINDOW - SHINGLE + 1
-    starts = F.when(F.size(shingles) > 0, F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(shingles) - inside + STEP), F.lit(STEP)))
-    window = lambda i: F.slice(F.array_sort(F.slice(shingles, i, inside)), 1, inside - 1)
-    return F.flatten(F.transform(starts, window))
+def _bands(shingles: Column, step: int) -> Column:
+    """The bands of all windows of a text. The largest hash is the smallest one
+    in the reverse order, so every hash function gives two bands."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(shingles) - WINDOW + step), F.lit(step))
+
+    def extremes(hashed: Column) -> Column:
+        ends = lambda h: (F.transform(starts, lambda i: end(F.slice(h, i, WINDOW))) for end in (F.array_min, F.array_max))
+        return F.transform(F.array(hashed), lambda h: F.concat(*ends(h)))[0]
+
+    rehashed = (F.transform(shingles, lambda h: F.xxhash64(h, F.lit(k))) for k in range(1, BANDS // 2))
+    return F.concat(extremes(shingles), *map(extremes, rehashed))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.8) -> DataFrame:
@@ -113,11 +124,14 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
     best one counts."""
     pieces = F.flatten(F.transform(F.split(F.col("text").cast("string"), r" \.\.\. "), _shingles))
     known = stored(templates.select("license", F.array_distinct(pieces).alias("template")).where("size(template) > 0"), "templates")
-    bands = known.select("license", "template", F.explode("template").alias("band"))
+    template = F.col("template")
+    bands = known.select("license", "template", F.explode(F.array_distinct(F.when(F.size(template) <= SHORT, template).otherwise(_bands(template, 1)))).alias("band"))
     if bands.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         bands = F.broadcast(bands)
     rows = docs.select("doc_id", _shingles(F.col("text").cast("string")).alias("shingles"))
-    windows = rows.select("doc_id", "shingles", F.explode(_bands(F.col("shingles"))).alias("band"))
+    shingles = F.col("shingles")
+    # A band counts once for each text, however often the text repeats it.
+    windows = rows.select("doc_id", "shingles", F.explode(F.array_distinct(F.concat(shingles, _bands(shingles, STEP)))).alias("band"))
     share = F.size(F.array_intersect("template", "shingles")) / F.size("template")
     found = windows.join(bands, "band").select("doc_id", "license", share.alias("containment"))
     return found.where(F.col("containment") >= containment).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
