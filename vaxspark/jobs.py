@@ -8,12 +8,12 @@ JSON exports) write under the session's shared work folder.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxspark.operators import changes, directory, dosing, integrity, planning, protection, quality, registration, reports, schedule
+from vaxspark.operators import appointments, changes, directory, dosing, integrity, planning, protection, publishing, quality, registration, reports, schedule
 from vaxspark.plans import public_report as report_plan
 from vaxspark.plans import replay, sql_functions
 from vaxspark.session import new_work_dir
@@ -608,3 +608,19 @@ def exposure_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load(spark, data_dir)
     unprotected = r.patients.join(r.doses.where(F.col("vaccine_id") == EXPOSURE_VACCINE), "patient_id", "left_anti")
     return protection.exposure_contacts(r, unprotected, REPORT_FROM, REPORT_TO, EXPOSURE_MINUTES, EXPOSURE_VACCINE)
+
+
+def family_visit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per family for the 180 days from the standard day; doses possible
+    within four weeks share one."""
+    return appointments.family_visit_plan(load(spark, data_dir), AS_OF, AS_OF + timedelta(days=180), 28)
+
+
+def missed_appointment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each appointment open on the standard day is to be missed."""
+    return appointments.missed_appointment_risk(load(spark, data_dir), AS_OF)
+
+
+def public_dose_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishable dose counts of the three years up to the end of the standard range."""
+    return publishing.public_dose_cube(load(spark, data_dir), REPORT_TO.replace(year=REPORT_TO.year - 3) + timedelta(days=1), REPORT_TO, MIN_GROUP)
