@@ -61,6 +61,22 @@ def test_public_report_document(spark, sf001):
     assert isinstance(parsed["kpis"]["coverage_percent"], (int, float))
 
 
+def test_public_report_equals_the_single_reports(spark, sf001):
+    r = load(spark, sf001)
+    for lo, hi, group in ((jobs.REPORT_FROM, jobs.REPORT_TO, 10), (D(2016, 1, 1), D(2026, 12, 31), 25), (D(1990, 1, 1), D(1990, 1, 2), 1)):
+        doc = plan.public_report(r, jobs.AS_OF, lo.isoformat(), hi.isoformat(), group)
+        assert rows_of(doc.select("kpis.*")) == rows_of(reports.report_kpis(r, lo, hi, group))
+        assert rows_of(doc.selectExpr("inline(monthly)")) == rows_of(reports.report_monthly(r, lo, hi))
+        assert rows_of(doc.selectExpr("inline(vaccines)")) == rows_of(reports.report_vaccine_share(r, lo, hi, 8))
+        assert rows_of(doc.selectExpr("inline(zones)")) == rows_of(reports.report_zone_risk(r, lo, hi, group))
+
+
+def test_public_report_reads_the_doses_once(spark, sf0001):
+    doc = plan.public_report(load(spark, sf0001), jobs.AS_OF)
+    scans = [x for x in doc._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x and "doses.parquet" in x]
+    assert len(scans) == 1
+
+
 def test_reversed_range_gives_no_row(spark, sf0001):
     r = load(spark, sf0001)
     assert plan.public_report(r, jobs.AS_OF, "2025-01-01", "2024-01-01").count() == 0

@@ -53,13 +53,18 @@ def dose_delay_rows(r: Registry, date_from: date, date_to: date) -> DataFrame:
     date plus the step's ideal age in calendar months (clamped to the month's
     end) to the dose, floored at 0; NULL when no step matches.
     """
-    steps_small = table_fits(r, "schedule_steps")
-    steps = bounded_broadcast(_step_lookup(r), steps_small)
     doses = in_range(r.doses, date_from, date_to).select(
         "record_id", "patient_id", "vaccine_id", "applied_date", "dose_applied"
     )
+    return _with_delay(r, doses, "inner").select("record_id", "vaccine_id", "delay_days")
+
+
+def _with_delay(r: Registry, doses: DataFrame, how: str) -> DataFrame:
+    """Doses joined (``how``) with their children, and the delay_days of each."""
+    steps_small = table_fits(r, "schedule_steps")
+    steps = bounded_broadcast(_step_lookup(r), steps_small)
     patients = r.patients.select("patient_id", "birth_date")
-    joined = doses.join(patients, "patient_id").join(
+    joined = doses.join(patients, "patient_id", how).join(
         steps,
         (F.col("vaccine_id") == F.col("step_vaccine_id"))
         & (F.coalesce(F.col("dose_applied"), F.lit("")) == F.col("step_label")),
@@ -70,9 +75,7 @@ def dose_delay_rows(r: Registry, date_from: date, date_to: date) -> DataFrame:
     delay = F.when(F.col("step_id").isNull(), F.lit(None)).otherwise(
         F.when(days < 0, F.lit(0)).otherwise(days)
     )
-    return joined.select(
-        "record_id", "vaccine_id", delay.cast("int").alias("delay_days")
-    )
+    return joined.withColumn("delay_days", delay.cast("int"))
 
 
 def dose_delays(r: Registry, date_from: date, date_to: date) -> DataFrame:
@@ -93,7 +96,8 @@ def _zone_stats(doses: DataFrame) -> DataFrame:
     )
 
 
-def _report_tier(doses: Column) -> tuple[Column, Column]:
+def report_tier(doses: Column) -> tuple[Column, Column]:
+    """Level and label of a zone's activity."""
     level = (
         F.when(doses >= REPORT_HIGH_FROM, "high")
         .when(doses >= REPORT_MEDIUM_FROM, "medium")
@@ -113,7 +117,7 @@ def report_zone_risk(r: Registry, date_from: date, date_to: date, min_group: int
     stats = _zone_stats(in_range(r.doses, date_from, date_to)).filter(
         F.col("unique_patients") >= min_group
     )
-    level, label = _report_tier(F.col("doses_applied"))
+    level, label = report_tier(F.col("doses_applied"))
     return stats.select(
         "zone_name", "doses_applied", "unique_patients",
         level.alias("risk_level"), label.alias("risk_label"),
@@ -189,6 +193,45 @@ def report_vaccine_share(r: Registry, date_from: date, date_to: date, k: int = 8
     )
 
 
+def report_groups(r: Registry, date_from: date, date_to: date) -> DataFrame:
+    """The figures of every part of the public report from one pass over the doses.
+
+    One row per group: kind (``all``, ``month``, ``vaccine`` or ``zone``), month,
+    name, doses_applied, unique_patients, delay_sum and delays. The doses are
+    shuffled once, by child, which serves the join with the children and the
+    distinct counts of all groups. Doses without a child are spread by record.
+    """
+    names = bounded_broadcast(
+        r.vaccines.select(F.col("id_vaccine").alias("vaccine_id"), F.col("name").alias("vaccine_name"), F.lit(True).alias("catalogued")),
+        table_fits(r, "vaccines"),
+    )
+    nobody = -1 - F.pmod("record_id", F.lit(10_000))
+    doses = in_range(r.doses, date_from, date_to).select(
+        "record_id", "vaccine_id", "applied_date", "dose_applied", "clinic_location",
+        F.col("patient_id").isNotNull().alias("named"), F.coalesce("patient_id", nobody).alias("patient_id"),
+    )
+
+    def group(kind: str, month: Column | None = None, name: Column | None = None) -> Column:
+        month, name = (F.lit(None) if c is None else c for c in (month, name))
+        return F.struct(F.lit(kind).alias("kind"), month.cast("date").alias("month"), name.cast("string").alias("name"))
+
+    zone = F.col("clinic_location")
+    groups = F.array_compact(F.array(
+        group("all"), group("month", month=F.trunc("applied_date", "month")),
+        F.when(F.col("catalogued"), group("vaccine", name=F.col("vaccine_name"))), F.when(zone != "", group("zone", name=zone)),
+    ))
+    delay = F.when(F.col("named"), F.col("delay_days"))
+    per_child = (
+        _with_delay(r, doses.join(names, "vaccine_id", "left"), "left").select("patient_id", "named", delay.alias("delay"), F.explode(groups).alias("group"))
+        .groupBy("patient_id", "group").agg(
+            F.count(F.lit(1)).alias("n"), F.max("named").alias("named"), F.sum("delay").alias("delay_sum"), F.count("delay").alias("delays"),
+        )
+    )
+    return per_child.groupBy("group").agg(
+        F.sum("n").alias("doses_applied"), F.count_if("named").alias("unique_patients"), F.sum("delay_sum").alias("delay_sum"), F.sum("delays").alias("delays"),
+    ).select("group.*", "doses_applied", "unique_patients", "delay_sum", "delays")
+
+
 def _map_tier(cases: Column) -> Column:
     return (
         F.when(cases >= MAP_HIGH_FROM, "high")

@@ -2,10 +2,10 @@
 
 Parameters are validated on the driver before any Spark work: missing or
 malformed dates fall back to the ten years up to ``as_of``, a reversed range
-is an error, and ``min_group`` is at least 1. The four parts are the report
-operators over the same range; each part is aggregated to a handful of rows
-(months, top vaccines, published zones) before it is gathered into the
-document's arrays.
+is an error, and ``min_group`` is at least 1. The four parts hold the rows of
+the report operators over the same range, but all come from one pass over the
+doses, which leaves one row for each month, vaccine and clinic to gather into
+the document's arrays.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from __future__ import annotations
 import re
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaxspark.functions.columns import half_up_ratio, percent
 from vaxspark.operators import reports
 from vaxspark.sources.export import json_line
 from vaxspark.sources.registry import Registry
 
 DEFAULT_SPAN_DAYS = 3650
+TOP_VACCINES = 8
 _DATE = re.compile(r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})\s*$")
 
 
@@ -60,29 +62,47 @@ def _schema(r: Registry) -> T.StructType:
     return doc.schema
 
 
-def _sorted(col: str, desc_key: str, name_key: str):
+def _largest_first(groups: Column, name: str) -> Column:
+    """Groups by doses, the largest first, then by name."""
     return F.array_sort(
-        F.collect_list(F.struct("*")),
-        lambda a, b: F.when(a[desc_key] > b[desc_key], -1)
-        .when(a[desc_key] < b[desc_key], 1)
-        .when(a[name_key] < b[name_key], -1)
-        .when(a[name_key] > b[name_key], 1)
+        groups,
+        lambda a, b: F.when(a["doses_applied"] > b["doses_applied"], -1)
+        .when(a["doses_applied"] < b["doses_applied"], 1)
+        .when(a[name] < b[name], -1)
+        .when(a[name] > b[name], 1)
         .otherwise(0),
-    ).alias(col)
+    )
 
 
 def _document(r: Registry, start: date, end: date, min_group: int) -> DataFrame:
-    kpis = reports.report_kpis(r, start, end, min_group).select(F.struct("*").alias("kpis"))
-    monthly = reports.report_monthly(r, start, end, min_group).agg(
-        F.array_sort(F.collect_list(F.struct("*"))).alias("monthly")
+    kind, doses, children = F.col("kind"), F.col("doses_applied"), F.col("unique_patients")
+    level, label = reports.report_tier(doses)
+    month = F.struct(F.col("month").alias("period_start"), F.date_format("month", "yyyy-MM").alias("period_label"), doses, children)
+    vaccine = F.struct(F.col("name").alias("vaccine_name"), doses, children)
+    zone = F.struct(F.col("name").alias("zone_name"), doses, children, level.alias("risk_level"), label.alias("risk_label"))
+
+    def figure(column: str) -> Column:
+        """A figure of the whole range; 0 without doses."""
+        return F.coalesce(F.max(F.when(kind == "all", F.col(column))), F.lit(0)).alias(column)
+
+    parts = reports.report_groups(r, start, end).agg(
+        *(figure(c) for c in ("doses_applied", "unique_patients", "delay_sum", "delays")),
+        F.array_sort(F.collect_list(F.when(kind == "month", month))).alias("monthly"),
+        _largest_first(F.collect_list(F.when(kind == "vaccine", vaccine)), "vaccine_name").alias("vaccines"),
+        _largest_first(F.collect_list(F.when((kind == "zone") & (children >= min_group), zone)), "zone_name").alias("zones"),
+    )
+    target = r.patients.agg(F.count(F.lit(1)).alias("target_population"))
+    kpis = F.struct(
+        doses.alias("total_doses_applied"), "target_population", children.alias("reached_population"),
+        percent(children, F.col("target_population")).alias("coverage_percent"),
+        half_up_ratio(F.col("delay_sum"), F.col("delays")).alias("avg_delay_days"), F.size("zones").cast("long").alias("active_zones"),
     )
-    vaccines = reports.report_vaccine_share(r, start, end, 8).agg(
-        _sorted("vaccines", "doses_applied", "vaccine_name")
+    share = lambda v: v.withField("share_percent", percent(v["doses_applied"], doses))
+    # Both sides are a single row.
+    return parts.crossJoin(target).select(
+        F.lit(start).alias("date_from"), F.lit(end).alias("date_to"), F.lit(min_group).alias("min_group"), kpis.alias("kpis"),
+        "monthly", F.transform(F.slice("vaccines", 1, TOP_VACCINES), share).alias("vaccines"), "zones",
     )
-    zones = reports.report_zone_risk(r, start, end, min_group).agg(_sorted("zones", "doses_applied", "zone_name"))
-    head = r.spark.createDataFrame([(start, end, min_group)], "date_from date, date_to date, min_group int")
-    # Every part is a single row, so these are one-row products.
-    return head.crossJoin(kpis).crossJoin(monthly).crossJoin(vaccines).crossJoin(zones)
 
 
 def public_report(
