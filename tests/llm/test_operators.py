@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -125,6 +126,16 @@ def test_toxicity_finds_insults_it_was_not_shown_with(spark):
     assert {r.toxicity for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_weighs_rare_and_ordinary_words(spark):
+    # Made-up texts: "vile" has four contexts in toxic texts, "calm" many in ordinary ones.
+    rows = [(k, f"w{k % 17} vile w{k % 5}" if k < 4 else f"w{k % 17} w{k % 5} grim{k % 9} w{k % 7}" if k % 2 else f"w{k % 17} calm w{k % 5} w{k % 7}") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 4 or doc_id % 2 = 1) as toxic"))
+    rare, plain, new = model.evidence(pa.array(["vile", "calm", "neverseen"]))
+    assert rare > new > plain
+    assert model.evidence(pa.array(["vile calm calm calm"]))[0] < model.evidence(pa.array(["vile"]))[0]
+
+
 def test_toxicity_with_few_short_labels_keeps_the_corpus(spark):
     # "blarg" stands for an insult.
     texts = [f"blarg {prose(2)}" if k < 3 else prose(40) for k in range(200)]

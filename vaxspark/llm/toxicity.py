@@ -2,20 +2,19 @@
 
 As Kneser-Ney smoothing does for its lower orders, the models count in how
 many different contexts (preceding words) a word occurs in toxic and in
-ordinary texts, so a passage that is copied a thousand times counts once. From
-each count c a discount of ``doubt`` times its own uncertainty, the square root
-of c, is taken and handed to a backoff distribution that both classes share.
-Rare expressions therefore have nearly the same probability in both, and only
-well attested ones tell the classes apart.
-
-A text is compared at its ``strongest`` words: the score follows the toxic
-minus the ordinary log-likelihood of those words, divided by their number. The
-mean over a whole text would let a long text hide a few insults. The threshold
-is the cut that fits the labels best.
-
-Null and empty texts score lowest. A doc_id that is labelled twice is toxic if
-one label says so; null labels and ids teach nothing. Without labelled texts of
-both kinds, or if nothing tells them apart, all scores are 0.
+ordinary texts, so a passage that is copied a thousand times counts once. Each
+class estimates its own discount (below 1) from its rare words. The mass that
+it frees goes to the word distribution of all documents, labelled or not.
+
+Every word of a text is weighed by the ratio of its two likelihoods, and the
+evidence is the logarithm of their power mean over the length of the text. The
+plain mean of the logarithms, a power mean with exponent 0, lets a long text
+hide a few insults. The threshold is the cut that best fits labelled texts
+which the models haven't seen.
+
+Null texts and texts without words score lowest. A doc_id that is labelled
+twice is toxic if one label says so; null labels and ids teach nothing. Without
+labelled texts of both kinds, or if nothing tells them apart, all scores are 0.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -38,91 +37,95 @@ STEEPNESS = 8.0
 
 
 def _contexts(buckets: int):
-    """Packed (word, context) pairs; the lowest bit of a context is the class."""
+    """Packed (word, context) pairs, each once for every few million words. The
+    lowest two bits of a context are the class: 0 ordinary, 1 toxic, 2 neither."""
+
+    def packed(words: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
+        word, context = np.concatenate(words), np.concatenate(contexts)
+        order = np.lexsort((context, word))
+        word, context = word[order], context[order]
+        new = np.concatenate([[True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])])
+        return pack(word[new], context[new], buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, contexts, held = [], [], 0
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.uint32)
+            kind = batch.column("kind").to_numpy(zero_copy_only=False).astype(np.uint32)
             for texts in slices(batch.column("text")):
                 starts, ends, at = texts.words(ALNUM)
                 word = span_hashes(texts.data, starts, ends)
                 before = np.concatenate([np.zeros(min(1, len(word)), np.uint64), word[:-1]])
                 before[at[:-1][at[:-1] < len(word)]] = 0
-                context = (before >> np.uint64(33)).astype(np.uint32) << np.uint32(1)
+                context = (before >> np.uint64(34)).astype(np.uint32) << np.uint32(2)
                 words.append(word)
-                contexts.append(context | np.repeat(toxic[texts.first : texts.last], np.diff(at)))
+                contexts.append(context | np.repeat(kind[texts.first : texts.last], np.diff(at)))
                 held += len(word)
             if held >= _FLUSH:
-                yield pack(np.concatenate(words), np.concatenate(contexts), buckets)
+                yield packed(words, contexts)
                 words, contexts, held = [], [], 0
         if held:
-            yield pack(np.concatenate(words), np.concatenate(contexts), buckets)
+            yield packed(words, contexts)
 
     return run
 
 
-def _counts(doubt: float):
-    """Context counts of the words that can tell toxic texts, and one row of
-    totals (word null) for each partition."""
+_COUNTS = ["toxic", "ordinary", "every"]
+_TOTALS = [f"{kind}_{what}" for kind in ("toxic", "ordinary") for what in ("types", "once", "twice")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, contexts = unpack(batches, np.uint64, np.uint32)
-        if not len(words):
-            return
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        new = np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])
-        words, toxic = words[new], (contexts[new] & 1).astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        t = np.add.reduceat(toxic, first)
-        o = np.diff(np.append(first, len(words))) - t
-        freed = [np.minimum(doubt * np.sqrt(c), c).sum() for c in (t, o)]
-        telling = t > doubt * np.sqrt(t)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.int64()), pa.array([float(t.sum())]), pa.array([float(o.sum())]), pa.array([freed[0]]), pa.array([freed[1]])],
-            ["word", "toxic", "ordinary", "toxic_freed", "ordinary_freed"],
-        )
-        nothing = pa.nulls(int(telling.sum()), pa.float64())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words[first][telling].view(np.int64)), pa.array(t[telling].astype(float)), pa.array(o[telling].astype(float)), nothing, nothing],
-            ["word", "toxic", "ordinary", "toxic_freed", "ordinary_freed"],
-        )
 
-    return run
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Context counts of the words in labelled texts, and one row of totals (word
+    null) for each partition."""
+    words, contexts = unpack(batches, np.uint64, np.uint32)
+    if not len(words):
+        return
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    new_word = np.concatenate([[True], words[1:] != words[:-1]])
+    new_context = new_word | np.concatenate([[True], contexts[1:] >> 2 != contexts[:-1] >> 2])
+    new_pair = new_context | np.concatenate([[True], contexts[1:] != contexts[:-1]])
+    first, kind = np.flatnonzero(new_word), contexts & 3
+    t, o, every = (np.add.reduceat(x.astype(np.int64), first) for x in (new_pair & (kind == 1), new_pair & (kind == 0), new_context))
+    totals = [x.sum() for x in (t, o, every)] + [x.sum() for c in (t, o) for x in (c > 0, c == 1, c == 2)]
+    names = ["word", *_COUNTS, *_TOTALS]
+    yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), *(pa.array([int(x)], pa.int64()) for x in totals)], names)
+    seen = t + o > 0
+    nothing = pa.nulls(int(seen.sum()), pa.int64())
+    yield pa.RecordBatch.from_arrays([pa.array(x[seen].view(np.int64)) for x in (words[first], t, o, every)] + [nothing] * len(_TOTALS), names)
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of the telling words, sorted by word hash, and the
-    cut between ordinary and toxic texts."""
+    """Log-likelihood ratios of the words in labelled texts, sorted by word hash,
+    that of all other words, and the cut between ordinary and toxic texts."""
 
     words: np.ndarray
     ratios: np.ndarray
-    strongest: int
+    other: float
+    power: float
     cut: float = np.inf
 
     def evidence(self, column: pa.Array) -> np.ndarray:
-        """Mean log-likelihood ratio of each text's strongest words."""
-        out = np.zeros(len(column))
+        """Logarithm of the power mean of each text's likelihood ratios; minus
+        infinity without words."""
+        out = np.full(len(column), -np.inf)
         if not len(self.words):
             return out
         for texts in slices(column):
             starts, ends, at = texts.words(ALNUM)
             word = span_hashes(texts.data, starts, ends).view(np.int64)
             place = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-            known = np.flatnonzero(self.words[place] == word)
-            doc, ratio = np.searchsorted(at, known, "right") - 1, self.ratios[place[known]]
-            order = np.lexsort((-ratio, doc))
-            doc, ratio = doc[order], ratio[order]
-            rank = np.arange(len(doc)) - np.searchsorted(doc, doc)
-            top = rank < self.strongest
-            out[texts.first : texts.last] = np.bincount(doc[top], ratio[top], texts.last - texts.first) / self.strongest
+            ratio = np.where(self.words[place] == word, self.ratios[place], self.other)
+            n = np.diff(at)
+            total = np.bincount(np.repeat(np.arange(len(n)), n), np.exp(self.power * ratio), len(n))
+            some = np.flatnonzero(n)
+            out[texts.first + some] = np.log(total[some] / n[some]) / self.power
         return out
 
     def fit_cut(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """The middle of the widest gap among the cuts with fewest errors. Texts
         that all have the same evidence leave the cut at infinity."""
+        evidence, toxic = evidence[np.isfinite(evidence)], toxic[np.isfinite(evidence)]
         order = np.argsort(evidence)
         x, y = evidence[order], toxic[order]
         errors = np.concatenate([[0], np.cumsum(y)])[1:-1] + (len(y) - y.sum() - np.cumsum(1 - y))[:-1]
@@ -143,45 +146,50 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, doubt: float = 2.5, strongest: int = 2, max_labels: int = 1_000_000, max_fit: int = 20_000, max_words: int = 1 << 22) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, power: float = 2.0, max_labels: int = 100_000, max_fit: int = 20_000) -> ToxicityModel:
     """Learn from the labelled documents (labels: doc_id, toxic).
 
-    About ``max_labels`` labelled documents at most are used for the counts,
-    and ``max_fit`` of them for the cut; both are drawn by a hash of doc_id.
-    A word enters the model if it makes up at least 1 / ``max_words`` of the
-    toxic contexts, which bounds its size.
+    The word distribution that both models share is counted over all of ``docs``.
+    About ``max_labels`` labelled documents at most are drawn by a hash of doc_id,
+    which bounds the size of the model. Four fifths of them are counted, and
+    at most ``max_fit`` of the others give the cut.
     """
     spark = docs.sparkSession
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
     known = stored(known, "labels")
     total = known.count()
-
-    def some(most: int) -> DataFrame:
-        kept = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(total, 1)))) if total > most else known
-        return _texts(docs).join(F.broadcast(kept), "doc_id").select("text", "toxic")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    drawn = known.where(draw < int(1_000_000 * min(1.0, max_labels / max(total, 1)))).withColumn("unseen", F.pmod(F.xxhash64("doc_id", F.lit("cut")), F.lit(5)) == 0)
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = some(max_labels).mapInArrow(_contexts(buckets), "bucket int, keys binary, refs binary").repartitionById(buckets, F.col("bucket"))
-    counts = stored(pairs.mapInArrow(_counts(doubt), "word long, toxic double, ordinary double, toxic_freed double, ordinary_freed double"), "word-contexts")
-    sums = counts.where("word is null").agg(*(F.sum(c) for c in counts.columns[1:])).first()
-    if not sums[0] or not sums[1]:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), strongest)
-    n_toxic, n_ordinary, free_toxic, free_ordinary = sums
-    telling = counts.where(F.col("word").isNotNull() & (F.col("toxic") >= n_toxic / max_words)).select("word", "toxic", "ordinary").toPandas().sort_values("word")
-    t, o = telling["toxic"].to_numpy(), telling["ordinary"].to_numpy()
-    shared = (t + o) / (n_toxic + n_ordinary)
-    weights = free_toxic / n_toxic, free_ordinary / n_ordinary
-    log = [np.log(np.maximum(c - doubt * np.sqrt(c), 0) / n + w * shared) for c, n, w in ((t, n_toxic, weights[0]), (o, n_ordinary, weights[1]))]
-    # A word that neither class attests has the ratio of the backoff weights.
-    ratio = log[0] - log[1] - np.log(weights[0] / weights[1])
-    up = ratio > 0
-    model = ToxicityModel(telling["word"].to_numpy(np.int64)[up], ratio[up], strongest)
+    counted = F.broadcast(drawn.where("not unseen").select("doc_id", F.col("toxic").alias("kind")))
+    texts = _texts(docs).join(counted, "doc_id", "left").select("text", F.coalesce("kind", F.lit(2)).alias("kind"))
+    pairs = texts.mapInArrow(_contexts(buckets), "bucket int, keys binary, refs binary").repartitionById(buckets, F.col("bucket"))
+    counts = stored(pairs.mapInArrow(_counts, ", ".join(f"{c} long" for c in ["word", *_COUNTS, *_TOTALS])), "word-contexts")
+    sums = counts.where("word is null").agg(*(F.sum(c).alias(c) for c in counts.columns[1:])).first()
+    if not sums["toxic"] or not sums["ordinary"]:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0, power)
+
+    def smoothed(kind: str) -> tuple[Column, float]:
+        """Likelihood of a word in a class, and the weight of its backoff."""
+        n, once, twice = sums[kind], sums[f"{kind}_once"], sums[f"{kind}_twice"]
+        discount = once / (once + 2 * twice) if once and twice else 0.75
+        backoff = discount * sums[f"{kind}_types"] / n
+        return F.greatest(F.col(kind) - discount, F.lit(0.0)) / n + backoff * F.col("every") / sums["every"], backoff
+
+    (toxic, toxic_backoff), (ordinary, ordinary_backoff) = smoothed("toxic"), smoothed("ordinary")
+    ratios = counts.where("word is not null").select("word", F.log(toxic / ordinary).cast("float").alias("ratio")).toArrow()
+    words = ratios["word"].to_numpy()
+    order = np.argsort(words)
+    model = ToxicityModel(words[order], ratios["ratio"].to_numpy()[order], float(np.log(toxic_backoff / ordinary_backoff)), power)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(model.evidence(batch.column("text"))), batch.column("toxic")], ["evidence", "toxic"])
 
-    seen = some(max_fit).mapInArrow(measure, "evidence double, toxic int").toPandas()
+    share = 1_000_000 * min(1.0, max_fit / max(total, 1) * 5)
+    unseen = drawn.where(F.col("unseen") & (draw < int(share)))
+    seen = _texts(docs).join(F.broadcast(unseen), "doc_id").select("text", "toxic").mapInArrow(measure, "evidence double, toxic int").toPandas()
     model.fit_cut(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
     return model
 
