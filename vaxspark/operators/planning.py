@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import first_day_aged, lit_date, raw_completed_months, utc_day
-from vaxspark.functions.plan import bounded_broadcast, table_fits
+from vaxspark.functions.plan import bounded_broadcast, in_parts, table_fits
 from vaxspark.operators.schedule import dose_sequence
 from vaxspark.sources.registry import Registry
 from vaxspark.streaming.scans import resolve_scans
@@ -95,9 +95,10 @@ def vaccine_demand_plan(r: Registry, as_of: date, months: int) -> DataFrame:
 
 def clinic_visits(r: Registry) -> DataFrame:
     """The days on which a known child was sighted: patient_id, visit_date."""
-    seen = resolve_scans(r, r.scan_events).where("outcome = 'resolved'").select("patient_id", utc_day(F.col("scanned_at")).alias("visit_date"))
+    events = in_parts(r, "scan_events", r.scan_events, "event_id")
+    seen = resolve_scans(r, events).where("outcome = 'resolved'").select("patient_id", utc_day(F.col("scanned_at")).alias("visit_date"))
     logged = r.scan_log.where("patient_id is not null").select("patient_id", utc_day(F.col("scanned_at")).alias("visit_date"))
-    return seen.union(logged).distinct()
+    return in_parts(r, "scan_events", seen.union(logged), "patient_id").distinct()
 
 
 def missed_vaccination_visits(r: Registry) -> DataFrame:
@@ -110,7 +111,8 @@ def missed_vaccination_visits(r: Registry) -> DataFrame:
     """
     visits, steps = clinic_visits(r), catalogued_steps(r)
     children = r.patients.select("patient_id", "birth_date").join(visits, "patient_id", "left_semi")
-    days = r.doses.where("patient_id is not null and vaccine_id is not null").join(children, "patient_id", "left_semi").groupBy("patient_id", "vaccine_id", "applied_date").agg(F.count(F.lit(1)).alias("n"))
+    given = r.doses.select("patient_id", "vaccine_id", "applied_date").where("patient_id is not null and vaccine_id is not null")
+    days = in_parts(r, "doses", given, "patient_id").join(children, "patient_id", "left_semi").groupBy("patient_id", "vaccine_id", "applied_date").agg(F.count(F.lit(1)).alias("n"))
     course = Window.partitionBy("patient_id", "vaccine_id").orderBy("applied_date")
     after = days.select(
         "patient_id", "vaccine_id", F.sum("n").over(course).alias("given"), F.col("applied_date").alias("last_date"),
