@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import first_day_aged, lit_date, percent, raw_completed_months, utc_day
-from vaxspark.functions.plan import bounded_broadcast, table_fits
+from vaxspark.functions.plan import bounded_broadcast, in_parts, table_fits
 from vaxspark.operators.planning import catalogued_steps
 from vaxspark.operators.schedule import dose_sequence
 from vaxspark.sources.registry import Registry
@@ -41,7 +41,7 @@ def dose_validity_audit(r: Registry) -> DataFrame:
     """
     children = r.patients.select("patient_id", "birth_date")
     age = raw_completed_months(F.col("applied_date"), F.col("birth_date"))
-    doses = r.doses.select("record_id", "patient_id", "vaccine_id", "applied_date").join(children, "patient_id", "left").join(_vaccine_rules(r), "vaccine_id", "left")
+    doses = in_parts(r, "doses", r.doses.select("record_id", "patient_id", "vaccine_id", "applied_date"), "patient_id").join(children, "patient_id", "left").join(_vaccine_rules(r), "vaccine_id", "left")
     judged = doses.select(
         "record_id", "patient_id", "vaccine_id", "applied_date", "steps",
         F.when(F.col("birth_date").isNull(), "unknown_patient").when(F.col("known_vaccine").isNull(), "unknown_vaccine")
@@ -49,6 +49,7 @@ def dose_validity_audit(r: Registry) -> DataFrame:
         F.when(age < F.col("min_age_months"), "too_young").when(age > F.col("max_age_months"), "too_old").alias("wrong_age"),
     )
 
+    judged = in_parts(r, "doses", judged, "patient_id", "vaccine_id")
     longest = dose_sequence(r).agg(F.max("step_position")).first()[0] or 0
     daily = Window.partitionBy("patient_id", "vaccine_id", "applied_date").orderBy("record_id")
     open_doses = judged.where("refused is null and wrong_age is null").withColumn("_n", F.row_number().over(daily)).where(F.col("_n") <= longest)
