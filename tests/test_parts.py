@@ -11,6 +11,7 @@ from vaxspark.operators import planning, protection, quality, schedule
 OPERATORS = [
     planning.missed_vaccination_visits,
     protection.dose_validity_audit,
+    quality.lot_usage_summary,
 ]
 
 

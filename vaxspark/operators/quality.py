@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxspark.functions.columns import lit_date, squeeze_ws, strip_ws
+from vaxspark.functions.plan import in_parts
 from vaxspark.sources.registry import Registry
 
 
@@ -111,8 +112,9 @@ def lot_usage_summary(r: Registry) -> DataFrame:
     """Per vaccine and lot (exact text): doses, children, first and last
     use, and distinct non-empty clinics."""
     clinic = F.col("clinic_location")
+    used = r.doses.select("vaccine_id", "lot_number", "patient_id", "applied_date", "clinic_location").where("vaccine_id is not null and lot_number is not null")
     return (
-        r.doses.filter(F.col("vaccine_id").isNotNull() & F.col("lot_number").isNotNull())
+        in_parts(r, "doses", used, "vaccine_id", "lot_number", "patient_id")
         .groupBy("vaccine_id", "lot_number")
         .agg(
             F.count(F.lit(1)).alias("doses_applied"),
