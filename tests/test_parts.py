@@ -12,6 +12,7 @@ OPERATORS = [
     planning.missed_vaccination_visits,
     protection.dose_validity_audit,
     quality.lot_usage_summary,
+    schedule.coverage_by_birth_cohort,
 ]
 
 
