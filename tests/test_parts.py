@@ -13,6 +13,7 @@ OPERATORS = [
     protection.dose_validity_audit,
     quality.lot_usage_summary,
     schedule.coverage_by_birth_cohort,
+    schedule.vaccine_completion_rates,
 ]
 
 
