@@ -9,6 +9,7 @@ from tests.builders import registry
 from tests.conftest import data_root
 from vaxspark import jobs
 from vaxspark.operators import changes, quality
+from vaxspark.sources import export
 from vaxspark.sources import schemas
 from vaxspark.sources.store import VersionedRegistry
 
@@ -118,3 +119,10 @@ def test_merge_moves_references_and_fills_gaps(spark, tmp_path):
     assert set(kept) == {1, 8} and kept[1].notes == "four" and kept[1].gender == "Femenino" and kept[1].first_name == "Ana "
     assert sorted(x.patient_id or 0 for x in after.doses.collect()) == [0, 1, 1, 1, 1, 8]
     assert quality.duplicate_patient_candidates(after).isEmpty()
+
+
+def test_json_lines_are_written_compressed(spark, tmp_path):
+    lines = spark.range(100).selectExpr("id", "to_json(struct(id)) as line")
+    export.write_json_lines(lines, str(tmp_path / "lines"))
+    assert all(f.name.endswith(".gz") for f in (tmp_path / "lines").glob("part-*"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "lines")).collect()) == sorted(r.line for r in lines.collect())

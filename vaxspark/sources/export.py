@@ -20,5 +20,7 @@ def export_json(df: DataFrame) -> DataFrame:
 
 
 def write_json_lines(lines: DataFrame, path: str) -> None:
-    """Write a ``line`` column as a folder of JSON-lines text files."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write a ``line`` column as a folder of gzipped JSON-lines text files, which
+    Spark reads like plain ones. A gzipped file is read by one task, so each holds
+    a million lines at most."""
+    lines.select("line").write.mode("overwrite").option("compression", "gzip").option("maxRecordsPerFile", 1_000_000).text(path)
