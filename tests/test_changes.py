@@ -102,3 +102,17 @@ def test_save_and_load_round_trip(spark, sf0001, tmp_path):
         a = sorted(map(tuple, getattr(r, name).collect()), key=repr)
         b = sorted(map(tuple, getattr(again, name).collect()), key=repr)
         assert a == b
+
+
+def _anti_join(spark, keys, rows):
+    """The plan of a deletion whose keys Spark itself takes for too many to ship."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return changes.without(keys)(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_deleting_children_does_not_shuffle_the_doses(spark):
+    assert "SortMergeJoin" not in _anti_join(spark, spark.sql("SELECT 1L AS patient_id"), small(spark).doses)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxspark.functions.plan import bounded_broadcast, fits_broadcast, table_fits, with_sequence
+from vaxspark.functions.plan import BROADCAST_KEY_LIMIT, bounded_broadcast, fits_broadcast, table_fits, with_sequence
 from vaxspark.sources.registry import Registry
 
 
@@ -56,8 +56,13 @@ def append_with_ids(target: DataFrame, rows: DataFrame, key: str, order: list[Co
 
 
 def without(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A change that drops the rows with one of ``keys`` (one column)."""
-    return lambda rows: rows.join(keys, keys.columns[0], "left_anti").select(*rows.columns)
+    """A change that drops the rows with one of ``keys`` (one column).
+
+    The keys are shipped to the rows where they fit, else a few keys with most
+    rows, such as vaccines, would draw a whole table into a few tasks."""
+    keys = keys.distinct()
+    shipped = bounded_broadcast(keys, fits_broadcast(keys, BROADCAST_KEY_LIMIT))
+    return lambda rows: rows.join(shipped, keys.columns[0], "left_anti").select(*rows.columns)
 
 
 def _distinct_ids(ids: DataFrame, column: str) -> DataFrame:
@@ -72,6 +77,7 @@ def delete_patients(r: Registry, ids: DataFrame, with_scan_log: bool = False) ->
     """
     wanted = _distinct_ids(ids, "patient_id")
     found = wanted.join(r.patients.select("patient_id"), "patient_id", "left_semi")
+    found = bounded_broadcast(found, fits_broadcast(wanted, BROADCAST_KEY_LIMIT))
 
     def removed(table: DataFrame, name: str) -> DataFrame:
         return table.join(found, "patient_id", "left_semi").groupBy("patient_id").agg(
