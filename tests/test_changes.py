@@ -116,3 +116,7 @@ def _anti_join(spark, keys, rows):
 
 def test_deleting_children_does_not_shuffle_the_doses(spark):
     assert "SortMergeJoin" not in _anti_join(spark, spark.sql("SELECT 1L AS patient_id"), small(spark).doses)
+
+
+def test_deleting_vaccines_does_not_gather_the_doses_by_vaccine(spark):
+    assert "SortMergeJoin" not in _anti_join(spark, spark.sql("SELECT 1L AS vaccine_id"), small(spark).doses)
