@@ -200,6 +200,13 @@ def test_neighbours_recall_with_standard_parameters(spark, size):
     assert sum(r.id in best[r["query"]] for r in got) >= 0.9 * 20 * len(best)
 
 
+def test_a_leaf_reports_only_vectors_that_can_be_among_the_nearest():
+    members = pa.table({"entry": range(100), "vector": [[float(x), 1.0] for x in range(100)]})
+    queries = pa.table({"entry": [500, 501, 502], "vector": [[1.0, 0.0], [1.0, 0.0], [-1.0, 0.0]], "least": [97.0, 200.0, float("-inf")]})
+    found = neighbours._rank(4)(queries, members)
+    assert found.to_pydict() == {"query": [500] * 3 + [502] * 4, "entry": [99, 98, 97, 0, 1, 2, 3], "score": [99.0, 98.0, 97.0, 0.0, -1.0, -2.0, -3.0]}
+
+
 def test_license_notices(spark):
     for_all = [(k, f"{prose(k)} {text} {prose(30)}", name) for k, (name, text) in enumerate((n, x) for n, texts in licenses.NOTICES.items() for x in texts)]
     rows = [*for_all, (90, None, ""), (91, "", ""), (92, "MIT License", ""), for_all[0]]

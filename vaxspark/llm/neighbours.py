@@ -9,6 +9,10 @@ leaves, and ``least_leaves`` at least: in a small forest the share alone would
 be a few leaves that overlap. Vectors that form clear clusters need a smaller
 share than vectors without any. Vectors found there are ranked by their exact inner product in double precision.
 
+A leaf only reports vectors that can still be among the nearest. What they must
+reach comes from a first search of one tree, which visits four times as many
+leaves at each step, so the vectors reported for a query hardly grow with the table.
+
 Equal vectors are one entry with its smallest ids, so copies neither fill a
 leaf nor cost a comparison each. Vectors that are null, empty, zero, or hold
 null or non-finite components take no part, nor do those whose length differs
@@ -56,6 +60,9 @@ class Forest:
                 node = 2 * node + (along > medians[t, (1 << level) - 1 + node])
         return cls(directions, medians)
 
+    def first_tree(self) -> Forest:
+        return Forest(self.directions[:1], self.medians[:1])
+
     @property
     def depth(self) -> int:
         return (self.medians.shape[1] + 1).bit_length() - 1
@@ -87,7 +94,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _postings(forest: Forest, leaves: int | None):
-    """Rows (tree, leaf, entry, vector): of the index, or of the queries."""
+    """Rows (tree, leaf, entry, vector): of the index, or of the queries, which also
+    have the score that an entry must reach (least)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,13 +111,15 @@ def _postings(forest: Forest, leaves: int | None):
                     row = np.repeat(np.arange(len(vectors)), [len(v) for v in visits])
                     tree, leaf = np.array([x for v in visits for x in v], np.int64).reshape(-1, 2).T
                 taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(leaf), taken.column("entry"), taken.column("vector")], ["tree", "leaf", "entry", "vector"])
+                names = [n for n in ("entry", "vector", "least") if n in batch.schema.names]
+                yield pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(leaf), *[taken.column(n) for n in names]], ["tree", "leaf", *names])
 
     return run
 
 
 def _rank(most: int):
-    """The best entries of one leaf for each query that visits it."""
+    """The best entries of one leaf for each query that visits it, without those
+    below the query's least score."""
 
     def run(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = []
@@ -118,16 +128,38 @@ def _rank(most: int):
             ids = members["entry"].to_numpy()
             order = np.argsort(ids)
             m, ids, asked = m[order], ids[order], queries["entry"].to_numpy()
+            # The same product may be rounded differently in another leaf.
+            least = queries["least"].to_numpy() - 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(m, axis=1).max()
             for k in range(0, len(q), 512):
                 scores = q[k : k + 512] @ m.T
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
-                found.append(pa.table({"query": np.repeat(asked[k : k + 512], best.shape[1]), "entry": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
+                scores = np.take_along_axis(scores, best, 1)
+                row, place = np.nonzero(scores >= least[k : k + 512, None])
+                found.append(pa.table({"query": asked[k + row], "entry": ids[best[row, place]], "score": scores[row, place]}))
         schema = pa.schema([("query", pa.int64()), ("entry", pa.int64()), ("score", pa.float64())])
         return pa.concat_tables(found).cast(schema) if found else schema.empty_table()
 
     return run
 
 
+def _search(entries: DataFrame, searched: DataFrame, forest: Forest, leaves: int, most: int, best: DataFrame | None) -> DataFrame:
+    """The ``most`` best entries (query, entry, score, place) for each searched
+    vector, among ``best`` and those in the most promising ``leaves`` of a forest."""
+    least = F.lit(float("-inf"))
+    if best is not None:
+        reached = best.where(F.col("place") == most).select(F.col("query").alias("entry"), F.col("score").alias("reached"))
+        searched, least = searched.join(reached, "entry", "left"), F.coalesce("reached", least)
+    posting = "tree int, leaf long, entry long, vector array<double>"
+    members = entries.select("entry", "vector").mapInArrow(_postings(forest, None), posting)
+    visits = searched.select("entry", "vector", least.alias("least")).mapInArrow(_postings(forest, leaves), f"{posting}, least double")
+    found = visits.groupBy("tree", "leaf").cogroup(members.groupBy("tree", "leaf")).applyInArrow(_rank(most), "query long, entry long, score double")
+    if best is not None:
+        found = found.unionByName(best.drop("place"))
+    found = found.groupBy("query", "entry").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, leaf_size: int = 1024, share: float = 0.12, least_leaves: int = 12, max_sample: int = 50_000, max_depth: int = 18) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (id, vector) for each id of
     ``queries`` (id), itself excepted: query, rank, id, score.
@@ -156,13 +188,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8,
     wanted = queries.select(F.col("id").cast("long").alias("query")).distinct()
     asked = stored(rows.join(wanted.withColumnRenamed("query", "id"), "id").select(F.col("id").alias("query"), "key", "key2").join(entries.select("key", "key2", "entry"), ["key", "key2"]).select("query", "entry"), "queries")
     searched = entries.select("entry", "vector").join(asked.select("entry").distinct(), "entry")
-    posting = "tree int, leaf long, entry long, vector array<double>"
-    members = entries.select("entry", "vector").mapInArrow(_postings(forest, None), posting)
-    visits = searched.select("entry", "vector").mapInArrow(_postings(forest, leaves), posting)
-    found = visits.groupBy("tree", "leaf").cogroup(members.groupBy("tree", "leaf")).applyInArrow(_rank(k + 1), "query long, entry long, score double")
-    found = found.groupBy("query", "entry").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "entry")
-    best = found.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k + 1).drop("_place")
+    best = None
+    tree, visited = forest.first_tree(), 4
+    while 4 * visited <= forest.medians.shape[1] + 1:
+        best = stored(_search(entries, searched, tree, visited, k + 1, best), "nearest so far")
+        visited *= 4
+    best = _search(entries, searched, forest, leaves, k + 1, best).drop("place")
     best = best.join(entries.select("entry", "ids"), "entry").select(F.col("query").alias("entry"), "score", F.explode("ids").alias("id"))
     inner = Window.partitionBy("entry").orderBy(F.desc("score"), "id")
     best = best.withColumn("_place", F.row_number().over(inner)).where(F.col("_place") <= k + 1).drop("_place")
