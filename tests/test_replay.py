@@ -70,3 +70,5 @@ def test_items_see_what_earlier_ones_changed(spark):
     given = append["doses"].where("vaccine_id = 1").count()
     assert changed["vaccines"].where("id_vaccine = 1").first().inventory == 40 - given
     assert append["scan_log"].count() == sum(1 for (s, _), (status, *_) in want.items() if s == "scan_events" and status == "accepted")
+    # Requests are judged once; the new doses are made from the stored outcomes.
+    assert "request_id" not in append["doses"]._jdf.queryExecution().executedPlan().toString()

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from vaxspark.functions.columns import raw_completed_months
 from vaxspark.functions.plan import bounded_broadcast, group_rank, table_fits, with_sequence
 from vaxspark.operators import dosing, registration
-from vaxspark.session import work_root
+from vaxspark.session import new_work_dir
 from vaxspark.sources.registry import Registry
 from vaxspark.streaming.forms import QUARANTINE, ROUTES, classify
 from vaxspark.streaming.scans import LOOKUP_ROW_LIMIT, UNKNOWN_DEVICE
@@ -51,24 +51,33 @@ def _since(stored: DataFrame, created: DataFrame) -> DataFrame:
     return always.unionByName(created.withColumnRenamed("submission_id", "since").select(*always.columns))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows written once to the shared work folder. Unlike a checkpoint the files
+    are compressed, and later steps read only the columns that they need."""
+    path = new_work_dir(rows.sparkSession, "replay_steps")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _by_then(since: str) -> Column:
     return F.coalesce(F.col(since) < F.col("place"), F.lit(False))
 
 
-def _doses(r: Registry, items: dict[str, DataFrame], children: DataFrame, staff: DataFrame, vaccines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcomes of back entries and requests in one order, and all their fields."""
-    _, entries = registration.parse_dose_entries(items["form_submissions"].withColumn("submission_id", F.col("place")))
+def _doses(r: Registry, forms: DataFrame, asked: DataFrame, children: DataFrame, staff: DataFrame, vaccines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of back entries and requests in one order, and the accepted doses."""
+    _, entries = registration.parse_dose_entries(forms)
     own = F.when(F.col("_missing"), "missing_field").when(F.col("applied_date").isNull(), "invalid_date")
     entries = entries.where("valid_json").select(
         F.col("submission_id").alias("place"), "patient_id", "vaccine_id", "worker_id", "_has_worker", F.col("applied_date").alias("request_date"),
         "lot_number", "clinic_location", own.alias("own_reason"), F.lit(False).alias("timed"),
     )
+    details = entries.select("place", "lot_number", "clinic_location")
+    entries = entries.drop("lot_number", "clinic_location")
     absent = F.coalesce(F.col("patient_id"), F.lit(0)) == 0
     absent = absent | (F.coalesce(F.col("vaccine_id"), F.lit(0)) == 0)
-    nothing = F.lit(None).cast("string")
-    requests = items["dose_requests"].select(
+    requests = asked.select(
         "place", "patient_id", "vaccine_id", "worker_id", F.col("worker_id").isNotNull().alias("_has_worker"), "request_date",
-        nothing.alias("lot_number"), nothing.alias("clinic_location"), F.when(absent, "missing_field").alias("own_reason"), F.lit(True).alias("timed"),
+        F.when(absent, "missing_field").alias("own_reason"), F.lit(True).alias("timed"),
     )
     small = table_fits(r, "vaccines")
     steps = bounded_broadcast(r.schedule_steps.groupBy("vaccine_id").agg(F.count(F.lit(1)).alias("steps")), table_fits(r, "schedule_steps"))
@@ -87,9 +96,11 @@ def _doses(r: Registry, items: dict[str, DataFrame], children: DataFrame, staff:
         raw_completed_months(F.col("request_date"), F.col("birth_date")).alias("age_months"),
         (~F.col("_has_worker") | _by_then("w_since")).alias("worker_ok"), "timed", "place",
     )
-    judged = dosing.judge_in_order(r, context, ("place",)).withColumnRenamed("request_id", "place")
-    details = entries.unionByName(requests).select("place", "lot_number", "clinic_location")
-    return judged.select("place", "reason"), judged.join(details, "place")
+    # Read for the outcomes, the new doses and the stock.
+    judged = _stored(dosing.judge_in_order(r, context, ("place",)).select(
+        F.col("request_id").alias("place"), "reason", "patient_id", "vaccine_id", "worker_id", "request_date", "dose_label",
+    ))
+    return judged.select("place", "reason"), judged.where("reason is null").join(details, "place", "left")
 
 
 def _sightings(r: Registry, events: DataFrame, children: DataFrame, beacons: DataFrame) -> DataFrame:
@@ -107,20 +118,19 @@ def replay(r: Registry) -> tuple[DataFrame, dict[str, DataFrame], dict[str, Data
     """Apply all inputs of a registry. Returns one outcome for each item (source,
     item_id, status, reason, created_id), the rows to append by table, and the
     tables to replace."""
-    work_root(r.spark)
     once = {name: r.table(name).dropDuplicates([key]) for name, key in SOURCES.items()}
     arrivals = reduce(DataFrame.unionByName, [once[name].select(F.lit(name).alias("source"), F.col(key).alias("item_id"), "received_at") for name, key in SOURCES.items()])
-    placed = with_sequence(arrivals, [F.col("received_at"), F.col("source"), F.col("item_id")], "place").select("source", "item_id", "place").checkpoint()
+    placed = _stored(with_sequence(arrivals, [F.col("received_at"), F.col("source"), F.col("item_id")], "place").select("source", "item_id", "place"))
     items = {name: once[name].join(placed.where(F.col("source") == name).select(F.col("item_id").alias(key), "place"), key) for name, key in SOURCES.items()}
 
-    forms = classify(items["form_submissions"].withColumn("submission_id", F.col("place"))).checkpoint()
+    forms = _stored(classify(items["form_submissions"].withColumn("submission_id", F.col("place"))))
     kids = registration.register_patients(r, forms)
     staff_outcomes, new_staff = registration.register_staff(r, forms)
     vaccine_outcomes, new_vaccines = registration.register_vaccines(r, forms)
     children, staff, vaccines = _since(r.patients, kids["patients"]), _since(r.staff, new_staff), _since(r.vaccines, new_vaccines)
     beacon_outcomes, new_beacons = registration.register_beacons(r, forms, children)
-    dose_outcomes, doses = _doses(r, {**items, "form_submissions": items["form_submissions"]}, children, staff, vaccines)
-    seen = _sightings(r, items["scan_events"], children, _since(r.beacons, new_beacons)).checkpoint()
+    dose_outcomes, doses = _doses(r, forms, items["dose_requests"], children, staff, vaccines)
+    seen = _stored(_sightings(r, items["scan_events"], children, _since(r.beacons, new_beacons)))
 
     by_kind = {"patient": kids["outcomes"], "staff": staff_outcomes, "vaccine": vaccine_outcomes, "beacon": beacon_outcomes}
     judged = [o.select(F.col("submission_id").alias("place"), "reason") for o in by_kind.values()]
@@ -129,20 +139,20 @@ def replay(r: Registry) -> tuple[DataFrame, dict[str, DataFrame], dict[str, Data
     kinds = forms.select(F.col("submission_id").alias("place"), F.when(F.col("form").isin(list(ROUTES)), F.col("form")).alias("form"))
     kind = F.when(F.col("source") == "dose_requests", "dose_request").when(F.col("source") == "scan_events", "scan").otherwise(F.col("form"))
     table = reduce(lambda found, k: found.when(F.col("kind") == k, CREATES[k][0]), CREATES, F.when(F.lit(False), ""))
-    outcomes = (
+    outcomes = _stored(
         placed.join(kinds, "place", "left").join(quarantined, "place", "left").join(judged, "place", "left")
         .select("source", "item_id", "place", F.coalesce("held_back", "reason").alias("reason"), kind.alias("kind")).withColumn("table", table)
-    ).checkpoint()
+    )
 
     # New ids go on after the greatest one, by table and order of arrival.
     accepted = group_rank(outcomes.where("reason is null").select("place", "table"), ["table"], [F.col("place")], "rank")
     greatest = {name: r.table(name).agg(F.max(key)).first()[0] or 0 for name, key in set(CREATES.values())}
     start = reduce(lambda found, name: found.when(F.col("table") == name, F.lit(greatest[name])), greatest, F.when(F.lit(False), F.lit(0)))
-    created = accepted.select("place", (start + F.col("rank") + 1).cast("long").alias("created_id")).checkpoint()
+    created = _stored(accepted.select("place", (start + F.col("rank") + 1).cast("long").alias("created_id")))
     result = outcomes.join(created, "place", "left").select(
         "source", "item_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"), "reason", "created_id",
     )
-    new_doses = doses.where("reason is null").join(created, "place").select(
+    new_doses = doses.join(created, "place").select(
         F.col("created_id").alias("record_id"), "patient_id", "vaccine_id", "worker_id", F.col("request_date").alias("applied_date"),
         F.col("dose_label").alias("dose_applied"), "lot_number", "clinic_location",
     )
@@ -151,5 +161,5 @@ def replay(r: Registry) -> tuple[DataFrame, dict[str, DataFrame], dict[str, Data
         "patients": kids["patients"], "guardians": kids["guardians"], "guardianships": kids["guardianships"],
         "staff": new_staff, "beacons": new_beacons, "doses": new_doses, "scan_log": log.select(*r.scan_log.columns),
     }
-    stock = dosing.update_inventory(vaccines.drop("since"), doses.where("reason is null"))
+    stock = dosing.update_inventory(vaccines.drop("since"), doses)
     return result, {name: rows.drop("submission_id") for name, rows in append.items()}, {"vaccines": stock}
