@@ -5,7 +5,10 @@ import collections
 import hashlib
 import itertools
 import os
+import pathlib
 import random
+import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vaxspark.llm import chat, licenses, line_dedup, main_text, neighbours, ngram_join, phrase_index, pieces, toxicity, warc
 from vaxspark.llm.jobs import tokenizer_path
-from vaxspark.llm.work import components, work_folder
+from vaxspark.llm.work import components, stored, work_folder
 
 R = random.Random(5)
 WORDS = ["".join(R.choices("abcdeiouéß", k=R.randint(2, 6))) for _ in range(400)]
@@ -72,6 +75,36 @@ def test_signature_tree_loses_no_pair():
     assert want and want <= got
 
 
+def test_signature_tree_gathers_few_bitmaps_at_once():
+    # Texts of about 5000 shingles that are alike, so no pair can be left out early.
+    bits = np.tile(np.random.default_rng(1).random(16_384) < 0.3, (400, 1))
+    tree = ngram_join.SignatureTree(bits.sum(axis=1), np.packbits(bits, axis=1).view(np.uint64), np.arange(400))
+    tracemalloc.start()
+    try:
+        found = sum(len(i) for i, _ in tree.pairs(80))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 400 * 399 // 2
+    assert peak < 64 << 20
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {p for folder in folders for p in pathlib.Path(folder).rglob("shuffle_*.data")}
+
+    before = files()
+    table = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000
+
+
 def test_components(spark):
     edges = [(k, k + 1) for k in range(20)] + [(50, 40), (40, 30), (7, 7)]
     labels = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

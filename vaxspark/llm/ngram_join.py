@@ -39,6 +39,8 @@ LEAST_BITS, MOST_BITS = 4096, 32_768
 # A tree's bitmaps travel with every block, so those of short texts are coarser.
 LEAST_TREE_BITS = 2048
 LEAF = 8
+# Bytes of bitmaps that a traversal gathers at once for either side of its pairs.
+GATHERED = 8 << 20
 # So many of its blocks a document remembers, to report a pair in one block only.
 REMEMBERED = 16
 _FLUSH = 1 << 21
@@ -335,6 +337,7 @@ class SignatureTree:
     def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Dual traversal: pairs of documents whose overlap can be large enough."""
         stack = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        step = max(1, GATHERED // (LEAF * LEAF * self.levels[0][0][0].nbytes))
         while stack:
             level, i, j = stack.pop()
             bits, low, high, slack, comp = self.levels[level]
@@ -347,10 +350,10 @@ class SignatureTree:
                 yield self.order[i], self.order[j]
                 continue
             below = len(self.levels[level - 1][0])
-            for k in range(0, len(i), 4096):
+            for k in range(0, len(i), step):
                 child = np.arange(LEAF)
-                x = (i[k : k + 4096, None, None] * LEAF + child[:, None] + 0 * child).ravel()
-                y = (j[k : k + 4096, None, None] * LEAF + 0 * child[:, None] + child).ravel()
+                x = (i[k : k + step, None, None] * LEAF + child[:, None] + 0 * child).ravel()
+                y = (j[k : k + step, None, None] * LEAF + 0 * child[:, None] + child).ravel()
                 inside = (x < below) & (y < below) & ((x < y) | ((x == y) & (level > 1)))
                 if inside.any():
                     stack.append((level - 1, x[inside], y[inside]))
