@@ -190,6 +190,26 @@ def test_pieces_equal_the_library(spark):
         assert (r.tokens or []) == library.encode(r.text or "") and r.decoded == (r.text or "").replace("▁", " ")
 
 
+def test_pieces_encode_a_known_word_once(monkeypatch):
+    model, known = pieces.PieceModel(tokenizer_path()), pieces.KnownWords()
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path())
+    encode_words, encoded = model.encode_words, []
+    monkeypatch.setattr(model, "encode_words", lambda data, starts, lengths: encoded.append(len(lengths)) or encode_words(data, starts, lengths))
+
+    def tokens(texts):
+        assert model.encode(pa.array([f" {t}" for t in texts]), known).to_pylist() == library.encode(texts)
+
+    tokens(["one two three", "two three"])
+    tokens(["three one", "two two"])
+    assert encoded == [3]
+    tokens(["three four"])
+    assert encoded == [3, 1]
+    # What a task remembers is bounded; forgotten words are encoded again.
+    monkeypatch.setattr(pieces, "KNOWN_TOKENS", 3)
+    tokens(["one two"])
+    assert encoded == [3, 1, 2] and len(known.hashes) == 2
+
+
 def test_archive_round_trip(spark):
     long = "".join(R.choices("abc é\n", k=5000)) + "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc"
     rows = [(1, "u", long), (2, "u v\r\n", long), (3, None, long[:600]), (4, "", long[:600]), (5, "u", None), (None, "u", "x"), (6, "u", ""), (6, "u", "")]

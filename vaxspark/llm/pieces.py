@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding in numpy, many words at a time.
 
-A batch's texts are cut where no piece of the vocabulary reaches across, and
-each distinct word is encoded once. All words advance together through a
-Viterbi search, byte by byte, those of equal length finishing together:
-hashes of the substrings that end at a position are looked up among the sorted
-hashes of the pieces, and the best predecessor of every position is kept.
+Texts are cut where no piece of the vocabulary reaches across. A task encodes
+each distinct word once and remembers its tokens, up to a bounded number. New
+words advance together through a Viterbi search, byte by byte, those of equal
+length finishing together: hashes of the substrings that end at a position are
+looked up among the hashes of the pieces, and the best predecessor of every
+position is kept.
 
 For unigram models the best path has the highest sum of scores. For BPE models
 it is the one path on which merging would have kept every neighbouring pair of
@@ -25,10 +26,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
-from vaxspark.llm.textarrays import chunks, ragged, slices, span_hasher, span_hashes
+from vaxspark.llm.textarrays import SLICE_BYTES, chunks, ragged, slices, span_hasher, span_hashes
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 _UNIGRAM = 1
+# A task that knows words with more tokens than this forgets them all.
+KNOWN_TOKENS = 1 << 21
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+class HashIndex:
+    """Positions of 64-bit hashes in a sorted array. The high bits of a hash
+    tell where to begin, so that a few comparisons do for a binary search."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        counts = np.bincount((hashes >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first, self.most = (np.cumsum(counts) - counts).astype(np.int32), int(counts.max())
+        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash would be, and whether it is there."""
+        at = self.first[hashes >> self.shift]
+        for _ in range(self.most):
+            at += self.hashes[at] < hashes
+        return at, self.hashes[at] == hashes
+
+
+class KnownWords:
+    """Words by their sorted hashes, and the tokens of each."""
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.tokens = np.zeros(0, np.int32)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes belong to no known word."""
+        if not len(self.hashes):
+            return np.ones(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
+
+    def add(self, hashes: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> None:
+        """Add new words, whose tokens follow each other."""
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.starts = np.insert(self.starts, at, (len(self.tokens) + np.cumsum(counts) - counts)[order])
+        self.counts = np.insert(self.counts, at, counts[order])
+        self.tokens = np.concatenate([self.tokens, tokens])
 
 
 class PieceModel:
@@ -64,7 +114,7 @@ class PieceModel:
         joined = np.frombuffer(b"".join(data), np.uint8)
         hashes = span_hashes(joined, end - length, end)
         order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], usable[order].astype(np.int32)
+        self.pieces, self.ids = HashIndex(hashes[order]), usable[order].astype(np.int32)
         self.lengths = np.unique(length)
         inner = np.flatnonzero(~np.isin(np.arange(1, len(joined)), end))
         self.joins = np.zeros((256, 256), bool)
@@ -100,8 +150,11 @@ class PieceModel:
                 if a is not None and b is not None:
                     pairs[a * (self.size + 1) + b] = rank[i]
         self.rank, self.left, self.right = rank, left, right
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()])
+        keys = np.array(list(pairs), np.uint64) * _SPREAD
+        order = np.argsort(keys)
+        self.pairs = HashIndex(keys[order])
+        # One more rank for keys beyond the last.
+        self.pair_ranks = np.append(np.array(list(pairs.values()), np.int64)[order], 0)
 
     def _apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the pieces a and b next to each other. Their
@@ -112,9 +165,8 @@ class PieceModel:
         todo = np.arange(len(a))
         a, b = a.astype(np.int64), b.astype(np.int64)
         while len(todo):
-            key = a * (self.size + 1) + b
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            merged = (self.pair_keys[at] == key) & (self.pair_ranks[at] < limit)
+            at, merged = self.pairs.find((a * (self.size + 1) + b).view(np.uint64) * _SPREAD)
+            merged &= self.pair_ranks[at] < limit
             fine[todo[merged]] = False
             ra, rb = self.rank[a], self.rank[b]
             more = ~merged & ((ra >= 0) | (rb >= 0))
@@ -134,17 +186,19 @@ class PieceModel:
         value[slot] = 0.0
         hasher = span_hasher(data)
         starts_char = np.append((data & 0xC0) != 0x80, True)
+        falling = -lengths
         for end in range(1, int(lengths[0]) + 1):
-            active = int(np.searchsorted(-lengths, -end, "right"))
+            active = int(np.searchsorted(falling, -end, "right"))
             stop, here = starts[:active] + end, slot[:active] + end
             whole = np.flatnonzero(starts_char[stop] | (lengths[:active] == end))
             for size in self.lengths[self.lengths <= end]:
+                if not self.unigram:
+                    # Only one path leads to a position.
+                    whole = whole[value[here[whole]] == -np.inf]
                 some = whole[value[here[whole] - size] > -np.inf]
                 if not len(some):
                     continue
-                hashes = hasher(stop[some] - size, stop[some])
-                at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                hit = self.hashes[at] == hashes
+                at, hit = self.pieces.find(hasher(stop[some] - size, stop[some]))
                 self._advance(some[hit], self.ids[at[hit]], size, here, end, token, step, value)
             # A character that no piece of its own covers.
             bare = whole[value[here[whole]] == -np.inf] if not self.unigram else whole
@@ -153,9 +207,7 @@ class PieceModel:
                 if size > 1 and len(some):
                     some = some[~np.logical_or.reduce([starts_char[stop[some] - k] for k in range(1, size)])]
                 if len(some):
-                    hashes = hasher(stop[some] - size, stop[some])
-                    at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                    some = some[self.hashes[at] != hashes]
+                    some = some[~self.pieces.find(hasher(stop[some] - size, stop[some]))[1]]
                     self._advance(some, np.full(len(some), self.size, np.int32), size, here, end, token, step, value)
         return self._trace(data, starts, lengths, slot, token, step)
 
@@ -193,9 +245,12 @@ class PieceModel:
         ids, owner = np.concatenate(found)[::-1], np.concatenate(owners)[::-1]
         return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(lengths))
 
-    def encode(self, column: pa.Array) -> pa.ListArray:
-        """Tokens of every text of a column whose texts begin with the prefix."""
-        spans, counts, parts = [], [], []
+    def encode(self, column: pa.Array, known: KnownWords) -> pa.ListArray:
+        """Tokens of every text of a column whose texts begin with the prefix.
+        ``known`` takes up the words that are new to it."""
+        if len(known.tokens) > KNOWN_TOKENS:
+            known.forget()
+        hashes, which, counts, new = [], [], [np.zeros(1, np.int64)], []
         for texts in slices(column, lower=False):
             data, at = texts.data, texts.offsets
             if not len(data):
@@ -205,29 +260,30 @@ class PieceModel:
             cut[at[:-1][at[:-1] < len(data)]] = True
             start = np.flatnonzero(cut)
             length = np.diff(np.append(start, len(data)))
-            _, first, which = np.unique(span_hashes(data, start, start + length), return_index=True, return_inverse=True)
-            parts.append((data, start[first], length[first], which))
+            distinct, first, again = np.unique(span_hashes(data, start, start + length), return_index=True, return_inverse=True)
+            hashes.append(distinct)
+            which.append(again)
             counts.append(np.diff(np.searchsorted(start, at)))
-        if parts:
-            # Distinct words of the whole batch, by falling length.
-            base = np.cumsum([0] + [len(p[0]) for p in parts])
-            data = np.concatenate([p[0] for p in parts])
-            start = np.concatenate([p[1] + b for p, b in zip(parts, base, strict=False)])
-            length = np.concatenate([p[2] for p in parts])
-            _, first, again = np.unique(np.concatenate([span_hashes(p[0], p[1], p[1] + p[2]) for p in parts]), return_index=True, return_inverse=True)
-            order = first[np.argsort(-length[first], kind="stable")]
-            packed = data[ragged(start[order], length[order])]
-            ids, n = self.encode_words(packed, np.cumsum(length[order]) - length[order], length[order])
-            rank = np.empty(len(order), np.int64)
-            rank[np.argsort(-length[first], kind="stable")] = np.arange(len(order))
-            offset = np.cumsum([0] + [len(p[1]) for p in parts])
-            spans = np.concatenate([rank[again[p[3] + o]] for p, o in zip(parts, offset, strict=False)])
-            tokens = ids[ragged((np.cumsum(n) - n)[spans], n[spans])]
-            word_ends = np.concatenate([[0], np.cumsum(n[spans])])
+            unknown = known.missing(distinct)
+            first = first[unknown]
+            new.append((data[ragged(start[first], length[first])], length[first], distinct[unknown]))
+        if hashes:
+            self._learn(known, *(np.concatenate(part) for part in zip(*new, strict=True)))
+            words = np.concatenate([np.searchsorted(known.hashes, h)[w] for h, w in zip(hashes, which, strict=True)])
         else:
-            tokens, word_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        words_before = np.concatenate([[0], np.cumsum(np.concatenate(counts))]) if counts else np.zeros(1, np.int64)
-        return pa.ListArray.from_arrays(pa.array(word_ends[words_before].astype(np.int32)), pa.array(tokens))
+            words = np.zeros(0, np.int64)
+        tokens = known.tokens[ragged(known.starts[words], known.counts[words])]
+        ends = np.concatenate([[0], np.cumsum(known.counts[words])])[np.cumsum(np.concatenate(counts))]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))
+
+    def _learn(self, known: KnownWords, data: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode words that follow each other in ``data``, repeated ones once."""
+        hashes, first = np.unique(hashes, return_index=True)
+        if len(first):
+            order = np.argsort(-lengths[first], kind="stable")
+            first = first[order]
+            packed = data[ragged((np.cumsum(lengths) - lengths)[first], lengths[first])]
+            known.add(hashes[order], *self.encode_words(packed, np.cumsum(lengths[first]) - lengths[first], lengths[first]))
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The texts that token lists stand for."""
@@ -248,21 +304,22 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "tokens"]).alias("_row"), text.alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownWords()
         for batch in batches:
-            for part in chunks(batch, ["_text"]):
-                yield pa.RecordBatch.from_arrays([part.column("_row"), model.encode(part.column("_text"))], ["_row", "tokens"])
+            for part in chunks(batch, ["_text"], SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays([part.column("_row"), model.encode(part.column("_text"), known)], ["_row", "tokens"])
 
     return rows.mapInArrow(run, StructType([rows.schema["_row"], StructField("tokens", ArrayType(IntegerType()))])).select("_row.*", "tokens")
 
 
 def decode_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` with a column decoded (replaced if there) from its tokens."""
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "decoded"]).alias("_row"), F.coalesce("tokens", F.array().cast("array<int>")).alias("_tokens"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "decoded"]).alias("_row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                yield pa.RecordBatch.from_arrays([part.column("_row"), model.decode(part.column("_tokens"))], ["_row", "decoded"])
+                part = batch.column("_row").slice(k, 500)
+                yield pa.RecordBatch.from_arrays([part, model.decode(part.field("tokens"))], ["_row", "decoded"])
 
     return rows.mapInArrow(run, StructType([rows.schema["_row"], StructField("decoded", StringType())])).select("_row.*", "decoded")
